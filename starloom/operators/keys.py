@@ -20,22 +20,23 @@ from pyspark.sql import types as T
 from starloom.sources.store import Warehouse
 
 _PART, _POS = "_kpart", "_kpos"
-ROWS_PER_KEY_PARTITION = 1_000_000
 
 
 def assign_surrogate_keys(wh: Warehouse, rows: DataFrame, natural_key: Sequence[str],
                           surrogate: str, first_key: int, stage_path: str,
                           out_path: str, schema: T.StructType,
-                          partition_by: list[str] | None = None) -> tuple[str, int]:
-    """Write ``rows`` with fresh surrogates from ``first_key``; return (path, next free key)."""
+                          partition_by: list[str] | None = None) -> tuple[str | None, int]:
+    """Write ``rows`` with fresh surrogates from ``first_key``; return (path, next free key).
+
+    With no rows nothing is written and the path is None.
+    """
     spark = wh.spark
     payload = [f.name for f in schema.fields if f.name != surrogate]
     payload += [c for c in (partition_by or []) if c not in schema.fieldNames()]
-    n_rows = rows.count()
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                       -(-n_rows // ROWS_PER_KEY_PARTITION)))
+    # Range partitions are sized at run time (adaptive coalescing keeps them
+    # contiguous, so partition order is still key order).
     staged = (rows.select(*payload)
-              .repartitionByRange(parts, *natural_key)
+              .repartitionByRange(*natural_key)
               .sortWithinPartitions(*natural_key)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()
@@ -43,6 +44,8 @@ def assign_surrogate_keys(wh: Warehouse, rows: DataFrame, natural_key: Sequence[
     wh.write(staged, stage_path)
     staged = spark.read.parquet(stage_path)
     counts = sorted((r[_PART], r["count"]) for r in staged.groupBy(_PART).count().collect())
+    if not counts:
+        return None, first_key
     offsets, running = [], first_key
     for part, count in counts:
         offsets.append((part, running))

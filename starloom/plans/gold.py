@@ -9,6 +9,8 @@ needs no join over the fact.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,18 @@ from starloom.sources.schemas import (
 BROADCAST_ROWS = 1_000_000
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS,
+                    rows: int | None = None) -> DataFrame:
     """Broadcast a side only when its counted size is within ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def _counted(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several small frames, counted by concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {k: pool.submit(df.count) for k, df in frames.items()}
+        return {k: f.result() for k, f in futures.items()}
 
 
 def _layout(df: DataFrame, schema, skip: tuple[str, ...] = ()) -> DataFrame:
@@ -140,16 +151,21 @@ def fact_source(orders: DataFrame, lines: DataFrame, customers_dim_live: DataFra
     or shipper, or without a required date, are dropped; an order without
     lines gives one zero-valued row.
     """
-    cust = sized_broadcast(customers_dim_live.select(F.col("customer_id").alias("_cust"),
-                                                     F.col("dwh_cust_key").alias("_cust_key")))
-    ship = sized_broadcast(shippers_dim_live.select(F.col("shipper_id").alias("_ship"),
-                                                    F.col("dwh_ship_key").alias("_ship_key")))
-    emp = sized_broadcast(employees_dim_live.select(F.col("employee_id").alias("_emp"),
-                                                    F.col("dwh_emp_key").alias("_emp_key")))
-    ctry = sized_broadcast(country_dim.select(F.upper("country_name").alias("_cu"),
-                                              F.col("country_dim_key").alias("_country_key")))
-    prod = sized_broadcast(products_dim_live.select(F.col("product_id").alias("_prod"),
-                                                    F.col("dwh_pro_key").alias("_prod_key")))
+    sides = {
+        "cust": customers_dim_live.select(F.col("customer_id").alias("_cust"),
+                                          F.col("dwh_cust_key").alias("_cust_key")),
+        "ship": shippers_dim_live.select(F.col("shipper_id").alias("_ship"),
+                                         F.col("dwh_ship_key").alias("_ship_key")),
+        "emp": employees_dim_live.select(F.col("employee_id").alias("_emp"),
+                                         F.col("dwh_emp_key").alias("_emp_key")),
+        "ctry": country_dim.select(F.upper("country_name").alias("_cu"),
+                                   F.col("country_dim_key").alias("_country_key")),
+        "prod": products_dim_live.select(F.col("product_id").alias("_prod"),
+                                         F.col("dwh_pro_key").alias("_prod_key")),
+    }
+    sizes = _counted(sides)
+    cust, ship, emp, ctry, prod = (sized_broadcast(sides[k], rows=sizes[k])
+                                   for k in ("cust", "ship", "emp", "ctry", "prod"))
 
     o = (orders.where(F.col("required_date").isNotNull())
          .withColumn("_od", date_key("order_date"))

@@ -12,6 +12,8 @@ replaces its rows rather than adding to them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,6 +41,28 @@ PLACEHOLDERS = {
     "products_dim": {"dwh_pro_key": 0, "product_id": 0, "product_name": "NP"},
 }
 FACT_PARTITION = "order_year"
+# The tables each gold table is rebuilt from.
+GOLD_INPUTS = {
+    "customers_dim": ("silver.customers", "gold.country_dim"),
+    "employees_dim": ("silver.employees", "gold.country_dim"),
+    "suppliers_dim": ("silver.suppliers", "gold.country_dim"),
+    "shippers_dim": ("silver.shippers",),
+    "products_dim": ("silver.products", "silver.categories", "gold.suppliers_dim"),
+    "orders_fact": ("silver.orders", "silver.order_details", "gold.customers_dim",
+                    "gold.employees_dim", "gold.shippers_dim", "gold.products_dim",
+                    "gold.country_dim"),
+}
+# Independent tables of a run are written by concurrent Spark jobs.
+PARALLEL_JOBS = 8
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Submit independent Spark jobs from a thread pool; re-raise the first failure."""
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_JOBS, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
 
 
 def default_run_ts(as_of: dt.date) -> dt.datetime:
@@ -173,31 +197,46 @@ def _bronze(run: _Run, tables: dict) -> None:
     else:
         day = run.as_of - dt.timedelta(days=1)
         extracts, label = bronze.daily_extract(spark, run.source_dir, run.as_of), f"day_{day}"
-    for name, df in extracts.items():
-        path = wh.write(df, f"{wh.root}/bronze/{name}/extract={label}")
+    paths = run_concurrently({
+        name: (lambda df=df, name=name: wh.write(df, f"{wh.root}/bronze/{name}/extract={label}"))
+        for name, df in extracts.items()})
+    for name, path in paths.items():
         tables[f"bronze.{name}"] = TableState(current=[path])
 
 
 def _silver(run: _Run, tables: dict) -> None:
+    results = run_concurrently({
+        name: (lambda name=name: _silver_entity(run, name, tables[f"bronze.{name}"].current[0]))
+        for name in ENTITIES})
+    for name, (rejects, merged) in results.items():
+        tables[f"rejects.{name}"] = rejects
+        tables[f"silver.{name}"] = merged
+
+
+def _silver_entity(run: _Run, name: str, bronze_path: str) -> tuple[TableState, TableState]:
+    """Split duplicates, log rejects, cleanse and merge one entity."""
     spark, wh = run.wh.spark, run.wh
-    for name, spec in ENTITIES.items():
-        bronze_df = read_table(spark, tables[f"bronze.{name}"].current[0], spec.schema,
-                               with_row_id=True)
-        ranked = rank_rows(bronze_df, spec.order)
-        surv_path = wh.write(pick_survivors(ranked, spec.key), f"{run.dir}/stage/survivors/{name}")
-        surv = spark.read.parquet(surv_path)
-        rejects = reject_rows(rejected_copies(ranked, surv, spec.key), spec.key, spec.reject_cols,
-                              spec.reason, run.run_ts)
-        payload = surv.drop(RANK)
-        if name == "orders":
-            rejects = rejects.unionByName(silver.invalid_orders(payload, run.as_of, run.run_ts))
-        label = f"{run.kind if run.kind == 'initial' else 'daily'}_{run.as_of}"
-        rej_path = wh.write(rejects, f"{wh.root}/rejects/{name}/run={label}")
-        prev_rej = run.prev.tables.get(f"rejects.{name}", TableState())
-        tables[f"rejects.{name}"] = TableState(
-            current=[p for p in prev_rej.current if p != rej_path] + [rej_path])
-        batch = silver.cleanse(name, payload, run.as_of)
-        tables[f"silver.{name}"] = _merge_silver(run, name, batch)
+    spec = ENTITIES[name]
+    bronze_df = read_table(spark, bronze_path, spec.schema, with_row_id=True)
+    label = f"{run.kind if run.kind == 'initial' else 'daily'}_{run.as_of}"
+    rej_path = f"{wh.root}/rejects/{name}/run={label}"
+    prev_rej = run.prev.tables.get(f"rejects.{name}", TableState())
+    prev_silver = run.seg(run.prev.tables, f"silver.{name}")
+    if prev_silver is not None and spark.read.parquet(bronze_path).count() == 0:
+        # An empty extract rejects nothing and changes no silver row.
+        return (TableState(current=[p for p in prev_rej.current if p != rej_path]), prev_silver)
+    ranked = rank_rows(bronze_df, spec.order)
+    surv_path = wh.write(pick_survivors(ranked, spec.key), f"{run.dir}/stage/survivors/{name}")
+    surv = spark.read.parquet(surv_path)
+    rejects = reject_rows(rejected_copies(ranked, surv, spec.key), spec.key, spec.reject_cols,
+                          spec.reason, run.run_ts)
+    payload = surv.drop(RANK)
+    if name == "orders":
+        rejects = rejects.unionByName(silver.invalid_orders(payload, run.as_of, run.run_ts))
+    wh.write(rejects, rej_path)
+    rejects_state = TableState(current=[p for p in prev_rej.current if p != rej_path] + [rej_path])
+    batch = silver.cleanse(name, payload, run.as_of)
+    return rejects_state, _merge_silver(run, name, batch)
 
 
 def _merge_silver(run: _Run, name: str, batch: DataFrame) -> TableState:
@@ -219,6 +258,10 @@ def _merge_silver(run: _Run, name: str, batch: DataFrame) -> TableState:
                                f"{base}/diff")
     touched = wh.read_segments([f"{diff}#same", f"{diff}#close"], spec.silver)
     new = wh.write(new_keys(batch, touched, spec.key), f"{base}/new")
+    changed = wh.read_segments([f"{diff}#close", new], spec.silver).count()
+    if changed == 0:
+        # Every batch row equals its live version: the table is unchanged.
+        return prev
     return TableState(current=[f"{diff}#keep", f"{diff}#same", f"{diff}#open", new],
                       closed=prev.closed + [f"{diff}#close"])
 
@@ -230,26 +273,31 @@ def _gold(run: _Run, tables: dict) -> None:
         ts = tables.get(table) or run.prev.tables.get(table, TableState())
         return wh.read_segments(ts.current, schema_of(table))
 
-    # Country: only upper-case forms not yet present are added.
-    groups = gold.country_groups(live("silver.customers"), live("silver.employees"),
-                                 live("silver.suppliers"), live("silver.orders"))
-    prev_c = run.seg(run.prev.tables, "gold.country_dim")
-    existing = read(wh, run.prev, "gold.country_dim")
-    fresh = groups.join(existing.select(F.upper("country_name").alias("country_upper")),
-                        "country_upper", "left_anti").select("country_name")
-    path, nxt = assign_surrogate_keys(
-        wh, fresh, ["country_name"], "country_dim_key", prev_c.next_key if prev_c else 1,
-        f"{run.dir}/stage/keys/country_dim", f"{run.dir}/gold/country_dim/new", COUNTRY_DIM)
-    tables["gold.country_dim"] = TableState(current=(prev_c.current if prev_c else []) + [path],
-                                            next_key=nxt)
+    # Country: only upper-case forms not yet present are added.  The
+    # calendar, written once, is built alongside.
+    def build_country() -> TableState:
+        groups = gold.country_groups(live("silver.customers"), live("silver.employees"),
+                                     live("silver.suppliers"), live("silver.orders"))
+        prev_c = run.seg(run.prev.tables, "gold.country_dim")
+        existing = read(wh, run.prev, "gold.country_dim")
+        fresh = groups.join(existing.select(F.upper("country_name").alias("country_upper")),
+                            "country_upper", "left_anti").select("country_name")
+        path, nxt = assign_surrogate_keys(
+            wh, fresh, ["country_name"], "country_dim_key", prev_c.next_key if prev_c else 1,
+            f"{run.dir}/stage/keys/country_dim", f"{run.dir}/gold/country_dim/new", COUNTRY_DIM)
+        return TableState(current=(prev_c.current if prev_c else []) + ([path] if path else []),
+                          next_key=nxt)
+
+    def build_calendar() -> TableState:
+        if run.seg(run.prev.tables, "gold.date_dim") is None:
+            return TableState(current=[wh.write(gold.date_dim(spark), f"{run.dir}/gold/date_dim")])
+        return run.prev.tables["gold.date_dim"]
+
+    first = run_concurrently({"country_dim": build_country, "date_dim": build_calendar})
+    tables["gold.country_dim"] = first["country_dim"]
+    tables["gold.date_dim"] = first["date_dim"]
     country = live("gold.country_dim")
 
-    if run.seg(run.prev.tables, "gold.date_dim") is None:
-        tables["gold.date_dim"] = TableState(
-            current=[wh.write(gold.date_dim(spark), f"{run.dir}/gold/date_dim")])
-    else:
-        tables["gold.date_dim"] = run.prev.tables["gold.date_dim"]
-
     sources = {
         "customers_dim": lambda: gold.customers_source(live("silver.customers"), country),
         "employees_dim": lambda: gold.employees_source(live("silver.employees"), country),
@@ -262,8 +310,22 @@ def _gold(run: _Run, tables: dict) -> None:
             live("gold.employees_dim"), live("gold.shippers_dim"), live("gold.products_dim"),
             country),
     }
-    for name, build in sources.items():
-        tables[f"gold.{name}"] = _version_dimension(run, name, build())
+    # Dimensions that depend only on silver run together; products need the
+    # new supplier rows, and the fact needs every dimension.  A table whose
+    # inputs are all unchanged keeps its state: its rebuilt source would equal
+    # its live rows.
+    for group in (("customers_dim", "employees_dim", "suppliers_dim", "shippers_dim"),
+                  ("products_dim",), ("orders_fact",)):
+        todo = {}
+        for name in group:
+            prev_ts = run.seg(run.prev.tables, f"gold.{name}")
+            if prev_ts is not None and all(
+                    tables.get(i) == run.prev.tables.get(i) for i in GOLD_INPUTS[name]):
+                tables[f"gold.{name}"] = prev_ts
+            else:
+                todo[name] = (lambda name=name: _version_dimension(run, name, sources[name]()))
+        for name, ts in run_concurrently(todo).items():
+            tables[f"gold.{name}"] = ts
 
 
 def _partition_cols(name: str) -> tuple[list[str] | None, dict]:
@@ -283,7 +345,11 @@ def _version_dimension(run: _Run, name: str, source: DataFrame) -> TableState:
         if name in PLACEHOLDERS:
             fixed = [wh.write(placeholder_row(wh.spark, dim.schema, PLACEHOLDERS[name]),
                               f"{base}/placeholder")]
-        opened, first, closed, keep = source, 1, [], []
+        # Materialise the source once; counting and range sampling then read files.
+        src_path = wh.write(source.withColumns(derived) if derived else source,
+                            f"{run.dir}/stage/source/{name}")
+        opened = wh.spark.read.parquet(src_path)
+        first, closed, keep = 1, [], []
     else:
         live = wh.read_segments(prev.current, dim.schema)
         diff = scd2_on_change(live, source, dim.key, dim.tracked, dim.schema, run.as_of,
@@ -291,11 +357,15 @@ def _version_dimension(run: _Run, name: str, source: DataFrame) -> TableState:
         diff = diff.withColumns(derived) if derived else diff
         dpath = wh.write(diff, f"{base}/diff", ["_class", *(parts or [])])
         opened = wh.read_segments([f"{dpath}#open"], dim.schema)
+        if wh.read_segments([f"{dpath}#close"], dim.schema).count() == 0 and opened.count() == 0:
+            # No tracked change and no new key: the table is unchanged.
+            return prev
         fixed, first = prev.fixed, prev.next_key
         closed, keep = prev.closed + [f"{dpath}#close"], [f"{dpath}#keep"]
-    if derived:
+    if derived and prev is not None:
         opened = opened.withColumns(derived)
     path, nxt = assign_surrogate_keys(
         wh, opened, list(dim.key), dim.surrogate, first, f"{run.dir}/stage/keys/{name}",
         f"{base}/new", dim.schema, parts)
-    return TableState(current=keep + [path], closed=closed, fixed=fixed, next_key=nxt)
+    return TableState(current=keep + ([path] if path else []), closed=closed, fixed=fixed,
+                      next_key=nxt)
