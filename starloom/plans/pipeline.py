@@ -54,6 +54,8 @@ GOLD_INPUTS = {
 }
 # Independent tables of a run are written by concurrent Spark jobs.
 PARALLEL_JOBS = 8
+# Daily runs rebuild and compare only the fact rows of affected orders.
+INCREMENTAL_FACT = True
 
 
 def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
@@ -224,7 +226,8 @@ def _silver_entity(run: _Run, name: str, bronze_path: str) -> tuple[TableState,
     prev_silver = run.seg(run.prev.tables, f"silver.{name}")
     if prev_silver is not None and spark.read.parquet(bronze_path).count() == 0:
         # An empty extract rejects nothing and changes no silver row.
-        return (TableState(current=[p for p in prev_rej.current if p != rej_path]), prev_silver)
+        return (TableState(current=[p for p in prev_rej.current if p != rej_path]),
+                prev_silver.unchanged())
     ranked = rank_rows(bronze_df, spec.order)
     surv_path = wh.write(pick_survivors(ranked, spec.key), f"{run.dir}/stage/survivors/{name}")
     surv = spark.read.parquet(surv_path)
@@ -245,11 +248,13 @@ def _merge_silver(run: _Run, name: str, batch: DataFrame) -> TableState:
     prev = run.seg(run.prev.tables, f"silver.{name}")
     base = f"{run.dir}/silver/{name}"
     if prev is None:
-        return TableState(current=[wh.write(batch, f"{base}/open")])
+        path = wh.write(batch, f"{base}/open")
+        return TableState(current=[path], changed=[path])
     if not spec.history:
         target = wh.read_segments(prev.current, spec.silver)
         up = scd1_upsert(target, batch, spec.key, spec.silver)
-        return TableState(current=[wh.write(up.drop("_class"), f"{base}/table")])
+        path = wh.write(up, f"{base}/table", ["_class"])
+        return TableState(current=[path], changed=[f"{path}#open"])
     batch_path = wh.write(batch, f"{run.dir}/stage/batch/{name}")
     batch = spark.read.schema(spec.silver).parquet(batch_path)
     small = batch.count() <= BROADCAST_BATCH_ROWS
@@ -261,9 +266,11 @@ def _merge_silver(run: _Run, name: str, batch: DataFrame) -> TableState:
     changed = wh.read_segments([f"{diff}#close", new], spec.silver).count()
     if changed == 0:
         # Every batch row equals its live version: the table is unchanged.
-        return prev
+        return prev.unchanged()
+    # Each closed row pairs with one opened row, so `changed` counts the opened rows.
     return TableState(current=[f"{diff}#keep", f"{diff}#same", f"{diff}#open", new],
-                      closed=prev.closed + [f"{diff}#close"])
+                      closed=prev.closed + [f"{diff}#close"], changed=[f"{diff}#open", new],
+                      changed_rows=changed)
 
 
 def _gold(run: _Run, tables: dict) -> None:
@@ -285,17 +292,19 @@ def _gold(run: _Run, tables: dict) -> None:
         path, nxt = assign_surrogate_keys(
             wh, fresh, ["country_name"], "country_dim_key", prev_c.next_key if prev_c else 1,
             f"{run.dir}/stage/keys/country_dim", f"{run.dir}/gold/country_dim/new", COUNTRY_DIM)
+        first_key = prev_c.next_key if prev_c else 1
         return TableState(current=(prev_c.current if prev_c else []) + ([path] if path else []),
-                          next_key=nxt)
+                          next_key=nxt, changed=[path] if path else [],
+                          changed_rows=nxt - first_key)
 
     def build_calendar() -> TableState:
         if run.seg(run.prev.tables, "gold.date_dim") is None:
             return TableState(current=[wh.write(gold.date_dim(spark), f"{run.dir}/gold/date_dim")])
         return run.prev.tables["gold.date_dim"]
 
-    first = run_concurrently({"country_dim": build_country, "date_dim": build_calendar})
-    tables["gold.country_dim"] = first["country_dim"]
-    tables["gold.date_dim"] = first["date_dim"]
+    shared = run_concurrently({"country_dim": build_country, "date_dim": build_calendar})
+    tables["gold.country_dim"] = shared["country_dim"]
+    tables["gold.date_dim"] = shared["date_dim"]
     country = live("gold.country_dim")
 
     sources = {
@@ -321,7 +330,9 @@ def _gold(run: _Run, tables: dict) -> None:
             prev_ts = run.seg(run.prev.tables, f"gold.{name}")
             if prev_ts is not None and all(
                     tables.get(i) == run.prev.tables.get(i) for i in GOLD_INPUTS[name]):
-                tables[f"gold.{name}"] = prev_ts
+                tables[f"gold.{name}"] = prev_ts.unchanged()
+            elif name == "orders_fact" and prev_ts is not None and INCREMENTAL_FACT:
+                todo[name] = (lambda: _version_fact_incrementally(run, tables, live, country))
             else:
                 todo[name] = (lambda name=name: _version_dimension(run, name, sources[name]()))
         for name, ts in run_concurrently(todo).items():
@@ -357,9 +368,9 @@ def _version_dimension(run: _Run, name: str, source: DataFrame) -> TableState:
         diff = diff.withColumns(derived) if derived else diff
         dpath = wh.write(diff, f"{base}/diff", ["_class", *(parts or [])])
         opened = wh.read_segments([f"{dpath}#open"], dim.schema)
-        if wh.read_segments([f"{dpath}#close"], dim.schema).count() == 0 and opened.count() == 0:
+        if wh.read_segments([f"{dpath}#close", f"{dpath}#open"], dim.schema).count() == 0:
             # No tracked change and no new key: the table is unchanged.
-            return prev
+            return prev.unchanged()
         fixed, first = prev.fixed, prev.next_key
         closed, keep = prev.closed + [f"{dpath}#close"], [f"{dpath}#keep"]
     if derived and prev is not None:
@@ -368,4 +379,83 @@ def _version_dimension(run: _Run, name: str, source: DataFrame) -> TableState:
         wh, opened, list(dim.key), dim.surrogate, first, f"{run.dir}/stage/keys/{name}",
         f"{base}/new", dim.schema, parts)
     return TableState(current=keep + ([path] if path else []), closed=closed, fixed=fixed,
-                      next_key=nxt)
+                      next_key=nxt, changed=[path] if path else [], changed_rows=nxt - first)
+
+
+def _affected_orders(run: _Run, tables: dict, live: Callable[[str], DataFrame]) -> DataFrame:
+    """Orders whose fact rows can differ from the live ones after this run.
+
+    Those are orders with a new or changed silver order or line, and orders
+    that reference a customer, employee, shipper or product that opened a new
+    surrogate in this run.  Every other order's rebuilt rows would equal its
+    live rows on the tracked columns.
+    """
+    wh = run.wh
+
+    def changed(table: str, column: str) -> DataFrame | None:
+        ts = tables[table]
+        if not ts.changed:
+            return None
+        keys = wh.read_segments(ts.changed, schema_of(table)).select(F.col(column).alias("_k"))
+        return gold.sized_broadcast(keys.distinct(), rows=ts.changed_rows)
+
+    parts = [c for c in (changed("silver.orders", "order_id"),
+                         changed("silver.order_details", "order_id")) if c is not None]
+    orders, lines = live("silver.orders"), live("silver.order_details")
+    for table, column, natural, rows in (
+            ("gold.customers_dim", "customer_id", "customer_id", orders),
+            ("gold.employees_dim", "employee_id", "employee_id", orders),
+            ("gold.shippers_dim", "ship_via", "shipper_id", orders),
+            ("gold.products_dim", "product_id", "product_id", lines)):
+        keys = changed(table, natural)
+        if keys is not None:
+            parts.append(rows.join(keys, rows[column] == keys["_k"], "left_semi")
+                         .select(F.col("order_id").alias("_k")))
+    if not parts:
+        return wh.spark.createDataFrame([], "order_id long")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct().select(F.col("_k").alias("order_id"))
+
+
+def _version_fact_incrementally(run: _Run, tables: dict, live: Callable[[str], DataFrame],
+                                country: DataFrame) -> TableState:
+    """Version the fact by rebuilding and comparing only the affected orders.
+
+    Equal to comparing the whole rebuilt fact with the whole live fact: rows
+    of unaffected orders would all be kept.  Their live rows are carried
+    into the new live segment by an anti join against the (broadcast when
+    small) affected ids, without a shuffle of the fact.
+    """
+    wh = run.wh
+    dim = DIMENSIONS["orders_fact"]
+    prev = run.seg(run.prev.tables, "gold.orders_fact")
+    base = f"{run.dir}/gold/orders_fact"
+    parts, derived = _partition_cols("orders_fact")
+    ids_path = wh.write(_affected_orders(run, tables, live), f"{run.dir}/stage/affected_orders")
+    ids = wh.spark.read.parquet(ids_path)
+    n_ids = ids.count()
+    if n_ids == 0:
+        return prev.unchanged()
+    ids = gold.sized_broadcast(ids, rows=n_ids)
+    source = gold.fact_source(
+        live("silver.orders").join(ids, "order_id", "left_semi"),
+        live("silver.order_details").join(ids, "order_id", "left_semi"),
+        live("gold.customers_dim"), live("gold.employees_dim"), live("gold.shippers_dim"),
+        live("gold.products_dim"), country)
+    facts = wh.read_segments(prev.current, dim.schema)
+    diff = scd2_on_change(facts.join(ids, "order_id", "left_semi"), source, dim.key, dim.tracked,
+                          dim.schema, run.as_of, dim.surrogate, dim.flag)
+    dpath = wh.write(diff.withColumns(derived), f"{base}/diff", ["_class", *parts])
+    opened = wh.read_segments([f"{dpath}#open"], dim.schema)
+    if wh.read_segments([f"{dpath}#close", f"{dpath}#open"], dim.schema).count() == 0:
+        return prev.unchanged()
+    rest = wh.write(facts.join(ids, "order_id", "left_anti").withColumns(derived),
+                    f"{base}/unaffected", parts)
+    path, nxt = assign_surrogate_keys(
+        wh, opened.withColumns(derived), list(dim.key), dim.surrogate, prev.next_key,
+        f"{run.dir}/stage/keys/orders_fact", f"{base}/new", dim.schema, parts)
+    return TableState(current=[rest, f"{dpath}#keep"] + ([path] if path else []),
+                      closed=prev.closed + [f"{dpath}#close"], fixed=prev.fixed, next_key=nxt,
+                      changed=[path] if path else [], changed_rows=nxt - prev.next_key)

@@ -62,6 +62,10 @@ class TableState:
     closed: list[str] = field(default_factory=list)
     fixed: list[str] = field(default_factory=list)
     next_key: int = 1
+    # Segments holding the rows this run opened (new versions and new keys);
+    # run-local, so not part of a table's identity.
+    changed: list[str] = field(default_factory=list, compare=False)
+    changed_rows: int = field(default=0, compare=False)
 
     @property
     def live(self) -> list[str]:
@@ -73,12 +77,18 @@ class TableState:
 
     def to_json(self) -> dict:
         return {"current": self.current, "closed": self.closed, "fixed": self.fixed,
-                "next_key": self.next_key}
+                "next_key": self.next_key, "changed": self.changed,
+                "changed_rows": self.changed_rows}
 
     @staticmethod
     def from_json(d: dict) -> "TableState":
         return TableState(list(d.get("current", [])), list(d.get("closed", [])),
-                          list(d.get("fixed", [])), int(d.get("next_key", 1)))
+                          list(d.get("fixed", [])), int(d.get("next_key", 1)),
+                          list(d.get("changed", [])), int(d.get("changed_rows", 0)))
+
+    def unchanged(self) -> "TableState":
+        """The same table, carried into a run that opens no rows in it."""
+        return TableState(self.current, self.closed, self.fixed, self.next_key, [])
 
 
 @dataclass

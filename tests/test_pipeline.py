@@ -153,3 +153,37 @@ def test_catch_up_equals_daily_runs(loaded):
     empty_day = pipeline.run_daily(wh, caught, src, D(2024, 5, 25))
     for table in ("silver.orders", "gold.orders_fact"):
         assert empty_day.tables[table] == caught.tables[table]
+
+
+def test_incremental_fact_equals_full_comparison(loaded, spark, monkeypatch):
+    wh, src, st = loaded
+    inc = pipeline.run_daily(wh, pipeline.run_daily(wh, st, src, D(2024, 5, 17)), src,
+                             D(2024, 5, 18))
+    other = Warehouse(spark, wh.root + "_full")
+    monkeypatch.setattr(pipeline, "INCREMENTAL_FACT", False)
+    base = pipeline.run_initial(other, src, AS_OF)
+    full = pipeline.run_daily(other, pipeline.run_daily(other, base, src, D(2024, 5, 17)), src,
+                              D(2024, 5, 18))
+    assert as_set(wh, inc, "gold.orders_fact") == as_set(other, full, "gold.orders_fact")
+    assert pipeline.read(wh, inc, "gold.orders_fact").where("not is_valid").count() > 0
+
+
+def test_rerun_after_a_stop_gives_the_same_state(spark, monkeypatch):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    src = write_sources(spark, folder / "src", base_tables())
+    stopped = Warehouse(spark, str(folder / "stopped"))
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stopped before gold")
+
+    with monkeypatch.context() as m:
+        m.setattr(pipeline, "_gold", stop)
+        with pytest.raises(RuntimeError):
+            pipeline.run_initial(stopped, src, AS_OF)
+    assert stopped.committed(pipeline.run_id_for(
+        "initial", AS_OF, src, pipeline.default_run_ts(AS_OF))) is None
+    resumed = pipeline.run_initial(stopped, src, AS_OF)
+    clean_wh = Warehouse(spark, str(folder / "clean"))
+    clean = pipeline.run_initial(clean_wh, src, AS_OF)
+    for table in ("rejects.orders", "silver.orders", "gold.customers_dim", "gold.orders_fact"):
+        assert as_set(stopped, resumed, table) == as_set(clean_wh, clean, table), table
