@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.columns import (
     date_key, date_lit, delivery_status, line_revenue, padded_month, padded_weekday,
@@ -23,14 +24,40 @@ from starloom.sources.schemas import (
     PRODUCTS_DIM, SHIPPERS_DIM, SUPPLIERS_DIM,
 )
 
-BROADCAST_ROWS = 1_000_000
+# Largest side broadcast to every executor, estimated from its row count and
+# the declared width of its columns.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS,
+def _type_width(t: T.DataType) -> int:
+    """Estimated bytes of one value, after Spark's default size per type."""
+    if isinstance(t, T.StructType):
+        return sum(_type_width(f.dataType) for f in t.fields)
+    if isinstance(t, T.DecimalType):
+        return 8 if t.precision <= 18 else 16
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        return 20 if isinstance(t, T.StringType) else 100
+    if isinstance(t, (T.IntegerType, T.DateType, T.FloatType)):
+        return 4
+    if isinstance(t, (T.BooleanType, T.ByteType)):
+        return 1
+    return 8
+
+
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row from the column types, plus a row header."""
+    return sum(_type_width(f.dataType) for f in df.schema.fields) + 8
+
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES,
                     rows: int | None = None) -> DataFrame:
-    """Broadcast a side only when its counted size is within ``max_rows``."""
+    """Broadcast a side only when its counted size fits in ``max_bytes``.
+
+    Beyond that the join stays a shuffle join, where adaptive execution
+    splits skewed partitions.
+    """
     n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n * row_width(df) <= max_bytes else df
 
 
 def _counted(frames: dict[str, DataFrame]) -> dict[str, int]:

@@ -121,9 +121,10 @@ def bronze_full_extract(spark: SparkSession, source_dir: str,
                         as_of: dt.date = FIRST_LOAD) -> DataFrame:
     """Land every source row present on ``as_of``; one row count per source table."""
     wh = _wh(spark, source_dir)
+    run_dir = wh.run_dir(f"extract-full-{as_of}-{stable_id(source_dir, as_of)}")
     paths = {}
     for name, df in bronze.full_extract(spark, source_dir, as_of).items():
-        paths[name] = wh.write(df, f"{wh.root}/bronze/{name}/extract=full_{as_of}")
+        paths[name] = wh.write(df, f"{run_dir}/bronze/{name}/extract=full_{as_of}")
     return _landed_counts(spark, wh, paths)
 
 
@@ -132,9 +133,10 @@ def bronze_daily_extract(spark: SparkSession, source_dir: str,
     """Land the rows dated ``as_of - 1``; one row count per source table."""
     wh = _wh(spark, source_dir)
     day = as_of - dt.timedelta(days=1)
+    run_dir = wh.run_dir(f"extract-day-{day}-{stable_id(source_dir, day)}")
     paths = {}
     for name, df in bronze.daily_extract(spark, source_dir, as_of).items():
-        paths[name] = wh.write(df, f"{wh.root}/bronze/{name}/extract=day_{day}")
+        paths[name] = wh.write(df, f"{run_dir}/bronze/{name}/extract=day_{day}")
     return _landed_counts(spark, wh, paths)
 
 

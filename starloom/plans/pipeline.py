@@ -33,7 +33,6 @@ from starloom.sources.schemas import (
 from starloom.sources.store import EMPTY_STATE, State, TableState, Warehouse, stable_id
 from starloom.sources.tables import read_table
 
-BROADCAST_BATCH_ROWS = 1_000_000
 GOLD_ORDER = ("country_dim", "date_dim", "customers_dim", "employees_dim", "suppliers_dim",
               "products_dim", "shippers_dim", "orders_fact")
 PLACEHOLDERS = {
@@ -164,7 +163,6 @@ def rebuild(wh: Warehouse, source_dir: str, as_of: dt.date,
         for name in GOLD_ORDER:
             tables[f"gold.{name}"] = _empty_table(wh, rid, f"gold.{name}")
         wh.commit(State(rid, {"kind": "reset", "as_of": as_of.isoformat()}, tables))
-        wh.set_head(rid)
     return run_initial(wh, source_dir, as_of, run_ts)
 
 
@@ -188,7 +186,6 @@ def _execute(run: _Run) -> State:
             "prev": run.prev.run_id, "source_dir": run.source_dir}
     state = run.prev.with_tables(run.run_id, meta, tables)
     run.wh.commit(state)
-    run.wh.set_head(run.run_id)
     return state
 
 
@@ -200,7 +197,7 @@ def _bronze(run: _Run, tables: dict) -> None:
         day = run.as_of - dt.timedelta(days=1)
         extracts, label = bronze.daily_extract(spark, run.source_dir, run.as_of), f"day_{day}"
     paths = run_concurrently({
-        name: (lambda df=df, name=name: wh.write(df, f"{wh.root}/bronze/{name}/extract={label}"))
+        name: (lambda df=df, name=name: wh.write(df, f"{run.dir}/bronze/{name}/extract={label}"))
         for name, df in extracts.items()})
     for name, path in paths.items():
         tables[f"bronze.{name}"] = TableState(current=[path])
@@ -220,14 +217,15 @@ def _silver_entity(run: _Run, name: str, bronze_path: str) -> tuple[TableState,
     spark, wh = run.wh.spark, run.wh
     spec = ENTITIES[name]
     bronze_df = read_table(spark, bronze_path, spec.schema, with_row_id=True)
-    label = f"{run.kind if run.kind == 'initial' else 'daily'}_{run.as_of}"
-    rej_path = f"{wh.root}/rejects/{name}/run={label}"
+    # Reject rows are kept per run date: a date applied again replaces them.
+    date_tag = f"run_date={run.as_of}"
+    rej_path = f"{run.dir}/rejects/{name}/{date_tag}"
     prev_rej = run.prev.tables.get(f"rejects.{name}", TableState())
+    kept_rej = [p for p in prev_rej.current if not p.endswith(f"/{date_tag}")]
     prev_silver = run.seg(run.prev.tables, f"silver.{name}")
     if prev_silver is not None and spark.read.parquet(bronze_path).count() == 0:
         # An empty extract rejects nothing and changes no silver row.
-        return (TableState(current=[p for p in prev_rej.current if p != rej_path]),
-                prev_silver.unchanged())
+        return TableState(current=kept_rej), prev_silver.unchanged()
     ranked = rank_rows(bronze_df, spec.order)
     surv_path = wh.write(pick_survivors(ranked, spec.key), f"{run.dir}/stage/survivors/{name}")
     surv = spark.read.parquet(surv_path)
@@ -237,7 +235,7 @@ def _silver_entity(run: _Run, name: str, bronze_path: str) -> tuple[TableState,
     if name == "orders":
         rejects = rejects.unionByName(silver.invalid_orders(payload, run.as_of, run.run_ts))
     wh.write(rejects, rej_path)
-    rejects_state = TableState(current=[p for p in prev_rej.current if p != rej_path] + [rej_path])
+    rejects_state = TableState(current=kept_rej + [rej_path])
     batch = silver.cleanse(name, payload, run.as_of)
     return rejects_state, _merge_silver(run, name, batch)
 
@@ -257,7 +255,7 @@ def _merge_silver(run: _Run, name: str, batch: DataFrame) -> TableState:
         return TableState(current=[path], changed=[f"{path}#open"])
     batch_path = wh.write(batch, f"{run.dir}/stage/batch/{name}")
     batch = spark.read.schema(spec.silver).parquet(batch_path)
-    small = batch.count() <= BROADCAST_BATCH_ROWS
+    small = batch.count() * gold.row_width(batch) <= gold.BROADCAST_BYTES
     live = wh.read_segments(prev.current, spec.silver)
     diff = wh.write_classified(scd2_on_arrival(live, batch, spec.key, spec.silver, small),
                                f"{base}/diff")

@@ -202,18 +202,5 @@ class Warehouse:
         self._manifests[state.run_id] = state
         return state
 
-    def set_head(self, run_id: str) -> None:
-        """Record the latest committed run of this warehouse."""
-        (self.spark.createDataFrame([(run_id,)], "value string")
-         .coalesce(1).write.mode("overwrite").text(f"{self.root}/_head"))
-
-    def head(self) -> State | None:
-        """The state of the latest committed run, if any."""
-        try:
-            rows = self.spark.read.text(f"{self.root}/_head").collect()
-        except AnalysisException:
-            return None
-        return self.committed(rows[0].value) if rows else None
-
     def completed_runs(self, run_ids: list[str]) -> list[str]:
         return [r for r in run_ids if self.committed(r) is not None]

@@ -47,6 +47,17 @@ class BatchSnapshots:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def write_once(self, df: DataFrame, table: str) -> DataFrame:
+        """Write a fixed input table the first time only; later calls read it back."""
+        path, marker = f"{self.root}/{table}", f"{self.root}/_done_{table}"
+        try:
+            self.spark.read.text(marker)
+        except AnalysisException:
+            df.write.mode("overwrite").parquet(path)
+            (self.spark.createDataFrame([("done",)], "value string").coalesce(1)
+             .write.mode("overwrite").text(marker))
+        return self.spark.read.parquet(path)
+
     def mark(self, batch_id: int) -> None:
         (self.spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1)
          .write.mode("overwrite").text(f"{self.root}/_done/batch={batch_id}"))

@@ -78,10 +78,8 @@ def streaming_monthly_revenue(spark: SparkSession, source_dir: str,
     wh = Warehouse.for_sources(spark, source_dir)
     root = f"{wh.root}/streams/monthly-revenue-{stable_id(source_dir, file_glob)}"
     snap = BatchSnapshots(spark, root)
-    dates_path = f"{root}/order_dates"
-    survivor_order_dates(read_source(spark, source_dir, "orders")).write.mode("overwrite") \
-        .parquet(dates_path)
-    order_dates = spark.read.parquet(dates_path)
+    order_dates = snap.write_once(
+        survivor_order_dates(read_source(spark, source_dir, "orders")), "order_dates")
     lines = file_stream(spark, source_dir, file_glob, ENTITIES["order_details"].schema,
                         max_files_per_trigger)
     query = (_dated(lines, order_dates).writeStream
