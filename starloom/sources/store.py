@@ -133,11 +133,17 @@ class Warehouse:
 
     @classmethod
     def for_sources(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
-        """One warehouse per source folder, inside the shared store."""
+        """One warehouse per source folder and library version, inside the shared store.
+
+        Runs are found again by their inputs, so the library version is part
+        of the name: a changed rule never reuses state built by an older one.
+        """
+        from starloom import __version__
+
         src = source_dir.rstrip("/")
         if "://" not in src:
             src = os.path.abspath(src)
-        return cls.in_checkpoint_dir(spark, f"wh-{stable_id(src)}")
+        return cls.in_checkpoint_dir(spark, f"wh-{__version__}-{stable_id(src)}")
 
     # -- paths and writes -------------------------------------------------------
 
