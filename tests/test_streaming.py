@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from parity import compare, duck_connection
-from starloom.plans.reference_sql import REJECT_LOOKUP, SILVER_ORDERS, STREAMING_MONTHLY_REVENUE
+from starloom.plans.duckdb_statements import REJECT_LOOKUP, SILVER_ORDERS, STREAMING_MONTHLY_REVENUE
 from starloom.streaming.orders_stream import order_stream_to_silver, stream_rejects
 from starloom.streaming.revenue_stream import streaming_monthly_revenue
 
