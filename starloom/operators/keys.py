@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.joins import sized_broadcast
 from starloom.sources.store import Warehouse
 
 _PART, _POS = "_kpart", "_kpos"
@@ -65,15 +66,18 @@ def placeholder_row(spark: SparkSession, schema: T.StructType, values: dict) ->
     return spark.createDataFrame([row], schema)
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, left_on: Column, right_on: str,
-               key: str, alias: str, required: bool, default: object = None) -> DataFrame:
-    """Swap a natural key for a surrogate from one dimension (one row per natural key).
+def lookup_key(df: DataFrame, dim: DataFrame, left_on: Column, natural: Column, key: str,
+               alias: str, required: bool, default: object = None,
+               rows: int | None = None) -> DataFrame:
+    """Swap a natural key (or any matching expression) for a surrogate.
 
-    A required lookup drops rows without a match; an optional one gives
-    ``default`` (or NULL).
+    ``dim`` holds one row per ``natural`` value.  A required lookup drops
+    rows without a match; an optional one gives ``default`` (or NULL).  The
+    dimension side is broadcast when its counted size (``rows``) allows.
     """
-    d = dim.select(F.col(right_on).alias(f"_lk_{alias}"), F.col(key).alias(f"_lv_{alias}"))
-    out = df.join(d, left_on == d[f"_lk_{alias}"], "inner" if required else "left")
+    side = dim.select(natural.alias(f"_lk_{alias}"), F.col(key).alias(f"_lv_{alias}"))
+    side = sized_broadcast(side, rows=rows)
+    out = df.join(side, left_on == side[f"_lk_{alias}"], "inner" if required else "left")
     value = F.col(f"_lv_{alias}")
     if default is not None:
         value = F.coalesce(value, F.lit(default))

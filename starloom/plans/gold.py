@@ -9,64 +9,20 @@ needs no join over the fact.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.functions.columns import (
     date_key, date_lit, delivery_status, line_revenue, padded_month, padded_weekday,
     week_of_month,
 )
+from starloom.operators.joins import counted, sized_broadcast
+from starloom.operators.keys import lookup_key
 from starloom.sources.schemas import (
     CALENDAR_END, CUSTOMERS_DIM, DATE_DIM, EMPLOYEES_DIM, HIGH_DATE, LOW_DATE, ORDERS_FACT,
     PRODUCTS_DIM, SHIPPERS_DIM, SUPPLIERS_DIM,
 )
 
-# Largest side broadcast to every executor, estimated from its row count and
-# the declared width of its columns.
-BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def _type_width(t: T.DataType) -> int:
-    """Estimated bytes of one value, after Spark's default size per type."""
-    if isinstance(t, T.StructType):
-        return sum(_type_width(f.dataType) for f in t.fields)
-    if isinstance(t, T.DecimalType):
-        return 8 if t.precision <= 18 else 16
-    if isinstance(t, (T.StringType, T.BinaryType)):
-        return 20 if isinstance(t, T.StringType) else 100
-    if isinstance(t, (T.IntegerType, T.DateType, T.FloatType)):
-        return 4
-    if isinstance(t, (T.BooleanType, T.ByteType)):
-        return 1
-    return 8
-
-
-def row_width(df: DataFrame) -> int:
-    """Estimated bytes per row from the column types, plus a row header."""
-    return sum(_type_width(f.dataType) for f in df.schema.fields) + 8
-
-
-def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES,
-                    rows: int | None = None) -> DataFrame:
-    """Broadcast a side only when its counted size fits in ``max_bytes``.
-
-    Beyond that the join stays a shuffle join, where adaptive execution
-    splits skewed partitions.
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n * row_width(df) <= max_bytes else df
-
-
-def _counted(frames: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several small frames, counted by concurrent jobs."""
-    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-        futures = {k: pool.submit(df.count) for k, df in frames.items()}
-        return {k: f.result() for k, f in futures.items()}
-
-
 def _layout(df: DataFrame, schema, skip: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                        for f in schema.fields if f.name not in skip])
@@ -178,31 +134,23 @@ def fact_source(orders: DataFrame, lines: DataFrame, customers_dim_live: DataFra
     or shipper, or without a required date, are dropped; an order without
     lines gives one zero-valued row.
     """
-    sides = {
-        "cust": customers_dim_live.select(F.col("customer_id").alias("_cust"),
-                                          F.col("dwh_cust_key").alias("_cust_key")),
-        "ship": shippers_dim_live.select(F.col("shipper_id").alias("_ship"),
-                                         F.col("dwh_ship_key").alias("_ship_key")),
-        "emp": employees_dim_live.select(F.col("employee_id").alias("_emp"),
-                                         F.col("dwh_emp_key").alias("_emp_key")),
-        "ctry": country_dim.select(F.upper("country_name").alias("_cu"),
-                                   F.col("country_dim_key").alias("_country_key")),
-        "prod": products_dim_live.select(F.col("product_id").alias("_prod"),
-                                         F.col("dwh_pro_key").alias("_prod_key")),
-    }
-    sizes = _counted(sides)
-    cust, ship, emp, ctry, prod = (sized_broadcast(sides[k], rows=sizes[k])
-                                   for k in ("cust", "ship", "emp", "ctry", "prod"))
+    dims = {"cust": customers_dim_live, "ship": shippers_dim_live, "emp": employees_dim_live,
+            "ctry": country_dim, "prod": products_dim_live}
+    sizes = counted(dims)
 
     o = (orders.where(F.col("required_date").isNotNull())
          .withColumn("_od", date_key("order_date"))
          .withColumn("_rd", date_key("required_date"))
          .withColumn("_sd", F.coalesce(date_key("shipped_date"), date_key(date_lit(HIGH_DATE))))
          .where(F.col("_od").isNotNull() & F.col("_rd").isNotNull()))
-    o = (o.join(cust, o["customer_id"] == cust["_cust"], "inner")
-         .join(ship, F.col("ship_via") == ship["_ship"], "inner")
-         .join(emp, F.col("employee_id") == emp["_emp"], "left")
-         .join(ctry, F.upper(F.col("ship_country")) == ctry["_cu"], "left"))
+    o = lookup_key(o, dims["cust"], F.col("customer_id"), F.col("customer_id"), "dwh_cust_key",
+                   "_cust_key", required=True, rows=sizes["cust"])
+    o = lookup_key(o, dims["ship"], F.col("ship_via"), F.col("shipper_id"), "dwh_ship_key",
+                   "_ship_key", required=True, rows=sizes["ship"])
+    o = lookup_key(o, dims["emp"], F.col("employee_id"), F.col("employee_id"), "dwh_emp_key",
+                   "_emp_key", required=False, default=0, rows=sizes["emp"])
+    o = lookup_key(o, dims["ctry"], F.upper(F.col("ship_country")), F.upper("country_name"),
+                   "country_dim_key", "_country_key", required=False, rows=sizes["ctry"])
     o = o.select(
         "order_id", "_cust_key", "_emp_key", "_od", "_rd", "_ship_key", "_sd", "freight",
         "_country_key", "order_date", "required_date", "shipped_date", "valid_from")
@@ -211,17 +159,18 @@ def fact_source(orders: DataFrame, lines: DataFrame, customers_dim_live: DataFra
                       F.col("unit_price").alias("_l_price"), F.col("quantity").alias("_l_qty"),
                       F.col("discount").alias("_l_disc"), F.lit(True).alias("_l_hit"))
     j = o.join(ln, o["order_id"] == ln["_l_order"], "left")
-    j = j.join(prod, j["_l_prod"] == prod["_prod"], "left")
+    j = lookup_key(j, dims["prod"], F.col("_l_prod"), F.col("product_id"), "dwh_pro_key",
+                   "_prod_key", required=False, default=0, rows=sizes["prod"])
     has_line = F.col("_l_hit").isNotNull()
     zero_money = F.lit(0).cast("decimal(12,2)")
     df = j.select(
         "order_id",
         F.col("_cust_key").alias("customer_id"),
-        F.coalesce("_emp_key", F.lit(0)).alias("employee_id"),
+        F.col("_emp_key").alias("employee_id"),
         F.col("_od").alias("order_date"), F.col("_rd").alias("required_date"),
         F.col("_ship_key").alias("shipper_id"), F.col("_sd").alias("shipped_date"),
         F.col("freight").alias("shipping_cost"), F.col("_country_key").alias("country_id"),
-        F.when(has_line, F.coalesce("_prod_key", F.lit(0))).otherwise(F.lit(0)).alias("product_id"),
+        F.col("_prod_key").alias("product_id"),
         F.when(has_line, F.col("_l_prod")).otherwise(F.lit(0)).alias("source_product_id"),
         F.when(has_line, F.col("_l_price")).otherwise(zero_money).alias("unit_price"),
         F.when(has_line, F.col("_l_qty")).otherwise(F.lit(0)).alias("quantity"),

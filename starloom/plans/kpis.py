@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import ceil_ratio, date_lit, key_date, percent_text, rounded_ratio
+from starloom.operators.history import current_rows
 
 MONEY_SUM = "decimal(28,2)"
 
 
 def _valid(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("is_valid"))
+    return current_rows(fact, "is_valid")
 
 
 def _cents(c: Column) -> Column:
@@ -87,7 +88,7 @@ def revenue_by_country(fact: DataFrame, country_dim: DataFrame) -> DataFrame:
 
 def revenue_by_product(fact: DataFrame, products_dim: DataFrame) -> DataFrame:
     per = _valid(fact).groupBy("product_id").agg(F.sum("revenue").alias("revenue"))
-    prods = products_dim.where(F.col("valid_flag")).select(
+    prods = current_rows(products_dim).select(
         F.col("dwh_pro_key").alias("product_id"), "product_name")
     return (per.join(prods, "product_id")
             .groupBy("product_name").agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
@@ -148,7 +149,7 @@ def yearly_growth_rate(fact: DataFrame) -> DataFrame:
 
 
 def _live_customers(customers_dim: DataFrame) -> DataFrame:
-    return customers_dim.where(F.col("valid_flag")).select(
+    return current_rows(customers_dim).select(
         F.col("dwh_cust_key").alias("_ck"), "customer_id")
 
 

@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 from starloom.functions.columns import key_date
 from starloom.operators.dedup import RANK, pick_survivors, rank_rows, reject_rows, rejected_copies
 from starloom.operators.history import (
-    new_keys, scd1_upsert, scd2_on_arrival, scd2_on_change,
+    insert_missing, new_keys, scd1_upsert, scd2_on_arrival, scd2_on_change,
 )
+from starloom.operators.joins import fits_broadcast, sized_broadcast
 from starloom.operators.keys import assign_surrogate_keys, placeholder_row
 from starloom.plans import bronze, gold, silver
 from starloom.sources.schemas import (
@@ -167,8 +168,7 @@ def rebuild(wh: Warehouse, source_dir: str, as_of: dt.date,
 
 
 def _empty_table(wh: Warehouse, rid: str, table: str) -> TableState:
-    path = f"{wh.run_dir(rid)}/{table.replace('.', '/')}"
-    wh.write(wh.spark.createDataFrame([], schema_of(table)), path)
+    path = wh.define_table(f"{wh.run_dir(rid)}/{table.replace('.', '/')}", schema_of(table))
     return TableState(current=[path])
 
 
@@ -255,7 +255,7 @@ def _merge_silver(run: _Run, name: str, batch: DataFrame) -> TableState:
         return TableState(current=[path], changed=[f"{path}#open"])
     batch_path = wh.write(batch, f"{run.dir}/stage/batch/{name}")
     batch = spark.read.schema(spec.silver).parquet(batch_path)
-    small = batch.count() * gold.row_width(batch) <= gold.BROADCAST_BYTES
+    small = fits_broadcast(batch, batch.count())
     live = wh.read_segments(prev.current, spec.silver)
     diff = wh.write_classified(scd2_on_arrival(live, batch, spec.key, spec.silver, small),
                                f"{base}/diff")
@@ -285,8 +285,8 @@ def _gold(run: _Run, tables: dict) -> None:
                                      live("silver.suppliers"), live("silver.orders"))
         prev_c = run.seg(run.prev.tables, "gold.country_dim")
         existing = read(wh, run.prev, "gold.country_dim")
-        fresh = groups.join(existing.select(F.upper("country_name").alias("country_upper")),
-                            "country_upper", "left_anti").select("country_name")
+        fresh = insert_missing(existing, groups, F.upper("country_name"),
+                               F.col("country_upper")).select("country_name")
         path, nxt = assign_surrogate_keys(
             wh, fresh, ["country_name"], "country_dim_key", prev_c.next_key if prev_c else 1,
             f"{run.dir}/stage/keys/country_dim", f"{run.dir}/gold/country_dim/new", COUNTRY_DIM)
@@ -395,7 +395,7 @@ def _affected_orders(run: _Run, tables: dict, live: Callable[[str], DataFrame])
         if not ts.changed:
             return None
         keys = wh.read_segments(ts.changed, schema_of(table)).select(F.col(column).alias("_k"))
-        return gold.sized_broadcast(keys.distinct(), rows=ts.changed_rows)
+        return sized_broadcast(keys.distinct(), rows=ts.changed_rows)
 
     parts = [c for c in (changed("silver.orders", "order_id"),
                          changed("silver.order_details", "order_id")) if c is not None]
@@ -436,7 +436,7 @@ def _version_fact_incrementally(run: _Run, tables: dict, live: Callable[[str], D
     n_ids = ids.count()
     if n_ids == 0:
         return prev.unchanged()
-    ids = gold.sized_broadcast(ids, rows=n_ids)
+    ids = sized_broadcast(ids, rows=n_ids)
     source = gold.fact_source(
         live("silver.orders").join(ids, "order_id", "left_semi"),
         live("silver.order_details").join(ids, "order_id", "left_semi"),

@@ -157,6 +157,10 @@ class Warehouse:
         writer.parquet(path)
         return path
 
+    def define_table(self, path: str, schema: T.StructType) -> str:
+        """Create an empty table with a declared schema (no rows, schema kept)."""
+        return self.write(self.spark.createDataFrame([], schema), path)
+
     def write_classified(self, df: DataFrame, path: str) -> str:
         """Write a frame carrying ``_class`` as one folder partitioned by class."""
         return self.write(df, path, [CLASS_COL])

@@ -32,7 +32,11 @@ def file_row_identity() -> Column:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                with_row_id: bool = False) -> DataFrame:
-    """Read a Parquet table with an explicit schema (no inference)."""
+    """Read a Parquet table with an explicit schema (no inference).
+
+    A declared column the files lack (such as a change date an extract does
+    not carry yet) reads as NULL, which is how audit columns are added.
+    """
     df = spark.read.schema(schema).parquet(path)
     cols = [F.col(f.name) for f in schema.fields]
     if with_row_id:

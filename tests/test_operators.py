@@ -77,3 +77,13 @@ def test_surrogates_follow_natural_key_order(spark, scratch_dir):
     empty = rows.where(F.lit(False))
     assert assign_surrogate_keys(wh, empty, ["name"], "sk", 511, str(scratch_dir / "s2"),
                                  str(scratch_dir / "o2"), schema) == (None, 511)
+
+
+def test_declared_column_missing_from_files_reads_as_null(spark, scratch_dir):
+    from starloom.sources.schemas import SHIPPERS
+    from starloom.sources.tables import read_table
+    # A made-up extract without the change-date column.
+    spark.createDataFrame([(1, "Speedy", "555")], "shipper_id long, company_name string, "
+                          "phone string").write.parquet(str(scratch_dir / "shippers"))
+    row = read_table(spark, str(scratch_dir / "shippers"), SHIPPERS).first()
+    assert row.shipper_id == 1 and row.last_update is None
