@@ -6,11 +6,11 @@ frame once, partitioned by class, and the classes become segments of the next
 table state:
 
 * ``keep``  - a live row that stays as it is;
-* ``same``  - a live row the batch touched without changing it (also kept);
 * ``close`` - a live row that ends with this run (moves to closed history);
 * ``open``  - a new live row (a new version or a new key).
 
-Closed history never enters a merge: only live rows are compared.
+Closed history never enters a merge: only live rows are compared, and rows
+that stay need not be written again.
 """
 
 from __future__ import annotations
@@ -47,38 +47,28 @@ def _explode(joined: DataFrame, options: list[Column], schema: T.StructType) ->
     return out.select(*[F.col(f"_r.{f.name}") for f in schema.fields], F.col(f"_r.{CLASS_COL}"))
 
 
-def scd2_on_arrival(current: DataFrame, batch: DataFrame, key: Sequence[str],
-                    schema: T.StructType, broadcast_batch: bool = False) -> DataFrame:
+def scd2_on_arrival(live: DataFrame, batch: DataFrame, key: Sequence[str],
+                    schema: T.StructType) -> DataFrame:
     """Version live rows by arriving batch rows, each effective from its ``valid_from``.
 
-    A batch row equal to the live version in every column changes nothing
-    (class ``same``); otherwise the live version closes the day before the
-    batch row's ``valid_from`` and the batch row opens.  Batch keys with no live
-    version are *not* returned here: see :func:`new_keys`.  The batch side is
-    the small one of a daily load, so the join is a left join whose build side
-    is the batch (broadcast when its size was checked).
+    ``live`` needs to hold only the live rows whose key is in the batch.  A
+    batch row equal to its live version in every column gives nothing; a
+    differing one closes the live version the day before the batch row's
+    ``valid_from`` (class ``close``) and opens the batch row (``open``); a
+    batch row with no live version opens.  Live rows the batch does not
+    touch are not returned: they stay where they are.
     """
     payload = [f.name for f in schema.fields]
-    b = batch.select(*payload)
-    if broadcast_batch:
-        b = F.broadcast(b)
-    c = _side(current.select(*payload), "c", "_c")
-    b = _side(b, "b", "_b")
-    cond = [F.col(f"c.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key]
-    joined = c.join(b, cond, "left")
-    hit = F.col("b._b").isNotNull()
-    changed = hit & differs("c", "b", [p for p in payload if p not in key])
+    b = _side(batch.select(*payload), "b", "_b")
+    c = _side(live.select(*payload), "c", "_c")
+    cond = [F.col(f"b.{k}").eqNullSafe(F.col(f"c.{k}")) for k in key]
+    joined = b.join(c, cond, "left")
+    has_live = F.col("c._c").isNotNull()
+    changed = has_live & differs("c", "b", [p for p in payload if p not in key])
     close = {"valid_to": F.date_sub(F.col("b.valid_from"), 1), "valid_flag": F.lit(False)}
-    live = F.when(changed, _struct_of("c", schema, close, F.lit("close"))).otherwise(
-        _struct_of("c", schema, {}, F.when(hit, F.lit("same")).otherwise(F.lit("keep"))))
-    opened = F.when(changed, _struct_of("b", schema, {}, F.lit("open")))
-    return _explode(joined, [live, opened], schema)
-
-
-def new_keys(batch: DataFrame, touched: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Batch rows whose key has no live version (``touched`` holds the live keys hit)."""
-    cond = [batch[k].eqNullSafe(touched[k]) for k in key]
-    return batch.join(touched.select(*key), cond, "left_anti")
+    closed = F.when(changed, _struct_of("c", schema, close, F.lit("close")))
+    opened = F.when(~has_live | changed, _struct_of("b", schema, {}, F.lit("open")))
+    return _explode(joined, [closed, opened], schema)
 
 
 def scd2_on_change(current: DataFrame, source: DataFrame, key: Sequence[str],

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from starloom.functions.columns import key_date
 from starloom.operators.dedup import RANK, pick_survivors, rank_rows, reject_rows, rejected_copies
 from starloom.operators.history import (
-    insert_missing, new_keys, scd1_upsert, scd2_on_arrival, scd2_on_change,
+    insert_missing, scd1_upsert, scd2_on_arrival, scd2_on_change,
 )
 from starloom.operators.joins import fits_broadcast, sized_broadcast
 from starloom.operators.keys import assign_surrogate_keys, placeholder_row
@@ -255,20 +255,25 @@ def _merge_silver(run: _Run, name: str, batch: DataFrame) -> TableState:
         return TableState(current=[path], changed=[f"{path}#open"])
     batch_path = wh.write(batch, f"{run.dir}/stage/batch/{name}")
     batch = spark.read.schema(spec.silver).parquet(batch_path)
-    small = fits_broadcast(batch, batch.count())
-    live = wh.read_segments(prev.current, spec.silver)
-    diff = wh.write_classified(scd2_on_arrival(live, batch, spec.key, spec.silver, small),
+    keys = batch.select(*spec.key)
+    if fits_broadcast(batch, batch.count()):
+        keys = F.broadcast(keys)
+    # Only live rows whose key is in the batch take part; the rest stay where they are.
+    live = wh.read_segments(prev.current, spec.silver).join(keys, list(spec.key), "left_semi")
+    diff = wh.write_classified(scd2_on_arrival(live, batch, spec.key, spec.silver),
                                f"{base}/diff")
-    touched = wh.read_segments([f"{diff}#same", f"{diff}#close"], spec.silver)
-    new = wh.write(new_keys(batch, touched, spec.key), f"{base}/new")
-    changed = wh.read_segments([f"{diff}#close", new], spec.silver).count()
-    if changed == 0:
+    counts = wh.class_counts(diff)
+    if not counts.get("open"):
         # Every batch row equals its live version: the table is unchanged.
         return prev.unchanged()
-    # Each closed row pairs with one opened row, so `changed` counts the opened rows.
-    return TableState(current=[f"{diff}#keep", f"{diff}#same", f"{diff}#open", new],
-                      closed=prev.closed + [f"{diff}#close"], changed=[f"{diff}#open", new],
-                      changed_rows=changed)
+    current = list(prev.current)
+    if counts.get("close"):
+        closed_keys = wh.read_segments([f"{diff}#close"], spec.silver).select(*spec.key)
+        current = wh.drop_keys(current, spec.silver, closed_keys, list(spec.key),
+                               f"{base}/rewritten")
+    current = wh.compact(current + [f"{diff}#open"], spec.silver, f"{base}/compacted")
+    return TableState(current=current, closed=prev.closed + [f"{diff}#close"],
+                      changed=[f"{diff}#open"], changed_rows=counts["open"])
 
 
 def _gold(run: _Run, tables: dict) -> None:
@@ -362,21 +367,29 @@ def _version_dimension(run: _Run, name: str, source: DataFrame) -> TableState:
     else:
         live = wh.read_segments(prev.current, dim.schema)
         diff = scd2_on_change(live, source, dim.key, dim.tracked, dim.schema, run.as_of,
-                              dim.surrogate, dim.flag)
+                              dim.surrogate, dim.flag).where(F.col("_class") != "keep")
         diff = diff.withColumns(derived) if derived else diff
         dpath = wh.write(diff, f"{base}/diff", ["_class", *(parts or [])])
         opened = wh.read_segments([f"{dpath}#open"], dim.schema)
-        if wh.read_segments([f"{dpath}#close", f"{dpath}#open"], dim.schema).count() == 0:
+        counts = wh.class_counts(dpath)
+        if not counts:
             # No tracked change and no new key: the table is unchanged.
             return prev.unchanged()
         fixed, first = prev.fixed, prev.next_key
-        closed, keep = prev.closed + [f"{dpath}#close"], [f"{dpath}#keep"]
+        closed = prev.closed + [f"{dpath}#close"]
+        keep = list(prev.current)
+        if counts.get("close"):
+            closed_keys = wh.read_segments([f"{dpath}#close"], dim.schema).select(*dim.key)
+            keep = wh.drop_keys(keep, dim.schema, closed_keys, list(dim.key),
+                                f"{base}/rewritten", derived)
     if derived and prev is not None:
         opened = opened.withColumns(derived)
     path, nxt = assign_surrogate_keys(
         wh, opened, list(dim.key), dim.surrogate, first, f"{run.dir}/stage/keys/{name}",
         f"{base}/new", dim.schema, parts)
-    return TableState(current=keep + ([path] if path else []), closed=closed, fixed=fixed,
+    current = wh.compact(keep + ([path] if path else []), dim.schema, f"{base}/compacted",
+                         derived)
+    return TableState(current=current, closed=closed, fixed=fixed,
                       next_key=nxt, changed=[path] if path else [], changed_rows=nxt - first)
 
 
@@ -422,9 +435,8 @@ def _version_fact_incrementally(run: _Run, tables: dict, live: Callable[[str], D
     """Version the fact by rebuilding and comparing only the affected orders.
 
     Equal to comparing the whole rebuilt fact with the whole live fact: rows
-    of unaffected orders would all be kept.  Their live rows are carried
-    into the new live segment by an anti join against the (broadcast when
-    small) affected ids, without a shuffle of the fact.
+    of unaffected orders would all be kept, so they are neither rebuilt nor
+    compared, and stay in the segments that hold them.
     """
     wh = run.wh
     dim = DIMENSIONS["orders_fact"]
@@ -445,15 +457,24 @@ def _version_fact_incrementally(run: _Run, tables: dict, live: Callable[[str], D
     facts = wh.read_segments(prev.current, dim.schema)
     diff = scd2_on_change(facts.join(ids, "order_id", "left_semi"), source, dim.key, dim.tracked,
                           dim.schema, run.as_of, dim.surrogate, dim.flag)
-    dpath = wh.write(diff.withColumns(derived), f"{base}/diff", ["_class", *parts])
+    dpath = wh.write(diff.where(F.col("_class") != "keep").withColumns(derived),
+                     f"{base}/diff", ["_class", *parts])
     opened = wh.read_segments([f"{dpath}#open"], dim.schema)
-    if wh.read_segments([f"{dpath}#close", f"{dpath}#open"], dim.schema).count() == 0:
+    counts = wh.class_counts(dpath)
+    if not counts:
         return prev.unchanged()
-    rest = wh.write(facts.join(ids, "order_id", "left_anti").withColumns(derived),
-                    f"{base}/unaffected", parts)
+    # Live rows of unaffected orders, and unchanged rows of affected ones, stay
+    # in their segments; only segments holding a closed row are rewritten.
+    kept = list(prev.current)
+    if counts.get("close"):
+        closed_keys = wh.read_segments([f"{dpath}#close"], dim.schema).select(*dim.key)
+        kept = wh.drop_keys(kept, dim.schema, closed_keys, list(dim.key),
+                            f"{base}/rewritten", derived)
     path, nxt = assign_surrogate_keys(
         wh, opened.withColumns(derived), list(dim.key), dim.surrogate, prev.next_key,
         f"{run.dir}/stage/keys/orders_fact", f"{base}/new", dim.schema, parts)
-    return TableState(current=[rest, f"{dpath}#keep"] + ([path] if path else []),
-                      closed=prev.closed + [f"{dpath}#close"], fixed=prev.fixed, next_key=nxt,
-                      changed=[path] if path else [], changed_rows=nxt - prev.next_key)
+    current = wh.compact(kept + ([path] if path else []), dim.schema, f"{base}/compacted",
+                         derived)
+    return TableState(current=current, closed=prev.closed + [f"{dpath}#close"], fixed=prev.fixed,
+                      next_key=nxt, changed=[path] if path else [],
+                      changed_rows=nxt - prev.next_key)

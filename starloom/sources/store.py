@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CLASS_COL = "_class"
+FILE_COL = "_file"
+# Live segments beyond this count are compacted into one folder.
+MAX_LIVE_SEGMENTS = 48
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -167,10 +170,16 @@ class Warehouse:
 
     # -- reads ------------------------------------------------------------------
 
-    def read_segments(self, segments: list[str], schema: T.StructType) -> DataFrame:
-        """Union of segments; ``path#value`` narrows a classified folder."""
+    def read_segments(self, segments: list[str], schema: T.StructType,
+                      with_file: bool = False) -> DataFrame:
+        """Union of segments; ``path#value`` narrows a classified folder.
+
+        ``with_file`` adds the path of the file each row was read from.
+        """
         frames = []
         cols = [F.col(f.name) for f in schema.fields]
+        if with_file:
+            cols.append(F.col("_metadata.file_path").alias(FILE_COL))
         for seg in segments:
             path, _, cls = seg.partition("#")
             if cls:
@@ -181,12 +190,65 @@ class Warehouse:
                 df = self.spark.read.schema(schema).parquet(path)
             frames.append(df.select(*cols))
         if not frames:
-            return self.spark.createDataFrame([], schema)
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn(FILE_COL, F.lit(None).cast("string")) if with_file else empty
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
 
+    # -- copy-on-write at segment granularity -------------------------------------
+
+    @staticmethod
+    def _holds(segment: str, file_uri: str) -> bool:
+        path, _, cls = segment.partition("#")
+        f = file_uri[len("file:"):] if file_uri.startswith("file:") else file_uri
+        while f.startswith("//"):
+            f = f[1:]
+        if not f.startswith(path.rstrip("/") + "/"):
+            return False
+        return not cls or f"/{CLASS_COL}={cls}/" in f
+
+    def class_counts(self, path: str) -> dict[str, int]:
+        """Rows per class of a classified folder, read from the partition column alone."""
+        schema = T.StructType([T.StructField(CLASS_COL, T.StringType())])
+        rows = self.spark.read.schema(schema).parquet(path).groupBy(CLASS_COL).count().collect()
+        return {r[CLASS_COL]: r["count"] for r in rows}
+
+    def drop_keys(self, segments: list[str], schema: T.StructType, keys: DataFrame,
+                  key: list[str], out_path: str, partition_cols: dict | None = None,
+                  ) -> list[str]:
+        """Segments without the rows whose key is in ``keys``.
+
+        Only segments with a file holding such a key are rewritten (into one
+        new folder); every other segment is kept as it is.  The files are
+        found by a semi join against the (small) key set, and only their
+        distinct paths reach the driver.
+        """
+        live = self.read_segments(segments, schema, with_file=True)
+        hit = {r[0] for r in live.join(keys.select(*key), key, "left_semi")
+               .select(FILE_COL).distinct().collect()}
+        if not hit:
+            return list(segments)
+        touched = [s for s in segments if any(self._holds(s, f) for f in hit)]
+        kept = [s for s in segments if s not in touched]
+        rows = self.read_segments(touched, schema).join(keys.select(*key), key, "left_anti")
+        if partition_cols:
+            rows = rows.withColumns(partition_cols)
+        self.write(rows, out_path, list(partition_cols or []))
+        return kept + [out_path]
+
+    def compact(self, segments: list[str], schema: T.StructType, out_path: str,
+                partition_cols: dict | None = None) -> list[str]:
+        """Merge many live segments into one folder once their count passes a bound."""
+        if len(segments) <= MAX_LIVE_SEGMENTS:
+            return list(segments)
+        rows = self.read_segments(segments, schema)
+        if partition_cols:
+            rows = rows.withColumns(partition_cols)
+        self.write(rows, out_path, list(partition_cols or []))
+        return [out_path]
+
     # -- manifests -----------------------------------------------------------------
 
     def _manifest_path(self, run_id: str) -> str:
