@@ -387,6 +387,27 @@ ORDER_STREAM_TO_SILVER = SILVER_ORDERS
 WAREHOUSE_INITIAL_LOAD = ORDERS_FACT
 WAREHOUSE_REBUILD = ORDERS_FACT
 
+def _constraint_counts() -> str:
+    """One SELECT per declared rule, counting its violations over the source as given."""
+    from starloom.sources.schemas import ENTITIES, MAX_LENGTH, NOT_NULL
+    parts = []
+    for spec in ENTITIES.values():
+        t = spec.source
+        for c in NOT_NULL[t]:
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS rule, "
+                         f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS violations FROM {t}")
+        for c, n in MAX_LENGTH[t].items():
+            parts.append(f"SELECT '{t}', '{c}', 'max_length', "
+                         f"count(*) FILTER (WHERE length({c}) > {n})::BIGINT FROM {t}")
+        keys = ", ".join(spec.key)
+        nonnull = " AND ".join(f"{k} IS NOT NULL" for k in spec.key)
+        parts.append(f"SELECT '{t}', '{','.join(spec.key)}', 'primary_key', "
+                     f"(SELECT count(*) - count(DISTINCT ({keys})) FROM {t} WHERE {nonnull})::BIGINT")
+    return "\nUNION ALL ".join(parts)
+
+
+CONSTRAINT_VIOLATION_COUNTS = _constraint_counts()
+
 # Job name -> independent statement of its result at the default run dates.
 BY_JOB = {
     "order_duplicate_rejects": ORDER_DUPLICATE_REJECTS,
@@ -422,6 +443,7 @@ BY_JOB = {
     "product_lookup_audit": PRODUCT_LOOKUP_AUDIT,
     "orders_missing_from_fact": ORDERS_MISSING_FROM_FACT,
     "orphan_key_audit": ORPHAN_KEY_AUDIT,
+    "constraint_violation_counts": CONSTRAINT_VIOLATION_COUNTS,
     "average_order_value": AVERAGE_ORDER_VALUE,
     "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE,
     "on_time_delivery_rate": ON_TIME_DELIVERY_RATE,
