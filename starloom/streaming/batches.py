@@ -8,6 +8,8 @@ same input) overwrites its own folders, and reads the state left by the last
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +65,65 @@ class BatchSnapshots:
          .write.mode("overwrite").text(f"{self.root}/_done/batch={batch_id}"))
 
 
+BUCKET_COL = "_bucket"
+
+
+class BucketedState:
+    """A keyed table kept as hash buckets across micro-batches.
+
+    A batch rewrites only the buckets its keys hash to; a per-batch manifest
+    maps every bucket to the batch folder that last wrote it, so untouched
+    buckets are referenced, not copied, and a batch costs O(touched buckets)
+    rather than O(state).
+    """
+
+    def __init__(self, snap: BatchSnapshots, table: str, key: list[str], buckets: int = 64):
+        self.snap, self.table, self.key, self.buckets = snap, table, key, buckets
+
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def _manifest_path(self, batch_id: int) -> str:
+        return f"{self.snap.root}/{self.table}/_manifest/batch={batch_id}"
+
+    def manifest(self, batch_id: int | None) -> dict[int, str]:
+        if batch_id is None:
+            return {}
+        rows = self.snap.spark.read.text(self._manifest_path(batch_id)).collect()
+        return {int(k): v for k, v in json.loads("".join(r.value for r in rows)).items()}
+
+    def read(self, batch_id: int | None, schema: T.StructType,
+             buckets: set[int] | None = None) -> DataFrame:
+        """Rows of the given buckets (all buckets when None) as of a batch."""
+        spark = self.snap.spark
+        by_folder: dict[str, list[int]] = {}
+        for b, folder in self.manifest(batch_id).items():
+            if buckets is None or b in buckets:
+                by_folder.setdefault(folder, []).append(b)
+        full = T.StructType(schema.fields + [T.StructField(BUCKET_COL, T.IntegerType())])
+        out = spark.createDataFrame([], schema)
+        for folder, bs in sorted(by_folder.items()):
+            part = (spark.read.schema(full).option("basePath", folder).parquet(folder)
+                    .where(F.col(BUCKET_COL).isin(bs)).select(*schema.fieldNames()))
+            out = out.unionByName(part)
+        return out
+
+    def touched(self, keys: DataFrame) -> set[int]:
+        """Buckets a batch's keys hash to (at most ``buckets`` values reach the driver)."""
+        return {r[0] for r in keys.select(self.bucket()).distinct().collect()}
+
+    def write(self, rows: DataFrame, batch_id: int, prev_id: int | None,
+              touched: set[int]) -> None:
+        """Write the new rows of the touched buckets and the batch's manifest."""
+        folder = f"{self.snap.root}/{self.table}/batch={batch_id}"
+        rows.withColumn(BUCKET_COL, self.bucket()).write.mode("overwrite") \
+            .partitionBy(BUCKET_COL).parquet(folder)
+        manifest = self.manifest(prev_id)
+        manifest.update({b: folder for b in touched})
+        (self.snap.spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string")
+         .coalesce(1).write.mode("overwrite").text(self._manifest_path(batch_id)))
+
+
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
                 max_files_per_trigger: int = 1) -> DataFrame:
     """Parquet files of a folder as a stream, in arrival order, with row identity."""

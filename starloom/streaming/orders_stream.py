@@ -20,31 +20,40 @@ from starloom.plans import silver
 from starloom.plans.pipeline import default_run_ts
 from starloom.sources.schemas import ENTITIES
 from starloom.sources.store import Warehouse, stable_id
-from starloom.streaming.batches import BatchSnapshots, file_stream
+from starloom.streaming.batches import BatchSnapshots, BucketedState, file_stream
 
 FIRST_LOAD = dt.date(2024, 12, 31)
 
 
 def process_order_batch(snap: BatchSnapshots, batch: DataFrame, batch_id: int,
                         as_of: dt.date, run_ts: dt.datetime) -> None:
-    """Merge one micro-batch of order rows into the kept survivors."""
+    """Merge one micro-batch of order rows into the kept survivors.
+
+    Only the hash buckets the batch's order ids fall in are read and
+    rewritten; the invalid-order log and silver orders of those buckets are
+    derived again from their survivors.
+    """
     spark = snap.spark
     spec = ENTITIES["orders"]
     ranked = rank_rows(batch, spec.order)
+    survivors_state = BucketedState(snap, "survivors", ["order_id"])
+    invalid_state = BucketedState(snap, "invalid_rejects", ["order_id"])
+    silver_state = BucketedState(snap, "silver_orders", ["order_id"])
     prev_id = snap.last_before(batch_id)
-    prev = snap.read("survivors", prev_id, ranked.schema)
-    touched = ranked.select("order_id").distinct()
-    contenders = prev.join(touched, "order_id", "left_semi").unionByName(ranked)
+    touched_ids = ranked.select("order_id").distinct()
+    buckets = survivors_state.touched(touched_ids)
+    prev = survivors_state.read(prev_id, ranked.schema, buckets)
+    contenders = prev.join(touched_ids, "order_id", "left_semi").unionByName(ranked)
     winners_path = snap.write(pick_survivors(contenders, spec.key), "winners", batch_id)
     winners = spark.read.schema(ranked.schema).parquet(winners_path)
     losers = rejected_copies(contenders, winners, spec.key)
     snap.write(reject_rows(losers, spec.key, spec.reject_cols, spec.reason, run_ts),
                "duplicate_rejects", batch_id)
-    survivors = prev.join(touched, "order_id", "left_anti").unionByName(winners)
-    surv_path = snap.write(survivors, "survivors", batch_id)
-    payload = spark.read.schema(ranked.schema).parquet(surv_path).drop(RANK)
-    snap.write(silver.invalid_orders(payload, as_of, run_ts), "invalid_rejects", batch_id)
-    snap.write(silver.cleanse("orders", payload, as_of), "silver_orders", batch_id)
+    survivors_state.write(prev.join(touched_ids, "order_id", "left_anti").unionByName(winners),
+                          batch_id, prev_id, buckets)
+    payload = survivors_state.read(batch_id, ranked.schema, buckets).drop(RANK)
+    invalid_state.write(silver.invalid_orders(payload, as_of, run_ts), batch_id, prev_id, buckets)
+    silver_state.write(silver.cleanse("orders", payload, as_of), batch_id, prev_id, buckets)
     snap.mark(batch_id)
 
 
@@ -68,7 +77,8 @@ def order_stream_to_silver(spark: SparkSession, source_dir: str, as_of: dt.date
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return snap.read("silver_orders", snap.latest(), ENTITIES["orders"].silver)
+    return BucketedState(snap, "silver_orders", ["order_id"]).read(
+        snap.latest(), ENTITIES["orders"].silver)
 
 
 def stream_rejects(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LOAD,
@@ -82,7 +92,7 @@ def stream_rejects(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_
     schema = ENTITIES["orders"].reject_schema
     done = snap.marked()
     dups = [snap.read("duplicate_rejects", b, schema) for b in done]
-    out = snap.read("invalid_rejects", snap.latest(), schema)
+    out = BucketedState(snap, "invalid_rejects", ["order_id"]).read(snap.latest(), schema)
     for d in dups:
         out = out.unionByName(d)
     return out.select(*[F.col(f.name) for f in schema.fields])

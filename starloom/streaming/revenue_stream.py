@@ -4,7 +4,8 @@ Lines are dated from the order table (held fixed) and de-duplicated per
 (order, product) with the batch load's survivor rule.  Each micro-batch
 updates the monthly table by the change it causes: the contribution of every
 new survivor is added and that of the survivor it displaces is subtracted,
-so the monthly table never has to be rebuilt from all lines.
+so the monthly table never has to be rebuilt from all lines.  Survivors are
+kept in hash buckets, and a batch rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from starloom.plans.bronze import survivor_order_dates
 from starloom.sources.schemas import ENTITIES
 from starloom.sources.store import Warehouse, stable_id
 from starloom.sources.tables import read_source
-from starloom.streaming.batches import BatchSnapshots, file_stream
+from starloom.streaming.batches import BatchSnapshots, BucketedState, file_stream
 
 MONTHLY = T.StructType([
     T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
@@ -47,11 +48,13 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
 def process_line_batch(snap: BatchSnapshots, batch: DataFrame, batch_id: int) -> None:
     spark = snap.spark
     spec = ENTITIES["order_details"]
+    keys = list(spec.key)
     ranked = rank_rows(batch, spec.order)
+    state = BucketedState(snap, "survivors", keys)
     prev_id = snap.last_before(batch_id)
-    prev = snap.read("survivors", prev_id, ranked.schema)
-    keys = list(spec.key)
     touched = ranked.select(*keys).distinct()
+    buckets = state.touched(touched)
+    prev = state.read(prev_id, ranked.schema, buckets)
     old = prev.join(touched, keys, "left_semi")
     winners_path = snap.write(pick_survivors(old.unionByName(ranked), keys), "winners", batch_id)
     winners = spark.read.schema(ranked.schema).parquet(winners_path)
@@ -67,7 +70,8 @@ def process_line_batch(snap: BatchSnapshots, batch: DataFrame, batch_id: int) ->
                       .cast("long").alias("lines"))
               .where(F.col("lines") != 0))
     snap.write(merged, "monthly", batch_id)
-    snap.write(prev.join(touched, keys, "left_anti").unionByName(winners), "survivors", batch_id)
+    state.write(prev.join(touched, keys, "left_anti").unionByName(winners), batch_id, prev_id,
+                buckets)
     snap.mark(batch_id)
 
 
