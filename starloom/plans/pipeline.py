@@ -12,6 +12,7 @@ replaces its rows rather than adding to them.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -174,7 +175,22 @@ def _empty_table(wh: Warehouse, rid: str, table: str) -> TableState:
 
 # --- one run -------------------------------------------------------------------
 
+_RUN_LOCKS: dict[str, threading.Lock] = {}
+_RUN_LOCKS_GUARD = threading.Lock()
+
+
+def _run_lock(run: _Run) -> threading.Lock:
+    """One lock per run folder: callers in one process asking for the same run wait."""
+    with _RUN_LOCKS_GUARD:
+        return _RUN_LOCKS.setdefault(run.dir, threading.Lock())
+
+
 def _execute(run: _Run) -> State:
+    with _run_lock(run):
+        return _execute_unlocked(run)
+
+
+def _execute_unlocked(run: _Run) -> State:
     done = run.wh.committed(run.run_id)
     if done is not None:
         return done
