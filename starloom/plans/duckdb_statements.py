@@ -9,15 +9,24 @@ rounding (half away from zero) is exact.
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 _SQL_DIR = Path(__file__).with_name("sql")
 FIRST_LOAD_CTES = (_SQL_DIR / "first_load_warehouse.sql").read_text()
 
 
-def over_first_load(select: str) -> str:
+def first_load_ctes(as_of: dt.date = dt.date(2024, 12, 31)) -> str:
+    """The shared first-load CTEs for one run date (churn cutoff twelve months earlier)."""
+    cutoff = as_of.replace(year=as_of.year - 1) if not (as_of.month == 2 and as_of.day == 29) \
+        else dt.date(as_of.year - 1, 2, 28)
+    return (FIRST_LOAD_CTES.replace("{as_of}", as_of.isoformat())
+            .replace("{churn_cutoff}", cutoff.isoformat()))
+
+
+def over_first_load(select: str, as_of: dt.date = dt.date(2024, 12, 31)) -> str:
     """A query over the first-load tables defined in the shared CTEs."""
-    return f"WITH {FIRST_LOAD_CTES}\n{select}"
+    return f"WITH {first_load_ctes(as_of)}\n{select}"
 
 
 def _half_away(num: str, den: str, scale: int = 2) -> str:
@@ -408,6 +417,95 @@ def _constraint_counts() -> str:
 
 CONSTRAINT_VIOLATION_COUNTS = _constraint_counts()
 
+_ORDER_COLS = ("order_id", "customer_id", "employee_id", "order_date", "required_date",
+               "shipped_date", "ship_via", "freight", "ship_name", "ship_address", "ship_city",
+               "ship_region", "ship_postal_code", "ship_country", "valid_from", "valid_to",
+               "valid_flag")
+
+
+def _orders_daily(as_of0: dt.date, as_of: dt.date) -> str:
+    """Silver order history after a first load at ``as_of0`` and a daily load at ``as_of``."""
+    day = as_of - dt.timedelta(days=1)
+    cols = ", ".join(f"l.{c}" for c in _ORDER_COLS)
+    same = " AND ".join(f"l.{c} IS NOT DISTINCT FROM b.{c}" for c in _ORDER_COLS)
+    closed = ", ".join(
+        f"l.{c}" if c not in ("valid_to", "valid_flag") else
+        ("(b.valid_from - INTERVAL 1 DAY)::DATE AS valid_to" if c == "valid_to"
+         else "false AS valid_flag") for c in _ORDER_COLS)
+    return over_first_load(f"""
+, b_ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY customer_id NULLS LAST, employee_id NULLS LAST, order_date NULLS LAST,
+                 required_date NULLS LAST, shipped_date NULLS LAST, ship_via NULLS LAST,
+                 freight NULLS LAST, ship_name NULLS LAST, ship_address NULLS LAST,
+                 ship_city NULLS LAST, ship_region NULLS LAST, ship_postal_code NULLS LAST,
+                 ship_country NULLS LAST) AS rn
+    FROM src_orders WHERE order_date = DATE '{day}'
+),
+b AS (
+    SELECT order_id, customer_id, employee_id, order_date, required_date,
+           coalesce(shipped_date, DATE '2099-12-31') AS shipped_date, ship_via, freight,
+           ship_name, ship_address, ship_city, coalesce(ship_region, 'NA') AS ship_region,
+           ship_postal_code, ship_country, order_date AS valid_from,
+           DATE '2099-12-31' AS valid_to, true AS valid_flag
+    FROM b_ranked WHERE rn = 1 AND order_date <= DATE '{as_of}'
+),
+matched AS (
+    SELECT l.order_id, ({same}) AS same FROM silver_orders l JOIN b ON l.order_id = b.order_id
+)
+SELECT {cols} FROM silver_orders l
+WHERE l.order_id NOT IN (SELECT order_id FROM matched WHERE NOT same)
+UNION ALL
+SELECT {closed} FROM silver_orders l JOIN b ON l.order_id = b.order_id
+WHERE l.order_id IN (SELECT order_id FROM matched WHERE NOT same)
+UNION ALL
+SELECT * FROM b WHERE order_id NOT IN (SELECT order_id FROM matched WHERE same)""", as_of0)
+
+
+ORDERS_DAILY_TO_SILVER = _orders_daily(dt.date(2024, 12, 29), dt.date(2024, 12, 31))
+
+_CUSTOMER_COLS = ("customer_id", "company_name", "contact_name", "contact_title", "address",
+                  "city", "region", "postal_code", "country", "phone", "fax", "valid_from")
+
+
+def _customer_history(as_of0: dt.date, as_of1: dt.date) -> str:
+    """Silver customer versions after daily loads from as_of0 + 1 to as_of1, in closed form.
+
+    Rows dated as_of0 were already in the first load, so that day's batch
+    changes nothing; every later day's survivor opens a version (its start
+    differs from any live one), and each version ends the day before the next.
+    """
+    cols = ", ".join(_CUSTOMER_COLS)
+    return over_first_load(f"""
+, day_ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY customer_id, last_update
+        ORDER BY company_name NULLS LAST, contact_name NULLS LAST, contact_title NULLS LAST,
+                 address NULLS LAST, city NULLS LAST, region NULLS LAST,
+                 postal_code NULLS LAST, country NULLS LAST, phone NULLS LAST,
+                 fax NULLS LAST) AS rn
+    FROM src_customers
+    WHERE last_update > DATE '{as_of0}' AND last_update < DATE '{as_of1}'
+),
+versions AS (
+    SELECT {cols} FROM silver_customers
+    UNION ALL
+    SELECT customer_id, company_name, contact_name, contact_title, address, city,
+           CASE WHEN region IS NULL OR region = 'IncorrectRegion' THEN 'NA' ELSE region END,
+           coalesce(postal_code, 'NA'), country,
+           coalesce(translate(phone, '. ', '--'), 'NA'), coalesce(translate(fax, '. ', '--'), 'NA'),
+           last_update
+    FROM day_ranked WHERE rn = 1
+)
+SELECT {cols},
+       coalesce((lead(valid_from) OVER w - INTERVAL 1 DAY)::DATE, DATE '2099-12-31') AS valid_to,
+       lead(valid_from) OVER w IS NULL AS valid_flag
+FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)""", as_of0)
+
+
+SILVER_CUSTOMER_HISTORY = _customer_history(dt.date(2024, 12, 24), dt.date(2024, 12, 31))
+
 # Job name -> independent statement of its result at the default run dates.
 BY_JOB = {
     "order_duplicate_rejects": ORDER_DUPLICATE_REJECTS,
@@ -468,4 +566,6 @@ BY_JOB = {
     "employee_reporting_chain": EMPLOYEE_REPORTING_CHAIN,
     "streaming_monthly_revenue": STREAMING_MONTHLY_REVENUE,
     "order_stream_to_silver": ORDER_STREAM_TO_SILVER,
+    "orders_daily_to_silver": ORDERS_DAILY_TO_SILVER,
+    "silver_customer_history": SILVER_CUSTOMER_HISTORY,
 }

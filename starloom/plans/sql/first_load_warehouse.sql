@@ -1,4 +1,4 @@
--- The first load at run date 2024-12-31 (run timestamp 2024-12-31 06:00),
+-- The first load at run date {as_of} (run timestamp 06:00 that day),
 -- written as DuckDB common table expressions over the eight source views.
 -- Each report's SQL selects from these; surrogates are row numbers over the
 -- natural key, as a first load issues them.
@@ -32,7 +32,7 @@ cust_ranked AS (
                  contact_title NULLS LAST, address NULLS LAST, city NULLS LAST,
                  region NULLS LAST, postal_code NULLS LAST, country NULLS LAST,
                  phone NULLS LAST, fax NULLS LAST) AS rn
-    FROM src_customers WHERE last_update IS NULL OR last_update <= DATE '2024-12-31'
+    FROM src_customers WHERE last_update IS NULL OR last_update <= DATE '{as_of}'
 ),
 emp_ranked AS (
     SELECT *, row_number() OVER (
@@ -43,7 +43,7 @@ emp_ranked AS (
                  postal_code NULLS LAST, country NULLS LAST, home_phone NULLS LAST,
                  extension NULLS LAST, photo NULLS LAST, notes NULLS LAST,
                  reports_to NULLS LAST, photo_path NULLS LAST) AS rn
-    FROM src_employees WHERE last_update IS NULL OR last_update <= DATE '2024-12-31'
+    FROM src_employees WHERE last_update IS NULL OR last_update <= DATE '{as_of}'
 ),
 cat_ranked AS (
     SELECT *, row_number() OVER (
@@ -58,13 +58,13 @@ prod_ranked AS (
                  category_id NULLS LAST, quantity_per_unit NULLS LAST, unit_price NULLS LAST,
                  units_in_stock NULLS LAST, units_on_order NULLS LAST,
                  reorder_level NULLS LAST, discontinued NULLS LAST) AS rn
-    FROM src_products WHERE last_update IS NULL OR last_update <= DATE '2024-12-31'
+    FROM src_products WHERE last_update IS NULL OR last_update <= DATE '{as_of}'
 ),
 ship_ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY shipper_id
         ORDER BY last_update DESC NULLS LAST, company_name NULLS LAST, phone NULLS LAST) AS rn
-    FROM src_shippers WHERE last_update IS NULL OR last_update <= DATE '2024-12-31'
+    FROM src_shippers WHERE last_update IS NULL OR last_update <= DATE '{as_of}'
 ),
 sup_ranked AS (
     SELECT *, row_number() OVER (
@@ -73,7 +73,7 @@ sup_ranked AS (
                  contact_title NULLS LAST, address NULLS LAST, city NULLS LAST,
                  region NULLS LAST, postal_code NULLS LAST, country NULLS LAST,
                  phone NULLS LAST, fax NULLS LAST, homepage NULLS LAST) AS rn
-    FROM src_suppliers WHERE last_update IS NULL OR last_update <= DATE '2024-12-31'
+    FROM src_suppliers WHERE last_update IS NULL OR last_update <= DATE '{as_of}'
 ),
 silver_orders AS (
     SELECT order_id, customer_id, employee_id, order_date, required_date,
@@ -81,7 +81,7 @@ silver_orders AS (
            ship_name, ship_address, ship_city, coalesce(ship_region, 'NA') AS ship_region,
            ship_postal_code, ship_country, order_date AS valid_from,
            DATE '2099-12-31' AS valid_to, true AS valid_flag
-    FROM ord_surv WHERE order_date <= DATE '2024-12-31'
+    FROM ord_surv WHERE order_date <= DATE '{as_of}'
 ),
 silver_order_details AS (
     SELECT order_id, product_id, unit_price, quantity,
@@ -234,7 +234,7 @@ orders_fact AS (
 valid_fact AS (SELECT * FROM orders_fact WHERE is_valid),
 scores AS (
     SELECT c.customer_id,
-           datediff('day', max(f.order_day), DATE '2024-12-31')::INTEGER AS recency,
+           datediff('day', max(f.order_day), DATE '{as_of}')::INTEGER AS recency,
            count(*)::BIGINT AS frequency, sum(f.revenue)::DECIMAL(28,2) AS monetary
     FROM valid_fact f JOIN customers_dim c ON f.customer_id = c.dwh_cust_key AND c.valid_flag
     GROUP BY c.customer_id
@@ -264,7 +264,7 @@ last_orders AS (
 ),
 churn_status AS (
     SELECT customer_id, last_order_date,
-           CASE WHEN last_order_date <= DATE '2023-12-31' THEN 'Churned' ELSE 'Active' END
+           CASE WHEN last_order_date <= DATE '{churn_cutoff}' THEN 'Churned' ELSE 'Active' END
                AS churn_status
     FROM last_orders
 ),
