@@ -199,40 +199,55 @@ class Warehouse:
 
     # -- copy-on-write at segment granularity -------------------------------------
 
-    @staticmethod
-    def _holds(segment: str, file_uri: str) -> bool:
-        path, _, cls = segment.partition("#")
-        f = file_uri[len("file:"):] if file_uri.startswith("file:") else file_uri
-        while f.startswith("//"):
-            f = f[1:]
-        if not f.startswith(path.rstrip("/") + "/"):
-            return False
-        return not cls or f"/{CLASS_COL}={cls}/" in f
-
     def class_counts(self, path: str) -> dict[str, int]:
         """Rows per class of a classified folder, read from the partition column alone."""
         schema = T.StructType([T.StructField(CLASS_COL, T.StringType())])
         rows = self.spark.read.schema(schema).parquet(path).groupBy(CLASS_COL).count().collect()
         return {r[CLASS_COL]: r["count"] for r in rows}
 
+    @staticmethod
+    def _norm(uri: str) -> str:
+        f = uri[len("file:"):] if uri.startswith("file:") else uri
+        while f.startswith("//"):
+            f = f[1:]
+        return f
+
+    def _leaf_folders(self, segment: str, schema: T.StructType) -> dict[str, set[str]]:
+        """The folders directly holding a segment's files, from the file listing (no scan)."""
+        path, _, cls = segment.partition("#")
+        folders: dict[str, set[str]] = {}
+        for uri in self.spark.read.schema(schema).parquet(path).inputFiles():
+            f = self._norm(uri)
+            if cls and f"/{CLASS_COL}={cls}/" not in f:
+                continue
+            folders.setdefault(f.rsplit("/", 1)[0], set()).add(f)
+        return folders
+
     def drop_keys(self, segments: list[str], schema: T.StructType, keys: DataFrame,
                   key: list[str], out_path: str, partition_cols: dict | None = None,
                   ) -> list[str]:
         """Segments without the rows whose key is in ``keys``.
 
-        Only segments with a file holding such a key are rewritten (into one
-        new folder); every other segment is kept as it is.  The files are
-        found by a semi join against the (small) key set, and only their
-        distinct paths reach the driver.
+        Copy-on-write at folder granularity: a segment's partition folders
+        that hold no such key are kept (as segments of their own), and only
+        the folders that do are rewritten, into one new folder.  The files
+        holding the keys are found by a semi join against the (small) key
+        set; only their distinct paths reach the driver.
         """
         live = self.read_segments(segments, schema, with_file=True)
-        hit = {r[0] for r in live.join(keys.select(*key), key, "left_semi")
+        hit = {self._norm(r[0]) for r in live.join(keys.select(*key), key, "left_semi")
                .select(FILE_COL).distinct().collect()}
         if not hit:
             return list(segments)
-        touched = [s for s in segments if any(self._holds(s, f) for f in hit)]
-        kept = [s for s in segments if s not in touched]
-        rows = self.read_segments(touched, schema).join(keys.select(*key), key, "left_anti")
+        kept, rewrite = [], []
+        for seg in segments:
+            folders = self._leaf_folders(seg, schema)
+            if not any(files & hit for files in folders.values()):
+                kept.append(seg)
+                continue
+            for folder, files in sorted(folders.items()):
+                (rewrite if files & hit else kept).append(folder)
+        rows = self.read_segments(rewrite, schema).join(keys.select(*key), key, "left_anti")
         if partition_cols:
             rows = rows.withColumns(partition_cols)
         self.write(rows, out_path, list(partition_cols or []))
