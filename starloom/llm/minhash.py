@@ -40,12 +40,12 @@ class NearDuplicateRule:
 
     @property
     def most_odd_bits(self) -> int:
-        """Odd bits at an estimated similarity 0.2 under the threshold.
+        """Odd bits at an estimated similarity 0.13 under the threshold.
 
         The estimate of a pair at the threshold has a standard deviation of
-        about 0.03, so no true pair is lost here in practice.
+        about 0.032, so fewer true pairs are lost here than by the bands.
         """
-        differing = 2 * self.samples * (1.2 - self.percent / 100)
+        differing = 2 * self.samples * (1.13 - self.percent / 100)
         return round(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** differing))
 
 
@@ -224,16 +224,22 @@ def _pivot_pairs(placed: DataFrame, odd: DataFrame, step: int, rule: NearDuplica
 def _remaining_links(placed: DataFrame, odd: DataFrame, docs: DataFrame, rule: NearDuplicateRule, scratch: Scratch) -> DataFrame:
     """Links inside a bucket between different components.
 
-    The joins test every such pair but put out only rows with a similar odd
-    sketch in another component, then only confirmed links.
+    First only rows with a similar odd sketch in another component of their
+    bucket are kept. Buckets that share such a document form a cluster, so each
+    shingle set is sent once, to its cluster. The last join tests the cluster's
+    pairs and puts out only confirmed links.
     """
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     rows = scratch.save(placed.join(mixed.select("bucket"), "bucket").join(odd, "doc_id"), "mixed")
     similar = f"x.bucket = y.bucket and x.root <> y.root and {_odd_bits('x.odd', 'y.odd')} <= {rule.most_odd_bits}"
     close = scratch.save(rows.alias("x").join(rows.alias("y"), F.expr(similar), "left_semi"), "close")
-    sets = scratch.save(shingle_sets(docs.join(close.select("doc_id").distinct(), "doc_id", "left_semi"), rule.width), "close-sets")
-    full = close.join(sets, "doc_id")
+    low = close.groupBy("bucket").agg(F.min("doc_id").alias("b"))
+    clusters = connected_components(close.join(low, "bucket").select(F.col("doc_id").alias("a"), "b"), scratch, "clusters")
+    rows = close.select("doc_id", "root", "odd").distinct().join(clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")), "doc_id", "left")
+    sets = shingle_sets(docs.join(close.select("doc_id").distinct(), "doc_id", "left_semi"), rule.width)
+    full = scratch.save(rows.withColumn("cluster", F.coalesce("cluster", "doc_id")).join(sets, "doc_id"), "close-sets")
     common = "size(array_intersect(x.shingles, y.shingles))"
     linked = f"{100 + rule.percent} * {common} >= {rule.percent} * (size(x.shingles) + size(y.shingles))"
-    pairs = full.alias("x").join(full.alias("y"), F.expr(f"x.bucket = y.bucket and x.root < y.root and {_odd_bits('x.odd', 'y.odd')} <= {rule.most_odd_bits} and {linked}"))
-    return scratch.save(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "remaining-links")
+    similar = f"x.cluster = y.cluster and x.root < y.root and {_odd_bits('x.odd', 'y.odd')} <= {rule.most_odd_bits} and {linked}"
+    pairs = full.alias("x").join(full.alias("y"), F.expr(similar))
+    return scratch.save(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "remaining-links")
