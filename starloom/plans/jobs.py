@@ -9,6 +9,7 @@ keyword parameters; their defaults sit at the end of the extracts' span.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -446,18 +447,25 @@ def _segment_refresh(wh: Warehouse, st: State, as_of: dt.date,
         wh, unkeyed, ["customerid"], "dwh_custseg_key", previous.next_key if previous else 1,
         f"{wh.run_dir(rid)}/stage/keys/custsegment_dim", f"{base}/new", CUSTSEGMENT_DIM)
     kept_path = wh.write(keyed, f"{base}/rekeyed")
-    ts = TableState(current=[f"{path}#keep", kept_path, new_path], next_key=nxt)
+    written = [f"{path}#keep", kept_path, new_path]  # no new path when no customer is new
+    ts = TableState(current=[p for p in written if p], next_key=nxt)
     wh.commit(State(rid, {"kind": "segments", "as_of": as_of.isoformat()},
                     {"gold.custsegment_dim": ts}))
     return ts
 
 
-def customer_segment_refresh(spark: SparkSession, source_dir: str,
-                             as_of: dt.date = FIRST_LOAD) -> DataFrame:
-    """The segment table after labelling customers on an empty segment table."""
-    wh, st = _initial(spark, source_dir, as_of)
-    ts = _segment_refresh(wh, st, as_of, None)
-    return wh.read_segments(ts.current, CUSTSEGMENT_DIM)
+def customer_segment_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LOAD,
+                             earlier: Sequence[dt.date] = ()) -> DataFrame:
+    """The segment table after labelling customers on the run date.
+
+    ``earlier`` names the dates of the refreshes before it, oldest first. Their
+    customers keep their keys, and those without a new score keep their row.
+    """
+    table = None
+    for day in (*earlier, as_of):
+        wh, st = _initial(spark, source_dir, day)
+        table = _segment_refresh(wh, st, day, table)
+    return wh.read_segments(table.current, CUSTSEGMENT_DIM)
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LOAD):

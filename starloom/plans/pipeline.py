@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,11 +118,22 @@ def run_id_for(kind: str, as_of: dt.date, *inputs: object) -> str:
     return f"{kind}-{as_of.isoformat()}-{stable_id(kind, as_of, *inputs)}"
 
 
+def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Changes when a source file is added, removed or rewritten; reads only the file listing."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{source_dir.rstrip('/')}/src_*.parquet"))
+    seen = files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, length, modificationTime))"))
+    return "-".join(map(str, seen.first()))
+
+
 def run_initial(wh: Warehouse, source_dir: str, as_of: dt.date,
                 run_ts: dt.datetime | None = None) -> State:
-    """First full load on an empty warehouse."""
+    """First full load on an empty warehouse.
+
+    A committed load is found again as long as the source files are the same.
+    """
     run_ts = run_ts or default_run_ts(as_of)
-    rid = run_id_for("initial", as_of, source_dir, run_ts)
+    rid = run_id_for("initial", as_of, source_dir, run_ts, source_fingerprint(wh.spark, source_dir))
     return _execute(_Run(wh, EMPTY_STATE, source_dir, as_of, run_ts, "initial", rid))
 
 
@@ -152,20 +164,22 @@ def rebuild(wh: Warehouse, source_dir: str, as_of: dt.date,
             run_ts: dt.datetime | None = None) -> State:
     """Empty every layer (schemas kept) and reload as a first load.
 
-    The emptied state is committed first; the first load on it equals the
-    first load on an empty warehouse, and earlier history is no longer part
-    of the warehouse state.
+    Every call reads the sources again, whatever was loaded before. The emptied
+    state is committed first; earlier history is no longer part of the
+    warehouse state.
     """
-    rid = run_id_for("reset", as_of, source_dir)
-    if wh.committed(rid) is None:
-        tables = {}
-        for layer in ("bronze", "rejects", "silver"):
-            for name in ENTITIES:
-                tables[f"{layer}.{name}"] = _empty_table(wh, rid, f"{layer}.{name}")
-        for name in GOLD_ORDER:
-            tables[f"gold.{name}"] = _empty_table(wh, rid, f"gold.{name}")
-        wh.commit(State(rid, {"kind": "reset", "as_of": as_of.isoformat()}, tables))
-    return run_initial(wh, source_dir, as_of, run_ts)
+    run_ts = run_ts or default_run_ts(as_of)
+    call = uuid.uuid4().hex
+    rid = run_id_for("reset", as_of, source_dir, call)
+    tables = {}
+    for layer in ("bronze", "rejects", "silver"):
+        for name in ENTITIES:
+            tables[f"{layer}.{name}"] = _empty_table(wh, rid, f"{layer}.{name}")
+    for name in GOLD_ORDER:
+        tables[f"gold.{name}"] = _empty_table(wh, rid, f"gold.{name}")
+    wh.commit(State(rid, {"kind": "reset", "as_of": as_of.isoformat()}, tables))
+    reload_id = run_id_for("rebuild", as_of, source_dir, call)
+    return _execute(_Run(wh, EMPTY_STATE, source_dir, as_of, run_ts, "initial", reload_id))
 
 
 def _empty_table(wh: Warehouse, rid: str, table: str) -> TableState:

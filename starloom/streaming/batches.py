@@ -124,13 +124,16 @@ class BucketedState:
          .coalesce(1).write.mode("overwrite").text(self._manifest_path(batch_id)))
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of a folder as a stream, in arrival order, with row identity."""
+def file_stream(spark: SparkSession, folder: str, table_glob: str, schema: T.StructType,
+                max_files_per_trigger: int = 1000) -> DataFrame:
+    """Parquet tables of a folder as a stream, in arrival order, with row identity.
+
+    A table may be one file or a folder of part files. The last letter of its
+    name is written as a glob, which the stream source takes for either kind.
+    """
     from starloom.sources.tables import ROW_ID, file_row_identity
     stream = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", file_glob)
               .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(folder))
+              .parquet(f"{folder.rstrip('/')}/{table_glob[:-1]}[{table_glob[-1]}]"))
     return stream.select(*[F.col(f.name) for f in schema.fields],
                          file_row_identity().alias(ROW_ID))

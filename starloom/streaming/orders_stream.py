@@ -59,7 +59,7 @@ def process_order_batch(snap: BatchSnapshots, batch: DataFrame, batch_id: int,
 
 def order_stream_to_silver(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LOAD,
                            run_ts: dt.datetime | None = None, file_glob: str = "src_orders.parquet",
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int = 1000) -> DataFrame:
     """Run the order stream over every available file; return the silver orders.
 
     Progress is checkpointed in the shared store; calling again resumes after

@@ -77,7 +77,7 @@ def process_line_batch(snap: BatchSnapshots, batch: DataFrame, batch_id: int) ->
 
 def streaming_monthly_revenue(spark: SparkSession, source_dir: str,
                               file_glob: str = "src_order_details.parquet",
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int = 1000) -> DataFrame:
     """Run the line stream over every available file; return the monthly table."""
     wh = Warehouse.for_sources(spark, source_dir)
     root = f"{wh.root}/streams/monthly-revenue-{stable_id(source_dir, file_glob)}"

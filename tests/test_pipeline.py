@@ -8,9 +8,9 @@ from pathlib import Path
 
 import pytest
 
-from starloom.plans import pipeline
+from starloom.plans import jobs, pipeline
 from starloom.sources.store import Warehouse
-from tiny_sources import D, base_tables, customer, write_sources
+from tiny_sources import D, base_tables, customer, order, write_sources
 
 AS_OF = D(2024, 5, 15)
 
@@ -144,6 +144,29 @@ def test_rebuild_equals_first_load(loaded):
         pipeline.read(wh, st2, "silver.customers").count()
 
 
+def test_changed_sources_are_loaded_again(spark, scratch_dir):
+    tables = base_tables()
+    src = write_sources(spark, scratch_dir / "src", tables)
+    wh = Warehouse(spark, str(scratch_dir / "wh"))
+    before = pipeline.run_initial(wh, src, AS_OF)
+    assert pipeline.run_initial(wh, src, AS_OF).run_id == before.run_id
+    tables["orders"].append(order(8))
+    write_sources(spark, scratch_dir / "src", tables)
+    clean = pipeline.run_initial(Warehouse(spark, str(scratch_dir / "clean")), src, AS_OF)
+    rebuilt = pipeline.rebuild(wh, src, AS_OF)
+    assert pipeline.run_initial(wh, src, AS_OF).run_id != before.run_id
+    for table in ("silver.orders", "gold.orders_fact"):
+        assert as_set(wh, rebuilt, table) == as_set(wh, clean, table) != as_set(wh, before, table)
+
+
+def test_second_segment_refresh_keeps_keys(spark, scratch_dir):
+    src = write_sources(spark, scratch_dir / "src", base_tables())
+    keys = lambda df: {r.customerid: r.dwh_custseg_key for r in df.collect()}
+    first = keys(jobs.customer_segment_refresh(spark, src, AS_OF))
+    again = keys(jobs.customer_segment_refresh(spark, src, D(2024, 6, 15), earlier=[AS_OF]))
+    assert first and again.items() >= first.items()
+
+
 def test_catch_up_equals_daily_runs(loaded):
     wh, src, st = loaded
     stepwise = pipeline.run_daily(wh, pipeline.run_daily(wh, st, src, D(2024, 5, 16)),

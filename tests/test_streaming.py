@@ -59,3 +59,17 @@ def test_revenue_stream_restart_equals_batch(spark, data_dir, scratch_dir):
     final = streaming_monthly_revenue(spark, str(folder), file_glob="lines_part_*.parquet")
     ok, msg = compare(final, duck_connection(str(src)), STREAMING_MONTHLY_REVENUE)
     assert ok, msg
+
+
+def test_streams_read_tables_that_are_folders(spark, data_dir, scratch_dir):
+    src = data_dir / "odd"
+    folder = scratch_dir / "folders"
+    for stem in ("src_orders", "src_order_details"):
+        (folder / f"{stem}.parquet").mkdir(parents=True)
+        for path, piece in _split(pq.read_table(src / f"{stem}.parquet"), folder / f"{stem}.parquet", "part", 3):
+            pq.write_table(piece, path)
+    con = duck_connection(str(src))
+    ok, msg = compare(order_stream_to_silver(spark, str(folder)), con, SILVER_ORDERS)
+    assert ok, msg
+    ok, msg = compare(streaming_monthly_revenue(spark, str(folder)), con, STREAMING_MONTHLY_REVENUE)
+    assert ok, msg
