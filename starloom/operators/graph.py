@@ -58,3 +58,21 @@ def walk_to_root(edges: DataFrame, node: str, parent: str, checkpoint_every: int
         F.when(at_root, F.col("dist")).cast("int").alias("depth"),
         F.when(at_root, F.col("ptr")).alias("top_manager_id"),
         F.coalesce(F.when(at_root, F.col("_clean")), F.lit(False)).alias("chain_complete"))
+
+
+def reachable(edges: DataFrame, node: str, parent: str) -> DataFrame:
+    """Each node with itself and every node above it, once each, as (node, above).
+
+    Known distances double in every round, so a chain of length n takes about
+    log2(n) rounds. Cycles end because repeated pairs are dropped.
+    """
+    ids = edges.select(F.col(node).alias("node")).distinct()
+    links = (edges.select(F.col(node).alias("node"), F.col(parent).alias("above"))
+             .join(ids.withColumnRenamed("node", "above"), "above", "left_semi").select("node", "above"))
+    pairs = ids.select("node", F.col("node").alias("above")).unionByName(links).distinct().checkpoint()
+    size = 0
+    while (n := pairs.count()) > size:
+        size = n
+        further = pairs.select(F.col("node").alias("above"), F.col("above").alias("top"))
+        pairs = pairs.join(further, "above").select("node", F.col("top").alias("above")).distinct().checkpoint()
+    return pairs

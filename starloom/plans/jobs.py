@@ -163,9 +163,22 @@ def _dup_rejects(spark: SparkSession, source_dir: str, entity: str, run_ts: dt.d
     return survivors, reject_rows(rejected, spec.key, spec.reject_cols, spec.reason, run_ts)
 
 
+def _logged(spark: SparkSession, source_dir: str, entity: str, check: str, run_ts: dt.datetime,
+            rejects: DataFrame) -> DataFrame:
+    """Add rejects to the entity's log and return them as logged.
+
+    Rows are kept per check and run timestamp, so a retry replaces its own.
+    """
+    wh = _wh(spark, source_dir)
+    path = f"{wh.root}/reject_log/{entity}/check={check}/run={run_ts:%Y%m%dT%H%M%S%f}"
+    return wh.read_segments([wh.write(rejects, path)], ENTITIES[entity].reject_schema)
+
+
 def order_duplicate_rejects(spark: SparkSession, source_dir: str,
                             run_ts: dt.datetime = default_run_ts(FIRST_LOAD)) -> DataFrame:
-    return _dup_rejects(spark, source_dir, "orders", run_ts)[1]
+    """Log every copy of an order but the one that is kept."""
+    rejects = _dup_rejects(spark, source_dir, "orders", run_ts)[1]
+    return _logged(spark, source_dir, "orders", "duplicates", run_ts, rejects)
 
 
 def order_line_duplicate_rejects(spark: SparkSession, source_dir: str,
@@ -173,7 +186,8 @@ def order_line_duplicate_rejects(spark: SparkSession, source_dir: str,
     lines = bronze.backfill_order_dates(
         read_source(spark, source_dir, "order_details", with_row_id=True),
         read_source(spark, source_dir, "orders"))
-    return _dup_rejects(spark, source_dir, "order_details", run_ts, lines)[1]
+    rejects = _dup_rejects(spark, source_dir, "order_details", run_ts, lines)[1]
+    return _logged(spark, source_dir, "order_details", "duplicates", run_ts, rejects)
 
 
 def master_duplicate_rejects(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LOAD,
@@ -187,7 +201,8 @@ def master_duplicate_rejects(spark: SparkSession, source_dir: str, as_of: dt.dat
         if spec.arrival_filter:
             df = df.where(F.col("last_update").isNull()
                           | (F.col("last_update") <= F.lit(as_of).cast("date")))
-        _, rej = _dup_rejects(spark, source_dir, name, run_ts, df)
+        rej = _logged(spark, source_dir, name, "duplicates", run_ts,
+                      _dup_rejects(spark, source_dir, name, run_ts, df)[1])
         frames.append(rej.select(F.lit(spec.source).alias("entity"),
                                  F.col(spec.key[0]).cast("string").alias("natural_key"),
                                  "rejection_reason", "rejection_timestamp"))
@@ -202,7 +217,10 @@ def _order_rejects(spark: SparkSession, source_dir: str, as_of: dt.date,
 
 def invalid_order_rejects(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LOAD,
                           run_ts: dt.datetime | None = None) -> DataFrame:
-    return _order_rejects(spark, source_dir, as_of, run_ts or default_run_ts(as_of))[1]
+    """Log kept orders that are dated in the future or not shipped yet."""
+    run_ts = run_ts or default_run_ts(as_of)
+    rejects = _order_rejects(spark, source_dir, as_of, run_ts)[1]
+    return _logged(spark, source_dir, "orders", "invalid", run_ts, rejects)
 
 
 def reject_lookup(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LOAD,

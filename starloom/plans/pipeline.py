@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -145,21 +145,58 @@ def run_daily(wh: Warehouse, prev: State, source_dir: str, as_of: dt.date,
     return _execute(_Run(wh, prev, source_dir, as_of, run_ts, "daily", rid))
 
 
-def catch_up(wh: Warehouse, base: State, source_dir: str, first: dt.date, last: dt.date,
-             ) -> State:
-    """Daily loads for every date from ``first`` to ``last`` in order.
+def daily_states(wh: Warehouse, base: State, source_dir: str, first: dt.date, last: dt.date,
+                 ) -> Iterator[State]:
+    """The state after the daily load of each date from ``first`` to ``last``, in order.
 
     Each completed date is a committed run, so a stopped catch-up resumes
     after the last completed date, and completed dates are not redone.
     """
-    state = base
-    day = first
+    state, day = base, first
     while day <= last:
         state = run_daily(wh, state, source_dir, day)
+        yield state
         day += dt.timedelta(days=1)
+
+
+def catch_up(wh: Warehouse, base: State, source_dir: str, first: dt.date, last: dt.date,
+             ) -> State:
+    """The state after the daily loads of all dates from ``first`` to ``last``."""
+    state = base
+    for state in daily_states(wh, base, source_dir, first, last):
+        pass
     return state
 
 
+def compact_history(wh: Warehouse, state: State) -> State:
+    """Store each silver and gold table as one piece of live and one of closed rows.
+
+    No row changes. The new state is committed once all pieces are complete;
+    until then, and for readers of earlier states, the old pieces stay.
+    """
+    rid = run_id_for("compact", dt.date.fromisoformat(state.meta["as_of"]), state.run_id)
+    done = wh.committed(rid)
+    if done is not None:
+        return done
+
+    def compacted(table: str) -> TableState:
+        ts = state.tables[table]
+        name = table.split(".", 1)[1]
+        parts, derived = _partition_cols(name)
+
+        def merged(segments: list[str], part: str) -> list[str]:
+            if len(segments) < 2:
+                return segments
+            rows = wh.read_segments(segments, schema_of(table)).withColumns(derived)
+            return [wh.write(rows, f"{wh.run_dir(rid)}/{table.replace('.', '/')}/{part}", parts)]
+
+        return TableState(merged(ts.current, "live"), merged(ts.closed, "closed"), ts.fixed, ts.next_key)
+
+    names = [t for t in state.tables if t.startswith(("silver.", "gold."))]
+    tables = run_concurrently({t: (lambda t=t: compacted(t)) for t in names})
+    return wh.commit(state.with_tables(rid, {**state.meta, "kind": "compact", "prev": state.run_id}, tables))
+
+
 def rebuild(wh: Warehouse, source_dir: str, as_of: dt.date,
             run_ts: dt.datetime | None = None) -> State:
     """Empty every layer (schemas kept) and reload as a first load.
