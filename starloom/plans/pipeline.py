@@ -18,11 +18,11 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.columns import key_date
+from starloom.functions.columns import date_lit, key_date
 from starloom.operators.dedup import RANK, pick_survivors, rank_rows, reject_rows, rejected_copies
 from starloom.operators.history import (
     insert_missing, scd1_upsert, scd2_on_arrival, scd2_on_change,
@@ -434,7 +434,9 @@ def _version_dimension(run: _Run, name: str, source: DataFrame) -> TableState:
     else:
         live = wh.read_segments(prev.current, dim.schema)
         diff = scd2_on_change(live, source, dim.key, dim.tracked, dim.schema, run.as_of,
-                              dim.surrogate, dim.flag).where(F.col("_class") != "keep")
+                              dim.surrogate, dim.flag)
+        diff = close_empty_orders(diff, run.as_of) if name == "orders_fact" else diff
+        diff = diff.where(F.col("_class") != "keep")
         diff = diff.withColumns(derived) if derived else diff
         dpath = wh.write(diff, f"{base}/diff", ["_class", *(parts or [])])
         opened = wh.read_segments([f"{dpath}#open"], dim.schema)
@@ -460,6 +462,17 @@ def _version_dimension(run: _Run, name: str, source: DataFrame) -> TableState:
                       next_key=nxt, changed=[path] if path else [], changed_rows=nxt - first)
 
 
+def close_empty_orders(diff: DataFrame, as_of: dt.date) -> DataFrame:
+    """Close the row that stood for an order without lines once the order has lines."""
+    has_lines = F.max(F.col("source_product_id") != 0).over(Window.partitionBy("order_id"))
+    over = (F.col("_class") == "keep") & (F.col("source_product_id") == 0) & F.col("_has_lines")
+    closed = {"valid_to": date_lit(as_of - dt.timedelta(days=1)), "is_valid": F.lit(False),
+              "_class": F.lit("close")}
+    return (diff.withColumn("_has_lines", has_lines)
+            .withColumns({c: F.when(over, v).otherwise(F.col(c)) for c, v in closed.items()})
+            .drop("_has_lines"))
+
+
 def _affected_orders(run: _Run, tables: dict, live: Callable[[str], DataFrame]) -> DataFrame:
     """Orders whose fact rows can differ from the live ones after this run.
 
@@ -524,6 +537,7 @@ def _version_fact_incrementally(run: _Run, tables: dict, live: Callable[[str], D
     facts = wh.read_segments(prev.current, dim.schema)
     diff = scd2_on_change(facts.join(ids, "order_id", "left_semi"), source, dim.key, dim.tracked,
                           dim.schema, run.as_of, dim.surrogate, dim.flag)
+    diff = close_empty_orders(diff, run.as_of)
     dpath = wh.write(diff.where(F.col("_class") != "keep").withColumns(derived),
                      f"{base}/diff", ["_class", *parts])
     opened = wh.read_segments([f"{dpath}#open"], dim.schema)

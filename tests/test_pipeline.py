@@ -10,7 +10,7 @@ import pytest
 
 from starloom.plans import jobs, pipeline
 from starloom.sources.store import Warehouse
-from tiny_sources import D, base_tables, customer, order, write_sources
+from tiny_sources import D, base_tables, customer, line, order, write_sources
 
 AS_OF = D(2024, 5, 15)
 
@@ -159,6 +159,21 @@ def test_changed_sources_are_loaded_again(spark, scratch_dir):
         assert as_set(wh, rebuilt, table) == as_set(wh, clean, table) != as_set(wh, before, table)
 
 
+def test_row_of_an_empty_order_closes_once_lines_arrive(spark, scratch_dir):
+    tables = base_tables()
+    tables["orders"].append(order(9, order_date=AS_OF))
+    src = write_sources(spark, scratch_dir / "src", tables)
+    wh = Warehouse(spark, str(scratch_dir / "wh"))
+    before = pipeline.run_initial(wh, src, AS_OF)
+    tables["order_details"].append(line(9, 10))
+    write_sources(spark, scratch_dir / "src", tables)
+    after = pipeline.run_daily(wh, before, src, D(2024, 5, 16))
+    fact = pipeline.read(wh, after, "gold.orders_fact")
+    got = {(r.source_product_id, r.valid_to, r.is_valid) for r in fact.where("order_id = 9").collect()}
+    assert got == {(0, AS_OF, False), (10, D(2099, 12, 31), True)}
+    assert fact.where("order_id = 4 and is_valid").count() == 1
+
+
 def test_second_segment_refresh_keeps_keys(spark, scratch_dir):
     src = write_sources(spark, scratch_dir / "src", base_tables())
     keys = lambda df: {r.customerid: r.dwh_custseg_key for r in df.collect()}
