@@ -506,8 +506,7 @@ def kpi_scorecard(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_L
     """The six headline KPIs side by side, over one warehouse state."""
     wh, st, fact = _fact(spark, source_dir, as_of)
     customers = read(wh, st, "gold.customers_dim", "current")
-    parts = [kpis.average_order_value(fact), kpis.on_time_delivery_rate(fact),
-             kpis.average_delivery_delay(fact), kpis.monthly_growth_rate(fact, as_of),
+    parts = [kpis.order_kpis(fact), kpis.monthly_growth_rate(fact, as_of),
              kpis.yearly_growth_rate(fact), kpis.churn_rate(fact, customers, as_of)]
     out = spark.range(1).select()
     for p in parts:

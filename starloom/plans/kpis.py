@@ -28,11 +28,30 @@ def _cents(c: Column) -> Column:
     return (c * 100).cast("decimal(38,0)")
 
 
+def order_kpis(fact: DataFrame) -> DataFrame:
+    """Average order value, on-time rate and average delay in one row, from one pass.
+
+    The fact is reduced to one row per order first, so counting distinct orders
+    of each kind needs no further shuffle.
+    """
+    status = F.col("delivery_status")
+    orders = _valid(fact).groupBy("order_id").agg(
+        F.sum("revenue").alias("_revenue"),
+        F.bool_or(status == "On Time").alias("_on_time"),
+        F.bool_or(status != "Not Delivered").alias("_delivered"),
+        F.bool_or(status == "Delayed").alias("_delayed"),
+        F.sum(F.when(status == "Delayed", _days_late())).alias("_days_late"))
+    value = rounded_ratio(_cents(F.sum("_revenue").cast(MONEY_SUM)), F.count("order_id") * 100)
+    on_time = rounded_ratio(F.count_if("_on_time"), F.count_if("_delivered")) * 100
+    delay = rounded_ratio(F.sum("_days_late"), F.count_if("_delayed"))
+    return orders.agg(value.cast("decimal(38,2)").alias("average_order_value"),
+                      on_time.cast("decimal(10,2)").alias("on_time_delivery_rate"),
+                      delay.cast("decimal(20,2)").alias("average_delivery_delay"))
+
+
 def average_order_value(fact: DataFrame) -> DataFrame:
     """Valid revenue / distinct valid orders, 2 places; line-less orders count."""
-    v = _valid(fact)
-    return v.agg(rounded_ratio(_cents(F.sum("revenue")), F.count_distinct("order_id") * 100)
-                 .cast("decimal(38,2)").alias("average_order_value"))
+    return order_kpis(fact).select("average_order_value")
 
 
 def customer_lifetime_value(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
@@ -46,13 +65,8 @@ def customer_lifetime_value(fact: DataFrame, customers_dim: DataFrame) -> DataFr
 
 
 def on_time_delivery_rate(fact: DataFrame) -> DataFrame:
-    """round(on-time orders / delivered orders, 2) x 100, one pass over the fact."""
-    v = _valid(fact)
-    on_time = F.count_distinct(F.when(F.col("delivery_status") == "On Time", F.col("order_id")))
-    delivered = F.count_distinct(
-        F.when(F.col("delivery_status") != "Not Delivered", F.col("order_id")))
-    rate = rounded_ratio(on_time, delivered) * 100
-    return v.agg(rate.cast("decimal(10,2)").alias("on_time_delivery_rate"))
+    """round(on-time orders / delivered orders, 2) x 100."""
+    return order_kpis(fact).select("on_time_delivery_rate")
 
 
 def _days_late() -> Column:
@@ -61,9 +75,8 @@ def _days_late() -> Column:
 
 def average_delivery_delay(fact: DataFrame) -> DataFrame:
     """Days late summed over delayed lines / distinct delayed orders, 2 places."""
-    d = _valid(fact).where(F.col("delivery_status") == "Delayed")
-    return d.agg(rounded_ratio(F.sum(_days_late()), F.count_distinct("order_id"))
-                 .cast("decimal(20,2)").alias("average_delivery_delay"))
+    delayed = fact.where(F.col("delivery_status") == "Delayed")
+    return order_kpis(delayed).select("average_delivery_delay")
 
 
 def late_order_report(fact: DataFrame) -> DataFrame:
@@ -106,10 +119,17 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
 
 
 def yearly_revenue(fact: DataFrame) -> DataFrame:
-    return (_with_calendar(fact).groupBy("year")
+    """Revenue per year, summed from the months so that reports with both share one scan."""
+    return (monthly_revenue(fact).groupBy("year")
             .agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
 
 
+def _newest_first(periods: DataFrame, period: Column) -> DataFrame:
+    """One row with all periods and their revenue; a calendar has few of them."""
+    pairs = F.collect_list(F.struct(period.alias("period"), "revenue"))
+    return periods.agg(F.sort_array(pairs, asc=False).alias("newest"))
+
+
 def _growth(current: Column, previous: Column) -> Column:
     """(current - previous) / previous x 100 as 2-place percent text."""
     return percent_text(rounded_ratio(_cents(current - previous) * 100, _cents(previous)))
@@ -118,34 +138,28 @@ def _growth(current: Column, previous: Column) -> Column:
 def monthly_growth_rate(fact: DataFrame, as_of: dt.date) -> DataFrame:
     """Growth of as_of's month in the latest year against the second-latest month.
 
-    The series has one row per month with data; the latest year and the
-    second-latest month are found with aggregates, not a sort.
+    The series has one row per month with data. No row is returned when either
+    month has none.
     """
-    months = monthly_revenue(fact).withColumn("_ym", F.col("year") * 12 + F.col("month") - 1)
-    marks = months.agg(F.max("year").alias("_ly"), F.max("_ym").alias("_lym"))
-    second = (months.crossJoin(F.broadcast(marks)).where(F.col("_ym") < F.col("_lym"))
-              .agg(F.max("_ym").alias("_pym")))
-    current = (months.crossJoin(F.broadcast(marks))
-               .where((F.col("year") == F.col("_ly")) & (F.col("month") == as_of.month))
-               .select(F.col("revenue").alias("_cur")))
-    previous = (months.join(F.broadcast(second), F.col("_ym") == F.col("_pym"))
-                .select(F.col("revenue").alias("_prev")))
-    return (current.crossJoin(F.broadcast(previous))
-            .select(_growth(F.col("_cur"), F.col("_prev")).alias("monthly_growth_rate")))
+    series = _newest_first(monthly_revenue(fact), F.col("year") * 12 + F.col("month") - 1)
+    latest = F.get("newest", F.lit(0))["period"]
+    wanted = latest - latest % 12 + as_of.month - 1
+    chosen = series.select(
+        F.get(F.filter("newest", lambda m: m["period"] == wanted), F.lit(0)).alias("current"),
+        F.get("newest", F.lit(1)).alias("previous"))
+    return _growth_row(chosen, "monthly_growth_rate")
 
 
 def yearly_growth_rate(fact: DataFrame) -> DataFrame:
     """Growth of the latest year against the nearest earlier year with data."""
-    years = yearly_revenue(fact)
-    latest = years.agg(F.max("year").alias("_ly"))
-    second = (years.crossJoin(F.broadcast(latest)).where(F.col("year") < F.col("_ly"))
-              .agg(F.max("year").alias("_py")))
-    cur = years.join(F.broadcast(latest), F.col("year") == F.col("_ly")).select(
-        F.col("revenue").alias("_cur"))
-    prev = years.join(F.broadcast(second), F.col("year") == F.col("_py")).select(
-        F.col("revenue").alias("_prev"))
-    return cur.crossJoin(F.broadcast(prev)).select(
-        _growth(F.col("_cur"), F.col("_prev")).alias("yearly_growth_rate"))
+    chosen = _newest_first(yearly_revenue(fact), F.col("year")).select(
+        F.get("newest", F.lit(0)).alias("current"), F.get("newest", F.lit(1)).alias("previous"))
+    return _growth_row(chosen, "yearly_growth_rate")
+
+
+def _growth_row(chosen: DataFrame, name: str) -> DataFrame:
+    return (chosen.where("current is not null and previous is not null")
+            .select(_growth(F.col("current.revenue"), F.col("previous.revenue")).alias(name)))
 
 
 def _live_customers(customers_dim: DataFrame) -> DataFrame:

@@ -26,6 +26,25 @@ def test_kpis_run_without_python_and_windows(spark, data_dir):
         assert "BatchEvalPython" not in plan and "Window" not in plan
 
 
+def _fact_scans(df) -> int:
+    """Scans of the fact that the finished query ran; a reused exchange scans nothing.
+
+    Of the tables in these reports, only the fact has columns named order_*.
+    """
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    return sum("FileScan" in line and "order_" in line for line in final.splitlines())
+
+
+def test_reports_read_the_fact_once_per_grouping(spark, data_dir):
+    source = str(data_dir / "sf0.001")
+    fact_files = _fact_scans(jobs._fact(spark, source, jobs.FIRST_LOAD)[2])
+    assert fact_files > 0
+    for job in (jobs.average_order_value, jobs.monthly_growth_rate, jobs.yearly_growth_rate):
+        assert _fact_scans(job(spark, source)) == fact_files
+    assert _fact_scans(jobs.kpi_scorecard(spark, source)) <= 3 * fact_files
+
+
 def test_daily_extract_filter_reaches_the_scan(spark, data_dir):
     source = str(data_dir / "sf0.001")
     df = bronze.daily_extract(spark, source, dt.date(2024, 12, 31))["customers"]
