@@ -68,10 +68,10 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
     return F.aggregate(pieces, nothing, place, lambda done: done["spans"])
 
 
-def _found(text: Column, patterns: dict[str, str]) -> Column:
-    """All spans of all kinds; a text without the sign a kind needs isn't searched for it."""
+def _found(text: Column, patterns: dict[str, str], phone_sign: str) -> Column:
+    """All spans of all kinds; a text without the sign that every match of a kind holds isn't searched for it."""
     nothing = F.array().cast(f"array<{_SPAN}>")
-    sign = {"email": F.lower(text).rlike(r"@|[(\[]at[)\]]"), "phone": text.rlike(r"[0-9]{4}")}
+    sign = {"email": F.lower(text).rlike(r"@|[(\[]at[)\]]"), "phone": text.rlike(phone_sign)}
     number = text.rlike(r"[0-9].?[0-9]|[0-9]\.[0-9]")
     return F.concat(*[F.when(sign.get(k, number), _spans(text, k, p)).otherwise(nothing) for k, p in patterns.items()])
 
@@ -82,12 +82,12 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     Only documents with any span are returned.
     """
     text = F.coalesce("text", F.lit(""))
-    base = F.filter(_found(F.col("text"), PATTERNS), lambda s: F.coalesce(*[F.when(s["kind"] == k, _valid(k, s["hit"])) for k in KINDS]))
+    base = F.filter(_found(F.col("text"), PATTERNS, r"\+[0-9]"), lambda s: F.coalesce(*[F.when(s["kind"] == k, _valid(k, s["hit"])) for k in KINDS]))
     around = lambda s: s.withField("before", F.substring(F.col("text"), F.greatest(s["start"] - 19, F.lit(1)), F.least(s["start"], F.lit(20)))).withField(
         "after", F.substring(F.col("text"), s["stop"] + 1, F.lit(1))
     )
     some = docs.select("doc_id", text.alias("text")).where(F.col("text").rlike(r"[0-9@]|(?i)[(\[]at[)\]]"))
-    spans = some.select("doc_id", base.alias("base"), F.transform(_found(F.col("text"), LOOSE), around).alias("loose"))
+    spans = some.select("doc_id", base.alias("base"), F.transform(_found(F.col("text"), LOOSE, "[0-9]{4}"), around).alias("loose"))
     return spans.where((F.size("base") > 0) | (F.size("loose") > 0))
 
 

@@ -105,6 +105,12 @@ def test_personal_data_equals_plain_patterns(spark):
     assert clean[0] is None and clean[2] == "[email][email] é😀 [email]." and clean[4] == texts[4]
 
 
+def test_phone_numbers_grouped_in_twos(spark):
+    docs = docs_of(spark, ["call +33 1 23 45 67 89 now", "+49 (30) 12-34-56"])  # made-up numbers
+    assert [r.n_phone for r in personal_data.span_report(personal_data.find_personal_data(docs)).orderBy("doc_id").collect()] == [1, 1]
+    assert [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()] == ["call [phone] now", "[phone]"]
+
+
 def test_toxicity_learns_words_and_knows_disguises(spark):
     rng = np.random.default_rng(5)
     texts = [" ".join([*words(rng, 60), *(["grumfle"] if i % 4 == 0 else [])]) for i in range(200)]
