@@ -55,82 +55,109 @@ def qgrams(chars: np.ndarray, q: int) -> np.ndarray:
 
 
 class PassageIndex:
-    """Q-grams of a block of benchmark items, split into overlapping windows."""
+    """Q-grams of a block of benchmark items, by their position in all items laid end to end.
+
+    At least a window's length of nothing lies between two items, so no window spans both.
+    """
 
     def __init__(self, items: Iterable[tuple[int, str | None]], rule: LeakRule):
         self.rule = rule
-        self.windows: list[tuple[int, np.ndarray]] = []
-        grams, places = [np.empty(0, np.uint64)], [np.empty((0, 2), np.int64)]
+        self.items: list[tuple[int, np.ndarray]] = []
+        grams, places, begins = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
+        self.size = 0
         for item, text in items:
             chars, _ = letters(text)
-            last = max(0, len(chars) - rule.window)
-            for start in sorted({*range(0, last, rule.window // 2), last}) if len(chars) >= rule.q else ():
-                window = chars[start : start + rule.window]
-                hashed = qgrams(window, rule.q)
+            if len(chars) >= rule.q:
+                hashed = qgrams(chars, rule.q)
                 grams.append(hashed)
-                places.append(np.column_stack([np.full(len(hashed), len(self.windows)), np.arange(len(hashed))]))
-                self.windows.append((item, window))
+                places.append(self.size + np.arange(len(hashed)))
+                begins.append(self.size)
+                self.items.append((item, chars))
+                self.size += len(chars) + rule.window
         every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
-        self.grams, self.places = every[order], np.concatenate(places)[order]
+        self.grams, self.places, self.begins = every[order], np.concatenate(places)[order], np.array(begins, np.int64)
         self.seen = np.zeros(1 << BITS, bool)
         self.seen[(self.grams & np.uint64((1 << BITS) - 1)).astype(np.int64)] = True
-        self.budget = np.array([rule.edits(len(w)) for _, w in self.windows], np.int64)
-        self.least = np.array([rule.least_shared(len(w)) for _, w in self.windows], np.int64)
+        self.length = np.array([min(len(c), rule.window) for _, c in self.items], np.int64)
+        self.budget = np.array([rule.edits(m) for m in self.length.tolist()], np.int64)
+        self.least = np.array([rule.least_shared(m) for m in self.length.tolist()], np.int64)
+
+    def regions(self, chars: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Runs of windows that share enough q-grams with a text on neighbouring diagonals.
 
-    def regions(self, chars: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Windows and first diagonals of the bands that share enough q-grams with a text."""
+        Gives the item's number, the first and last start of a window in the
+        item, and the first diagonal (position in the text less that in the item).
+        """
         hashed = qgrams(chars, self.rule.q)
         at = np.flatnonzero(self.seen[(hashed & np.uint64((1 << BITS) - 1)).astype(np.int64)])
         first = np.searchsorted(self.grams, hashed[at], "left")
         count = np.searchsorted(self.grams, hashed[at], "right") - first
         if not count.sum():
             return
-        entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        window, place = self.places[entry].T
-        diagonal = np.repeat(at, count) - place + self.rule.window  # never negative
-        # bands of twice the budget overlap by half, so any k + 1 neighbouring diagonals lie within one
-        cell = window * (1 << 40) + diagonal // (self.budget[window] + 1)
-        cells, shared = np.unique(cell, return_counts=True)
-        following = np.searchsorted(cells, cells + 1)
-        joined = shared + np.where(np.take(cells, following, mode="clip") == cells + 1, np.take(shared, following, mode="clip"), 0)
-        before = np.searchsorted(cells, cells - 1)
-        alone = np.take(cells, before, mode="clip") != cells - 1
-        for c in np.flatnonzero((joined >= self.least[cells >> 40]) | (alone & (shared >= self.least[cells >> 40]))):
-            w = int(cells[c] >> 40)
-            yield w, int(cells[c] & ((1 << 40) - 1)) * int(self.budget[w] + 1) - self.rule.window
+        place = self.places[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        item = np.searchsorted(self.begins, place, "right") - 1
+        band = (np.repeat(at, count) - place + 2 * self.size) // (self.budget[item] + 1)  # always positive
+        # each band is taken with the next one, so any k + 1 neighbouring diagonals lie within one pair
+        shared = band * self.size + place
+        shared = np.sort(np.concatenate([shared, shared - self.size]))
+        place = shared % self.size
+        item = np.searchsorted(self.begins, place, "right") - 1
+        last = np.arange(len(shared)) + self.least[item] - 1
+        reach = self.length[item] - self.rule.q  # from the first q-gram of a window to its last
+        enough = np.flatnonzero((last < len(shared)) & (np.take(shared, last, mode="clip") - shared <= reach))
+        if not len(enough):
+            return
+        item, band = item[enough], shared[enough] // self.size
+        begin = self.begins[item] + band * self.size
+        final = begin + np.array([len(c) for _, c in self.items], np.int64)[item] - self.length[item]
+        low, high = np.maximum(begin, shared[last[enough]] - reach[enough]), np.minimum(final, shared[enough])
+        cut = np.flatnonzero(low[1:] > high[:-1] + 1) + 1
+        for i, j in zip([0, *cut.tolist()], [*(cut - 1).tolist(), len(low) - 1], strict=True):
+            w = int(item[i])
+            diagonal = int(band[i]) * int(self.budget[w] + 1) - 2 * self.size + int(self.begins[w])
+            yield w, int(low[i] - begin[i]), int(high[j] - begin[j]), diagonal
+
+
+def window_edits(pattern: np.ndarray, length: int, text: np.ndarray, start: int, width: int) -> np.ndarray:
+    """For every window of a pattern, fewest edits that turn it into a piece of the text on diagonals start to start + width."""
+    offsets = np.arange(width + 1, dtype=np.int32)
+    padded = np.full(len(pattern) + width + 1, 2**32 - 1, np.uint32)  # matches no letter outside the text
+    low, high = max(0, start), min(len(text), start + len(padded))
+    padded[low - start : max(low, high) - start] = text[low:high]
+    near, count = np.lib.stride_tricks.sliding_window_view(padded, width + 1), len(pattern) - length + 1
+    cost = np.zeros((count, width + 1), np.int32)
+    for i in range(length):
+        step = cost + (near[i : i + count] != pattern[i : i + count, None])
+        step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
+        cost = np.minimum.accumulate(step - offsets, axis=1) + offsets
+    return cost.min(axis=1)
 
 
 def banded_edits(pattern: np.ndarray, text: np.ndarray, start: int, width: int) -> int:
     """Fewest edits that turn the pattern into a piece of the text on diagonals start to start + width."""
-    offsets = np.arange(width + 1)
-    padded = np.full(len(pattern) + width + 1, 2**32 - 1, np.uint32)  # matches no letter outside the text
-    low, high = max(0, start), min(len(text), start + len(padded))
-    padded[low - start : max(low, high) - start] = text[low:high]
-    cost = np.zeros(width + 1, np.int64)
-    for i, char in enumerate(pattern):
-        step = cost + (padded[i : i + width + 1] != char)
-        step[:-1] = np.minimum(step[:-1], cost[1:] + 1)
-        cost = np.minimum.accumulate(step - offsets) + offsets
-    return int(cost.min())
+    return int(window_edits(pattern, len(pattern), text, start, width)[0])
 
 
-def leaks_in(text: str | None, index: PassageIndex) -> dict[int, tuple[int, int, int, int]]:
+def leaks_in(text: str | None, index: PassageIndex, block: int = 4096) -> dict[int, tuple[int, int, int, int]]:
     """For each item found in a text: start, end (code points), fewest edits of a window, windows found."""
     chars, place = letters(text)
-    found: dict[int, tuple[int, int, int, int]] = {}
-    done: set[int] = set()
-    for w, diagonal in index.regions(chars):
-        item, window = index.windows[w]
-        budget = int(index.budget[w])
-        edits = banded_edits(window, chars, diagonal - budget, 4 * budget + 2)
-        if edits <= budget:
-            start = int(place[min(max(0, diagonal), len(place) - 1)])
-            end = int(place[min(max(0, diagonal + len(window) + 2 * budget), len(place) - 1)]) + 1
-            a, b, e, n = found.get(item, (start, end, edits, 0))
-            found[item] = (min(a, start), max(b, end), min(e, edits), n + (w not in done))
-            done.add(w)
-    return found
+    found: dict[int, tuple[int, int, int]] = {}
+    windows: dict[int, set[int]] = {}
+    for w, low, high, diagonal in index.regions(chars):
+        item, pattern = index.items[w]
+        length, budget = int(index.length[w]), int(index.budget[w])
+        for first in range(low, high + 1, block):
+            piece = pattern[first : min(first + block - 1, high) + length]
+            edits = window_edits(piece, length, chars, diagonal + first - budget, 4 * budget + 2)
+            hits = np.flatnonzero(edits <= budget)
+            if len(hits):
+                start = int(place[min(max(0, diagonal + first + int(hits[0])), len(place) - 1)])
+                end = int(place[min(max(0, diagonal + first + int(hits[-1]) + length + 2 * budget), len(place) - 1)]) + 1
+                a, b, e = found.get(item, (start, end, int(edits.min())))
+                found[item] = (min(a, start), max(b, end), min(e, int(edits.min())))
+                windows.setdefault(item, set()).update((hits + first + index.begins[w]).tolist())
+    return {item: (*hit, len(windows[item])) for item, hit in found.items()}
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_chars: int = 5_000_000) -> DataFrame:
@@ -138,10 +165,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     docs: doc_id, text. benchmark: item_id, text. Returns one row per document
     and item: doc_id, item_id, start and stop (code points around the passage,
-    a few letters wide), edits (of the best window) and n_windows. Case, white
-    space and punctuation don't matter. Whole texts are searched. Null and
-    empty texts hold nothing; items with fewer letters than a q-gram are never
-    found; repeated rows are found alike.
+    a few letters wide), edits (of the best window) and n_windows (starts in the
+    item from which a whole window is found). Case, white space and punctuation
+    don't matter. Whole texts are searched. Null and empty texts hold nothing;
+    items with fewer letters than a q-gram are never found; repeated rows are
+    found alike.
 
     The benchmark is taken in blocks of at most about `block_chars` characters.
     Each block's index goes to the executors, and the documents stay in place.

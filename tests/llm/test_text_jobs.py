@@ -150,6 +150,20 @@ def test_leaks_survive_edits_and_layout(spark):
     assert {(r.doc_id, r.item_id) for r in blocks.collect()} == {(r.doc_id, r.item_id) for r in found}
 
 
+def test_every_passage_of_a_window_is_a_leak():
+    rng = np.random.default_rng(12)
+    item, around = ("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), n)) for n in (300, 400))
+    index = decontamination.PassageIndex([(4, around[:50]), (5, item)], decontamination.LeakRule())
+    for start in range(201):
+        edited = list(item[start : start + 100])
+        for i in range(6, 100, 12):  # eight letters, as many as may differ
+            edited[i] = "0"
+        for passage in (item[start : start + 100], "".join(edited)):
+            found = decontamination.leaks_in(around[100:250] + passage + around[250:], index)
+            assert set(found) == {5} and found[5][0] <= 150 + 16 and found[5][1] >= 250, start
+        assert not decontamination.leaks_in(around[100:250] + item[start : start + 80] + around[250:], index)
+
+
 def test_banded_alignment_equals_full_table():
     rng = np.random.default_rng(2)
     for _ in range(20):
