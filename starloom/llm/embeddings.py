@@ -64,8 +64,10 @@ def near_duplicate_vectors(vectors: DataFrame, search: NeighbourSearch = Neighbo
     Equal vectors are folded into one node first. Random orderings seed the
     neighbour lists, and rounds of comparing neighbours of a common neighbour
     improve them. Edges over the threshold form components. Lists full of such
-    edges are too short to hold them all, so they are enlarged to the whole
-    component, which is compared block by block; only counts leave the blocks.
+    edges are too short to hold them all, so components with such lists are also
+    compared with each other, and links are counted over whole components, block
+    by block. Raises RuntimeError when the audit still misses too many links
+    after the last try.
     """
     scratch = Scratch(vectors.sparkSession)
     usable = scratch.save(usable_vectors(vectors), "usable")
@@ -78,10 +80,14 @@ def near_duplicate_vectors(vectors: DataFrame, search: NeighbourSearch = Neighbo
         roots = connected_components(links, scratch, f"roots{attempt}")
         placed = classes.join(roots.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
         placed = scratch.save(placed.select("node", "space", "v", "copies", F.coalesce("root", "node").alias("root")), f"placed{attempt}")
+        full = links.groupBy("a").count().where(F.col("count") >= neighbours).select(F.col("a").alias("node"))
+        placed = _joined_components(placed, full, search, scratch, f"joined{attempt}")
         recall = audit_recall(placed, search)
         if recall >= search.recall:
             break
         neighbours, orders = 2 * neighbours, 2 * orders
+    else:
+        raise RuntimeError(f"the search found {recall:.4f} of the audited links, fewer than {search.recall}")
     counts = _count_links(placed, search)
     nodes = placed.join(counts.withColumnRenamed("node", "counted"), F.col("node") == F.col("counted"), "left")
     nodes = nodes.select("space", "v", "root", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
@@ -162,6 +168,8 @@ def _seeds(nodes: DataFrame, neighbours: int, orders: int, reach: int) -> DataFr
                 for order in range(orders):
                     yield same.assign(place=keys[:, order], turn=order)
 
+    taken = min(neighbours // 2, reach)
+
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
         for batch in batches:
@@ -172,7 +180,7 @@ def _seeds(nodes: DataFrame, neighbours: int, orders: int, reach: int) -> DataFr
                 cosine = np.full((len(ids), reach), -2.0)
                 for ahead in range(1, min(reach + 1, len(ids))):
                     cosine[:-ahead, ahead - 1] = np.einsum("ij,ij->i", v[:-ahead], v[ahead:])
-                best = np.argpartition(-cosine, neighbours // 2, axis=1)[:, : neighbours // 2]
+                best = np.argpartition(-cosine, taken - 1, axis=1)[:, :taken]
                 row, ahead = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
                 real = cosine[row, ahead] > -2
                 row, ahead = row[real], ahead[real]
@@ -183,6 +191,71 @@ def _seeds(nodes: DataFrame, neighbours: int, orders: int, reach: int) -> DataFr
     return rows.repartitionByRange(parts, "turn", "space", "place", "node").sortWithinPartitions("turn", "space", "place", "node").mapInPandas(compared, EDGE)
 
 
+def _joined_components(placed: DataFrame, full: DataFrame, search: NeighbourSearch, scratch: Scratch, name: str) -> DataFrame:
+    """The nodes with components joined that have a link between nodes with full lists.
+
+    A link with a node whose list has room is in that list already. A component
+    lies within an angle around one of its nodes, so most pairs of components
+    are too far apart to hold a link; only the others are compared node by node.
+    """
+    dense = scratch.save(placed.join(full, "node").select("root", "space", "node", "v"), f"{name}-dense")
+    centres = dense.groupBy("root").agg(F.min("node").alias("node")).join(dense.select("node", F.col("v").alias("centre")), "node").drop("node")
+    cosine = F.aggregate(F.zip_with("v", "centre", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    angle = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
+    extent = dense.join(centres, "root").groupBy("root", "space").agg(F.max(angle).alias("angle"), F.ceil(F.count("*") / search.block).cast("int").alias("parts"))
+    spheres = scratch.save(extent.join(centres, "root"), f"{name}-spheres")
+    if spheres.count() < 2:
+        return placed
+    limit = float(np.arccos(search.cosine)) + 1e-6
+
+    def close(group: pd.DataFrame) -> pd.DataFrame:
+        left, right = _sides(group)
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": [], "a_parts": [], "b_parts": []})
+        apart = np.arccos(np.clip(np.stack(left["centre"].to_numpy()) @ np.stack(right["centre"].to_numpy()).T, -1, 1))
+        near = apart <= limit + left["angle"].to_numpy()[:, None] + right["angle"].to_numpy()
+        if left is right:
+            near = np.triu(near, 1)
+        i, j = np.nonzero(near)
+        return pd.DataFrame({"a": left["root"].to_numpy()[i], "b": right["root"].to_numpy()[j], "a_parts": left["parts"].to_numpy()[i], "b_parts": right["parts"].to_numpy()[j]})
+
+    pairs = _block_pairs(spheres, "space", "root", search.block).groupBy("space", "i", "j").applyInPandas(close, "a long, b long, a_parts int, b_parts int")
+    pairs = scratch.save(pairs, f"{name}-pairs")
+    part = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    members = dense.select("root", "node", "v")
+    first = pairs.join(members, F.col("a") == F.col("root")).select("a", "b", part("a_parts").alias("i"), every("b_parts").alias("j"), F.lit(True).alias("first"), "v")
+    second = pairs.join(members, F.col("b") == F.col("root")).select("a", "b", every("a_parts").alias("i"), part("b_parts").alias("j"), F.lit(False).alias("first"), "v")
+
+    def linked(group: pd.DataFrame) -> pd.DataFrame:
+        left, right = group[group["first"]], group[~group["first"]]
+        found = len(left) and len(right) and (np.stack(left["v"].to_numpy()) @ np.stack(right["v"].to_numpy()).T >= search.cosine).any()
+        return group[["a", "b"]].head(int(bool(found)))
+
+    links = scratch.save(first.unionByName(second).groupBy("a", "b", "i", "j").applyInPandas(linked, "a long, b long"), f"{name}-links")
+    if links.isEmpty():
+        return placed
+    roots = connected_components(links, scratch, f"{name}-roots").select(F.col("node").alias("former"), F.col("root").alias("joined"))
+    moved = placed.join(roots, F.col("root") == F.col("former"), "left")
+    return scratch.save(moved.select("node", "space", "v", "copies", F.coalesce("joined", "root").alias("root")), name)
+
+
+def _block_pairs(rows: DataFrame, group: str, key: str, block: int) -> DataFrame:
+    """The rows once for every pair (i, j) of blocks of their group that holds their own block."""
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("members")).where("members > 1")
+    own = F.pmod(F.xxhash64(key), F.col("blocks")).cast("int")
+    rows = rows.join(sizes, group).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("blocks", "members", "other")
+
+
+def _sides(group: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The two blocks of a pair; the same one twice when it is paired with itself."""
+    if group["i"].iloc[0] == group["j"].iloc[0]:
+        return group, group
+    first = group["own"].to_numpy() == group["i"].iloc[0]
+    return group[first], group[~first]
+
+
 def audit_recall(placed: DataFrame, search: NeighbourSearch) -> float:
     """Share of the true links of some vectors that lie inside one component.
 
@@ -211,20 +284,16 @@ def _count_links(placed: DataFrame, search: NeighbourSearch) -> DataFrame:
 
     A component is cut into blocks, and each pair of blocks is one group.
     """
-    sizes = placed.groupBy("root").agg(F.ceil(F.count("*") / search.block).cast("int").alias("blocks"), F.count("*").alias("members")).where("members > 1")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    rows = placed.join(sizes, "root").withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("root", "node", "v", "copies", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    rows = _block_pairs(placed, "root", "node", search.block).select("root", "node", "v", "copies", "own", "i", "j")
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        first = group["own"].to_numpy() == group["i"].iloc[0]
-        left, right = group[first], group[~first] if group["i"].iloc[0] != group["j"].iloc[0] else group[first]
+        left, right = _sides(group)
         if not len(left) or not len(right):
             return pd.DataFrame({"node": [], "linked": []})
         linked = np.stack(left["v"].to_numpy()) @ np.stack(right["v"].to_numpy()).T >= search.cosine
         linked &= left["node"].to_numpy()[:, None] != right["node"].to_numpy()
         sums = [pd.DataFrame({"node": left["node"], "linked": linked @ right["copies"].to_numpy()})]
-        if group["i"].iloc[0] != group["j"].iloc[0]:
+        if left is not right:
             sums.append(pd.DataFrame({"node": right["node"], "linked": left["copies"].to_numpy() @ linked}))
         return pd.concat(sums)
 

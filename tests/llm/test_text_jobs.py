@@ -235,6 +235,20 @@ def test_vector_links_equal_brute_force(spark):
         assert (found[i].n_links, found[i].component_id) == (sum(i in link for link in links), root[i])
 
 
+def test_large_groups_of_near_copies_join(spark):
+    rng = np.random.default_rng(8)
+    axes = np.linalg.qr(rng.standard_normal((256, 2)))[0].T
+    centres = [axes[0], 0.95 * axes[0] + np.sqrt(1 - 0.95**2) * axes[1], -axes[1]]
+    vectors = [c + rng.standard_normal(256) * 0.1 / 16 for c in centres for _ in range(80)]  # 0.99 inside, 0.94 between the first two
+    unit = np.array([v / np.linalg.norm(v) for v in vectors])
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    found = embeddings.near_duplicate_vectors(rows, embeddings.NeighbourSearch(block=32)).orderBy("vec_id").collect()
+    assert [r.n_links for r in found] == ((unit @ unit.T >= 0.93).sum(axis=1) - 1).tolist()
+    assert [r.component_id for r in found] == [0] * 160 + [160] * 80
+    with pytest.raises(RuntimeError):
+        embeddings.near_duplicate_vectors(rows.limit(4), embeddings.NeighbourSearch(recall=1.1))
+
+
 def test_token_documents_across_blocks(spark, tmp_path):
     lengths = {"a": [3, 0, 500, 1], "b": [], "c": [40]}
     for name, sizes in lengths.items():
