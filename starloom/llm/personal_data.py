@@ -36,7 +36,7 @@ LOOSE = {
 
 #: Words before a span that speak for personal data.
 CONTEXT = r"(?i)(mail|phone|tel|call|fax|mobile|card|visa|credit|pay|ip|address|host|contact|name)\W*$"
-FEATURES = ("kind_no", "length", "digits", "letters", "marks", "longest_run", "luhn", "small_parts", "glued", "context")
+FEATURES = ("kind_no", "length", "digits", "letters", "marks", "longest_run", "luhn", "small_parts", "sound", "glued", "context")
 _SPAN = "struct<kind:string,start:int,stop:int,hit:string>"
 
 
@@ -52,6 +52,31 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
+def _sound(kind: str, hit: Column, after: Column) -> Column:
+    """Whether a loosely written candidate can be data of its kind at all."""
+    if kind == "email":  # not a count and a price, as in 3 @ 4.50
+        return hit.rlike("[A-Za-z]{2,}$")
+    if kind == "ip":  # colons divide times and ratios
+        return _valid("ip", F.regexp_replace(hit, "[_-]", "."))
+    if kind == "card":  # a lone digit after groups of digits belongs to a longer number; other numbers may follow a card
+        return _valid("card", hit) & ~(hit.rlike("[^0-9]") & after.rlike(r"^[\x20-][0-9](?:[^0-9]|$)"))
+    return hit.rlike(r"^\(?[2-9]")  # no area code starts with 0 or 1
+
+
+def _rewritten(kind: str, hit: Column) -> tuple[Column, Column]:
+    """A validated span in a loose form, and a like text that is no data of its kind."""
+    digits = F.regexp_replace(hit, "[^0-9]", "")
+    if kind == "email":
+        host = F.regexp_replace(F.substring_index(hit, "@", -1), r"\.", " (dot) ")
+        return F.concat(F.substring_index(hit, "@", 1), F.lit(" (at) "), host), F.regexp_replace(F.regexp_replace(hit, "@", " @ "), "[A-Za-z]", "7")
+    if kind == "ip":
+        return F.regexp_replace(hit, r"\.", "-"), F.regexp_replace(hit, "^[0-9]+", "999")
+    if kind == "card":  # another last digit fails the Luhn check
+        other = F.concat(F.regexp_replace(digits, "[0-9]$", ""), F.pmod(F.substring(digits, -1, 1).cast("int") + 1, F.lit(10)).cast("string"))
+        return F.regexp_replace(digits, "([0-9]{4})(?=[0-9])", "$1."), F.regexp_replace(other, "([0-9]{4})(?=[0-9])", "$1.")
+    return F.regexp_replace(digits, "^.*([0-9]{3})([0-9]{3})([0-9]{4})$", "$1 $2-$3"), F.regexp_replace(digits, "^.*([0-9]{2})([0-9]{3})([0-9]{4})$", "0$1 $2-$3")
+
+
 def _spans(text: Column, kind: str, pattern: str) -> Column:
     """Array of (kind, start, stop, hit) for all matches, in code points, end exclusive."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -77,30 +102,27 @@ def _found(text: Column, patterns: dict[str, str], phone_sign: str) -> Column:
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, base (validated spans) and loose (candidates with the text around them).
+    """doc_id, base (validated spans) and loose (candidates), each with the text around it.
 
     Only documents with any span are returned.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.filter(_found(F.col("text"), PATTERNS, r"\+[0-9]"), lambda s: F.coalesce(*[F.when(s["kind"] == k, _valid(k, s["hit"])) for k in KINDS]))
     around = lambda s: s.withField("before", F.substring(F.col("text"), F.greatest(s["start"] - 19, F.lit(1)), F.least(s["start"], F.lit(20)))).withField(
-        "after", F.substring(F.col("text"), s["stop"] + 1, F.lit(1))
+        "after", F.substring(F.col("text"), s["stop"] + 1, F.lit(3))
     )
     some = docs.select("doc_id", text.alias("text")).where(F.col("text").rlike(r"[0-9@]|(?i)[(\[]at[)\]]"))
-    spans = some.select("doc_id", base.alias("base"), F.transform(_found(F.col("text"), LOOSE, "[0-9]{4}"), around).alias("loose"))
+    spans = some.select("doc_id", F.transform(base, around).alias("base"), F.transform(_found(F.col("text"), LOOSE, "[0-9]{4}"), around).alias("loose"))
     return spans.where((F.size("base") > 0) | (F.size("loose") > 0))
 
 
-def _features(candidates: DataFrame) -> DataFrame:
-    """One row per loose candidate: format and context features, and how it meets the base spans."""
-    rows = candidates.select("doc_id", "base", F.explode("loose").alias("s"))
+def _features(rows: DataFrame) -> DataFrame:
+    """Adds format and context features to rows with a candidate s."""
     hit, digits = F.col("s.hit"), F.regexp_replace("s.hit", "[^0-9]", "")
-    meets = lambda b: (b["start"] < F.col("s.stop")) & (b["stop"] > F.col("s.start"))
     flag = lambda c: F.coalesce(c, F.lit(False)).cast("double")
+    sound = F.coalesce(*[F.when(F.col("s.kind") == k, _sound(k, hit, F.col("s.after"))) for k in KINDS])
     return rows.select(
-        "doc_id", "s.kind", "s.start", "s.stop",
-        F.exists("base", meets).alias("taken"),
-        flag(F.exists("base", lambda b: meets(b) & (b["kind"] == F.col("s.kind")))).alias("label"),
+        "*", "s.kind", "s.start", "s.stop",
         F.array_position(F.array(*map(F.lit, KINDS)), F.col("s.kind")).cast("double").alias("kind_no"),
         F.length(hit).cast("double").alias("length"),
         F.length(digits).cast("double").alias("digits"),
@@ -109,21 +131,40 @@ def _features(candidates: DataFrame) -> DataFrame:
         F.array_max(F.transform(F.split(hit, "[^0-9]+"), lambda x: F.length(x))).cast("double").alias("longest_run"),
         flag(F.call_function("luhn_check", digits)).alias("luhn"),
         flag(_valid("ip", F.regexp_replace(hit, "[:_-]", "."))).alias("small_parts"),
+        flag(sound).alias("sound"),
         flag(F.col("s.before").rlike(r"[A-Za-z0-9]$") | F.col("s.after").rlike("^[A-Za-z0-9]")).alias("glued"),
         flag(F.col("s.before").rlike(CONTEXT)).alias("context"),
-    )
+    ).drop("s")
+
+
+def _free_candidates(candidates: DataFrame) -> DataFrame:
+    """Features of the loose candidates that touch no validated span."""
+    rows = candidates.select("doc_id", "base", F.explode("loose").alias("s"))
+    taken = F.exists("base", lambda b: (b["start"] < F.col("s.stop")) & (b["stop"] > F.col("s.start")))
+    return _features(rows.where(~taken).select("doc_id", "s"))
+
+
+def _examples(candidates: DataFrame, free: DataFrame) -> DataFrame:
+    """Features with a label: 1 for validated spans in a loose form, 0 for what is clearly no personal data.
+
+    Other free candidates may be either, so they are no examples.
+    """
+    rows = candidates.select("doc_id", F.explode("base").alias("s"))
+    forms = F.coalesce(*[F.when(F.col("s.kind") == k, F.array(*_rewritten(k, F.col("s.hit")))) for k in KINDS])
+    made = rows.select("doc_id", "s", F.posexplode(forms).alias("spoilt", "form"))
+    made = _features(made.select("doc_id", F.col("s").withField("hit", F.col("form")).alias("s"), (1.0 - F.col("spoilt")).alias("label")))
+    return made.where("label = sound").unionByName(free.where("sound = 0").withColumn("label", F.lit(0.0)))
 
 
-def train_span_model(features: DataFrame, precision: float = 0.99, rows: int = 20_000) -> tuple[GBTClassificationModel, float] | None:
+def train_span_model(examples: DataFrame, precision: float = 0.99, rows: int = 20_000) -> tuple[GBTClassificationModel, float] | None:
     """Boosted trees that tell personal data from other spans, and their score threshold.
 
-    Loose candidates that meet a validated span of their kind are the positive
-    examples. Trains on at most `rows` candidates, a fifth of them held out to
-    find the lowest threshold with the wanted precision. None when the
-    candidates hold no example of either class.
+    Trains on at most `rows` labelled examples, a fifth of them held out to find
+    the lowest threshold with the wanted precision. None when one class has no
+    example.
     """
     order = F.xxhash64("doc_id", "start", "kind")
-    sample = features.orderBy(order, "doc_id", "start", "kind").limit(rows).withColumn("held_out", F.pmod(order, F.lit(5)) == 0)
+    sample = examples.orderBy(order, "doc_id", "start", "kind", "label").limit(rows).withColumn("held_out", F.pmod(order, F.lit(5)) == 0)
     sample = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample).select("features", "label", "held_out").cache()
     try:
         seen = {r.label for r in sample.where("not held_out").select("label").distinct().collect()}
@@ -158,8 +199,8 @@ def find_personal_data(docs: DataFrame, precision: float = 0.99) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession)
     candidates = scratch.save(candidate_spans(docs), "candidates")
-    features = _features(candidates)
-    learned = train_span_model(features, precision)
+    free = _free_candidates(candidates)
+    learned = train_span_model(_examples(candidates, free), precision)
     kinds = F.array(*map(F.lit, KINDS))
     kind_no = lambda s: F.array_position(kinds, s["kind"])
     ordered = lambda spans: F.transform(
@@ -170,7 +211,7 @@ def find_personal_data(docs: DataFrame, precision: float = 0.99) -> DataFrame:
     spans = candidates.select("doc_id", ordered(F.col("base")).alias("base"))
     if learned:
         model, threshold = learned
-        rated = model.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features.where("not taken")))
+        rated = model.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(free))
         chosen = rated.where(F.round(vector_to_array("probability")[1], 2) >= threshold)
         added = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "start", "stop")).alias("added"))
         spans = spans.join(added.select("doc_id", ordered(F.col("added")).alias("added")), "doc_id", "left")

@@ -111,6 +111,16 @@ def test_phone_numbers_grouped_in_twos(spark):
     assert [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()] == ["call [phone] now", "[phone]"]
 
 
+def test_common_loose_forms_are_redacted(spark):
+    # made-up addresses and numbers; most are written loosely
+    strict = [f"mail ann{i}@host{i}.com or phone +1 (988) 555-{2000 + i}, card 4111 1111 1111 1111, ip 10.0.0.{i}" for i in range(60)]
+    loose = [f"write to bob{i} (at) host (dot) com or phone 988 555-{3000 + i}, card 4111 1111 1111 1111 12/27" for i in range(200)]
+    other = [f"buy {i} @ 4.50 with code 4111.1111.1111.1112 and part 088 555-{4000 + i}" for i in range(20)]
+    clean = [r.text for r in personal_data.redact(docs_of(spark, [*strict, *loose, *other])).orderBy("doc_id").collect()]
+    assert set(clean[60:260]) == {"write to [email] or phone [phone], card [card] 12/27"}
+    assert clean[260:] == other
+
+
 def test_toxicity_learns_words_and_knows_disguises(spark):
     rng = np.random.default_rng(5)
     texts = [" ".join([*words(rng, 60), *(["grumfle"] if i % 4 == 0 else [])]) for i in range(200)]
