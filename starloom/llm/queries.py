@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, embeddings, minhash, mixing, personal_data, quality, toxicity
+from starloom.llm import decontamination, embeddings, fill_in_middle, license_scan, minhash, mixing, personal_data, quality, toxicity
 from starloom.llm.labels import held_out
 from starloom.llm.storage import read_table
 
@@ -49,3 +49,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equally labelled vectors with a cosine of 0.93 or more."""
     return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def middle_transforms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut at two line ends for fill-in-the-middle training, with digests of the result."""
+    framed = fill_in_middle.frame_texts(read_table(spark, folder, "documents"))
+    return fill_in_middle.middle_digests(fill_in_middle.fill_in_middle(framed))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document."""
+    return license_scan.license_report(license_scan.scan_licenses(read_table(spark, folder, "documents")))
