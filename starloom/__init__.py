@@ -6,4 +6,4 @@ star schema in gold that answers order-value, delivery, growth, segment and
 churn questions.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -7,7 +7,8 @@ computed partially on the map side, so a key holding a large share of all rows
 is reduced to one row per input partition before anything is shuffled.  The
 rejected copies are the rows whose ordering struct is not the survivor's; the
 join that finds them has one row per key on its build side, so a hot key can
-be split across tasks by adaptive skew handling.
+be split across tasks by adaptive skew handling.  Where most keys occur once,
+``split_duplicates`` ranks and joins only the rows of the others.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import sort_key
+from starloom.operators.joins import sized_broadcast
 from starloom.sources.tables import ROW_ID, with_row_identity
 
 RANK = "_rank"
@@ -49,16 +51,27 @@ def rejected_copies(ranked: DataFrame, survivors: DataFrame, key: Sequence[str])
             .select(*[c for c in ranked.columns if c != RANK]))
 
 
+def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of more than one row. Only keys are shuffled, counted on the map side first."""
+    return df.groupBy(*key).count().where("count > 1").select(*key)
+
+
 def split_duplicates(df: DataFrame, key: Sequence[str], order: Sequence[tuple[str, bool]],
-                     ) -> tuple[DataFrame, DataFrame]:
+                     repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Return (survivors, rejected copies); both keep the input's columns.
 
-    A key group of n rows gives one survivor and n - 1 rejected rows.
+    A key group of n rows gives one survivor and n - 1 rejected rows. Rows whose
+    key occurs once survive as they are; only the others are ranked and joined.
+    ``repeated`` takes the keys of repeated_keys() where they are stored already.
     """
     ranked = rank_rows(df, order)
-    survivors = pick_survivors(ranked, key)
     payload = [c for c in ranked.columns if c != RANK]
-    return survivors.select(*payload), rejected_copies(ranked, survivors, key)
+    again = sized_broadcast((repeated_keys(df, key) if repeated is None else repeated).select(*[F.col(k).alias(f"_r_{k}") for k in key]))
+    same = [ranked[k].eqNullSafe(again[f"_r_{k}"]) for k in key]
+    single = ranked.join(again, same, "left_anti").select(*payload)
+    several = ranked.join(again, same, "left_semi")
+    survivors = pick_survivors(several, key)
+    return single.unionByName(survivors.select(*payload)), rejected_copies(several, survivors, key)
 
 
 def reject_rows(rejected: DataFrame, key: Sequence[str], cols: Sequence[str], reason: str | object,

@@ -71,6 +71,13 @@ def scd2_on_arrival(live: DataFrame, batch: DataFrame, key: Sequence[str],
     return _explode(joined, [closed, opened], schema)
 
 
+def end_absent(live: DataFrame, batch: DataFrame, key: Sequence[str], last_day: dt.date) -> DataFrame:
+    """Live rows whose key the batch lacks, ended on ``last_day`` (class ``close``)."""
+    b = batch.select(*[F.col(k).alias(f"_b_{k}") for k in key])
+    ended = live.join(b, [live[k].eqNullSafe(b[f"_b_{k}"]) for k in key], "left_anti")
+    return ended.withColumns({"valid_to": date_lit(last_day), "valid_flag": F.lit(False), CLASS_COL: F.lit("close")})
+
+
 def scd2_on_change(current: DataFrame, source: DataFrame, key: Sequence[str],
                    tracked: Sequence[str], schema: T.StructType, as_of: dt.date,
                    surrogate: str, flag: str = "valid_flag") -> DataFrame:

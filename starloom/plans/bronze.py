@@ -12,10 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.columns import date_lit, sort_key
+from starloom.operators.joins import sized_broadcast
 from starloom.sources.schemas import ENTITIES
-from starloom.sources.tables import read_source
+from starloom.sources.tables import read_source, read_table, source_path
 
 
 def survivor_order_dates(orders: DataFrame) -> DataFrame:
@@ -60,25 +62,23 @@ def full_extract(spark: SparkSession, source_dir: str, as_of: dt.date) -> dict[s
     return out
 
 
-def lines_of_day(lines: DataFrame, orders: DataFrame, day: dt.date,
-                 broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Lines whose backfilled order date is ``day``, without shuffling every line.
+def lines_of_day(lines: DataFrame, orders: DataFrame, day: dt.date) -> DataFrame:
+    """Lines whose backfilled order date is ``day``, without shuffling every line or order.
 
     Equal to ``backfill_order_dates(lines, orders)`` filtered on ``day``: lines
     of orders whose surviving date is ``day`` take that date; lines of unknown
-    orders qualify on their own date.  Only the day's order ids are joined
-    against the full lines table, broadcast when their count allows it.
+    orders qualify on their own date. Survivors are picked only among orders
+    with a row of that day, and only the ids of the day's lines are looked up.
     """
-    d = date_lit(day)
-    dates = survivor_order_dates(orders)
-    day_orders = dates.where(F.col("order_date") == d).select("order_id")
-    if day_orders.count() <= broadcast_rows:
-        day_orders = F.broadcast(day_orders)
-    known = (lines.join(day_orders, "order_id", "left_semi")
-             .withColumn("order_date", d))
-    own = (lines.where(F.col("order_date") == d)
-           .join(dates.select("order_id"), "order_id", "left_anti"))
-    return known.unionByName(own).select(*lines.columns)
+    dated = F.col("order_date") == date_lit(day)
+    ids = sized_broadcast(orders.where(dated).select("order_id").distinct())
+    dates = survivor_order_dates(orders.join(ids, "order_id", "left_semi"))
+    day_orders = sized_broadcast(dates.where(dated).select("order_id"))
+    known = lines.join(day_orders, "order_id", "left_semi").withColumn("order_date", date_lit(day))
+    own = lines.where(dated)
+    own_ids = sized_broadcast(own.select("order_id").distinct())
+    on_file = sized_broadcast(orders.join(own_ids, "order_id", "left_semi").select("order_id").distinct())
+    return known.unionByName(own.join(on_file, "order_id", "left_anti")).select(*lines.columns)
 
 
 def daily_extract(spark: SparkSession, source_dir: str, as_of: dt.date) -> dict[str, DataFrame]:
@@ -96,6 +96,43 @@ def daily_extract(spark: SparkSession, source_dir: str, as_of: dt.date) -> dict[
     return out
 
 
+# Rows that reached the source after their day's batch, with the day they came.
+LATE_TABLES = {"customers": "src_late_customers", "orders": "src_late_orders", "order_details": "src_late_order_details"}
+
+
+def late_extract(spark: SparkSession, source_dir: str, as_of: dt.date) -> dict[str, DataFrame]:
+    """The daily extract, and every row of the records that late rows belong to.
+
+    Takes the late rows that arrived before ``as_of``. A record is late if such
+    a row has its key; a late order makes its lines late. Late records come with
+    all their rows that a full load on the day before would see, late ones
+    included, so that the load can settle them as a whole.
+    """
+    day = as_of - dt.timedelta(days=1)
+    out = daily_extract(spark, source_dir, as_of)
+    late, every = {}, {}
+    for name, table in LATE_TABLES.items():
+        spec = ENTITIES[name]
+        schema = T.StructType([*spec.schema.fields, T.StructField("arrival_date", T.DateType())])
+        rows = read_table(spark, source_path(source_dir, table), schema)
+        late[name] = rows.where(F.col("arrival_date") < date_lit(as_of)).select(*spec.schema.names)
+        main = read_source(spark, source_dir, name)
+        every[name] = (_arrived(main, day) if spec.arrival_filter else main).unionByName(late[name])
+    order_ids = sized_broadcast(late["orders"].select("order_id").distinct())
+    keys = {"customers": late["customers"].select("customer_id").distinct(), "orders": order_ids}
+    of_late_orders = every["order_details"].join(order_ids, "order_id", "left_semi")
+    keys["order_details"] = of_late_orders.unionByName(late["order_details"]).select("order_id", "product_id").distinct()
+    for name, late_keys in keys.items():
+        key = list(ENTITIES[name].key)
+        late_keys = sized_broadcast(late_keys)
+        rows = every[name].join(late_keys, key, "left_semi").select(*every[name].columns)
+        if name == "order_details":
+            line_orders = sized_broadcast(rows.select("order_id").distinct())
+            rows = backfill_order_dates(rows, every["orders"].join(line_orders, "order_id", "left_semi"))
+        out[name] = out[name].join(late_keys, key, "left_anti").select(*out[name].columns).unionByName(rows)
+    return out
+
+
 def future_order_dates(orders: DataFrame, as_of: dt.date) -> DataFrame:
     """Source orders dated after the run date (NULL dates are not listed)."""
     return orders.where(F.col("order_date") > date_lit(as_of)).select("order_id", "order_date")

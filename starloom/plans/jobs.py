@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import reject_rows, split_duplicates
@@ -21,7 +21,7 @@ from starloom.operators.history import scd1_upsert
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.plans import audits, bronze, kpis, silver
 from starloom.plans.pipeline import (
-    catch_up, default_run_ts, read, rebuild, run_daily, run_initial,
+    catch_up, default_run_ts, read, rebuild, run_daily, run_initial, run_late, state_on,
 )
 from starloom.sources.schemas import CUSTSEGMENT_DIM, ENTITIES
 from starloom.sources.store import State, TableState, Warehouse, stable_id
@@ -33,6 +33,7 @@ from starloom.sources.tables import read_source
 FIRST_LOAD = dt.date(2024, 12, 31)
 DAILY_BASE, DAILY_RUN = dt.date(2024, 12, 29), dt.date(2024, 12, 31)
 HISTORY_BASE, HISTORY_LAST = dt.date(2024, 12, 24), dt.date(2024, 12, 31)
+HISTORY_ROLLBACK = dt.date(2024, 12, 28)
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -87,6 +88,27 @@ def warehouse_rebuild(spark: SparkSession, source_dir: str, as_of: dt.date = FIR
     return read(wh, rebuild(wh, source_dir, as_of, run_ts), "gold.orders_fact")
 
 
+def warehouse_rollback(spark: SparkSession, source_dir: str, as_of0: dt.date = HISTORY_BASE,
+                       first: dt.date | None = None, last: dt.date = HISTORY_LAST,
+                       to: dt.date = HISTORY_ROLLBACK) -> DataFrame:
+    """Take back the daily loads dated after ``to``; returns every fact version of that day.
+
+    A load's state names all tables as it left them, so nothing is undone row
+    by row. Loading the taken-back days again from changed sources redoes them.
+    """
+    wh, base = _initial(spark, source_dir, as_of0)
+    state = catch_up(wh, base, source_dir, first or as_of0 + dt.timedelta(days=1), last)
+    return read(wh, state_on(wh, state, to), "gold.orders_fact")
+
+
+def late_row_catch_up(spark: SparkSession, source_dir: str, as_of0: dt.date = HISTORY_BASE,
+                      first: dt.date | None = None, last: dt.date = HISTORY_LAST) -> DataFrame:
+    """Load rows that arrived after their day's load, the day after a catch-up; returns every fact version."""
+    wh, base = _initial(spark, source_dir, as_of0)
+    state = catch_up(wh, base, source_dir, first or as_of0 + dt.timedelta(days=1), last)
+    return read(wh, run_late(wh, state, source_dir, last + dt.timedelta(days=1)), "gold.orders_fact")
+
+
 def orders_daily_to_silver(spark: SparkSession, source_dir: str, as_of0: dt.date = DAILY_BASE,
                            as_of: dt.date = DAILY_RUN) -> DataFrame:
     """Silver order history after a daily load on top of a first load."""
@@ -441,20 +463,21 @@ def customer_segments(spark: SparkSession, source_dir: str, as_of: dt.date = FIR
     return kpis.customer_segments(scores, kpis.rfm_thresholds(scores))
 
 
-def _segment_refresh(wh: Warehouse, st: State, as_of: dt.date,
-                     previous: TableState | None) -> TableState:
+def _segment_refresh(wh: Warehouse, st: State, as_of: dt.date, previous: State | None) -> State:
     """Label customers and upsert the segment table; committed like a run."""
-    prev_id = stable_id(*(previous.current if previous else ["empty"]))
-    rid = f"segments-{as_of}-{stable_id(st.run_id, as_of, prev_id)}"
+    if previous is not None and previous.meta["warehouse"] == st.run_id and previous.meta["as_of"] == as_of.isoformat():
+        return previous
+    before = previous.tables["gold.custsegment_dim"] if previous else TableState()
+    rid = f"segments-{as_of}-{stable_id(st.run_id, as_of, previous.run_id if previous else 'empty')}"
     done = wh.committed(rid)
     if done is not None:
-        return done.tables["gold.custsegment_dim"]
+        return done
     fact = read(wh, st, "gold.orders_fact")
     scores = kpis.rfm_scores(fact, read(wh, st, "gold.customers_dim", "current"), as_of)
     labels = kpis.customer_segments(scores, kpis.rfm_thresholds(scores)).select(
         F.col("customer_id").alias("customerid"), F.col("segment_name").alias("segmentname"))
     base = f"{wh.run_dir(rid)}/gold/custsegment_dim"
-    target = wh.read_segments(previous.current if previous else [], CUSTSEGMENT_DIM)
+    target = wh.read_segments(before.current, CUSTSEGMENT_DIM)
     merged = scd1_upsert(target, labels, ["customerid"], CUSTSEGMENT_DIM,
                          keep_cols=["dwh_custseg_key"])
     path = wh.write_classified(merged, f"{base}/merged")
@@ -462,33 +485,44 @@ def _segment_refresh(wh: Warehouse, st: State, as_of: dt.date,
     keyed = fresh.where(F.col("dwh_custseg_key").isNotNull())
     unkeyed = fresh.where(F.col("dwh_custseg_key").isNull())
     new_path, nxt = assign_surrogate_keys(
-        wh, unkeyed, ["customerid"], "dwh_custseg_key", previous.next_key if previous else 1,
+        wh, unkeyed, ["customerid"], "dwh_custseg_key", before.next_key,
         f"{wh.run_dir(rid)}/stage/keys/custsegment_dim", f"{base}/new", CUSTSEGMENT_DIM)
     kept_path = wh.write(keyed, f"{base}/rekeyed")
     written = [f"{path}#keep", kept_path, new_path]  # no new path when no customer is new
     ts = TableState(current=[p for p in written if p], next_key=nxt)
-    wh.commit(State(rid, {"kind": "segments", "as_of": as_of.isoformat()},
-                    {"gold.custsegment_dim": ts}))
-    return ts
+    return wh.commit(State(rid, {"kind": "segments", "as_of": as_of.isoformat(), "warehouse": st.run_id},
+                           {"gold.custsegment_dim": ts}))
+
+
+def refresh_segments(wh: Warehouse, st: State, as_of: dt.date) -> DataFrame:
+    """Bring the warehouse's stored segment table up to date and return it.
+
+    Customers in the table keep their keys, and those without a new score keep
+    their row. The table is replaced in one step.
+    """
+    stored = wh.present.get("segments")
+    refreshed = _segment_refresh(wh, st, as_of, wh.committed(stored) if stored else None)
+    if refreshed.run_id != stored:
+        wh.move(segments=refreshed.run_id)
+    return wh.read_segments(refreshed.tables["gold.custsegment_dim"].current, CUSTSEGMENT_DIM)
 
 
 def customer_segment_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LOAD,
                              earlier: Sequence[dt.date] = ()) -> DataFrame:
-    """The segment table after labelling customers on the run date.
+    """The stored segment table after labelling customers on the run date.
 
-    ``earlier`` names the dates of the refreshes before it, oldest first. Their
-    customers keep their keys, and those without a new score keep their row.
+    ``earlier`` names dates to refresh it for before that, oldest first.
     """
-    table = None
     for day in (*earlier, as_of):
         wh, st = _initial(spark, source_dir, day)
-        table = _segment_refresh(wh, st, day, table)
-    return wh.read_segments(table.current, CUSTSEGMENT_DIM)
+        table = refresh_segments(wh, st, day)
+    return table
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LOAD):
     wh, st, fact = _fact(spark, source_dir, as_of)
-    seg = wh.read_segments(_segment_refresh(wh, st, as_of, None).current, CUSTSEGMENT_DIM)
+    labelled = _segment_refresh(wh, st, as_of, None).tables["gold.custsegment_dim"]
+    seg = wh.read_segments(labelled.current, CUSTSEGMENT_DIM)
     return kpis.revenue_by_segment(fact, read(wh, st, "gold.customers_dim", "current"), seg)
 
 
@@ -535,22 +569,35 @@ def customer_360(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LO
                     "last_order_date", "churn_status", "segment_name"))
 
 
-def segment_changes(spark: SparkSession, source_dir: str, as_of1: dt.date = HISTORY_BASE,
-                    as_of2: dt.date = HISTORY_LAST) -> DataFrame:
-    """Customers whose segment differs between a first load and a later catch-up."""
+def _segments_at(spark: SparkSession, source_dir: str, as_of1: dt.date, as_of2: dt.date) -> DataFrame:
+    """Each scored customer's segment after a first load and after a later catch-up."""
     wh, old_st = _initial(spark, source_dir, as_of1)
     _, new_st = _history(spark, source_dir, as_of1, as_of2)
 
-    def labels(st: State, as_of: dt.date) -> DataFrame:
+    def labels(st: State, as_of: dt.date, name: str) -> DataFrame:
         fact = read(wh, st, "gold.orders_fact")
         scores = kpis.rfm_scores(fact, read(wh, st, "gold.customers_dim", "current"), as_of)
-        return kpis.customer_segments(scores, kpis.rfm_thresholds(scores))
+        return kpis.customer_segments(scores, kpis.rfm_thresholds(scores)).select(
+            "customer_id", F.col("segment_name").alias(name))
 
-    old = labels(old_st, as_of1).select("customer_id", F.col("segment_name").alias("old_segment"))
-    new = labels(new_st, as_of2).select("customer_id", F.col("segment_name").alias("new_segment"))
-    return (old.join(new, "customer_id", "full_outer")
-            .where(~F.col("old_segment").eqNullSafe(F.col("new_segment")))
-            .select("customer_id", "old_segment", "new_segment"))
+    return labels(old_st, as_of1, "old_segment").join(labels(new_st, as_of2, "new_segment"), "customer_id", "full_outer")
+
+
+def segment_changes(spark: SparkSession, source_dir: str, as_of1: dt.date = HISTORY_BASE,
+                    as_of2: dt.date = HISTORY_LAST) -> DataFrame:
+    """Customers whose segment differs between a first load and a later catch-up."""
+    both = _segments_at(spark, source_dir, as_of1, as_of2)
+    return both.where(~F.col("old_segment").eqNullSafe(F.col("new_segment")))
+
+
+def segment_migration_matrix(spark: SparkSession, source_dir: str, as_of1: dt.date = HISTORY_BASE,
+                             as_of2: dt.date = HISTORY_LAST) -> DataFrame:
+    """How many customers moved from each segment to each other one, those who stayed included."""
+    names = [F.coalesce(c, F.lit("Not scored")).alias(n) for c, n in (("old_segment", "from_segment"), ("new_segment", "to_segment"))]
+    moves = (_segments_at(spark, source_dir, as_of1, as_of2).select(*names)
+             .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers")))
+    share = F.col("customers") / F.sum("customers").over(Window.partitionBy("from_segment"))  # one row per pair of segments
+    return moves.withColumn("share", share)
 
 
 def approx_monthly_active_customers(spark: SparkSession, source_dir: str,

@@ -13,28 +13,29 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.columns import date_lit, key_date
-from starloom.operators.dedup import RANK, pick_survivors, rank_rows, reject_rows, rejected_copies
+from starloom.functions.columns import date_lit
+from starloom.operators.dedup import reject_rows, repeated_keys, split_duplicates
 from starloom.operators.history import (
-    insert_missing, scd1_upsert, scd2_on_arrival, scd2_on_change,
+    end_absent, insert_missing, scd1_upsert, scd2_on_arrival, scd2_on_change,
 )
-from starloom.operators.joins import fits_broadcast, sized_broadcast
+from starloom.operators.joins import sized_broadcast
 from starloom.operators.keys import assign_surrogate_keys, placeholder_row
 from starloom.plans import bronze, gold, silver
 from starloom.sources.schemas import (
     COUNTRY_DIM, CUSTSEGMENT_DIM, DATE_DIM, DIMENSIONS, ENTITIES, ORDERS_FACT,
 )
-from starloom.sources.store import EMPTY_STATE, State, TableState, Warehouse, stable_id
-from starloom.sources.tables import read_table
+from starloom.sources.store import (
+    CLASS_COL, EMPTY_STATE, SPAN_COL, State, TableState, Warehouse, stable_id,
+)
+from starloom.sources.tables import Sources, read_table, source_fingerprint
 
 GOLD_ORDER = ("country_dim", "date_dim", "customers_dim", "employees_dim", "suppliers_dim",
               "products_dim", "shippers_dim", "orders_fact")
@@ -42,7 +43,12 @@ PLACEHOLDERS = {
     "employees_dim": {"dwh_emp_key": 0, "employee_id": 0, "emp_name": "NE"},
     "products_dim": {"dwh_pro_key": 0, "product_id": 0, "product_name": "NP"},
 }
-FACT_PARTITION = "order_year"
+# Tables whose live rows are partitioned by ranges of order ids, so that a load
+# reads only the ranges its batch falls in. A range holds about SPAN_ROWS rows.
+SPANNED = ("silver.orders", "silver.order_details", "gold.orders_fact")
+SPAN_ROWS, MAX_SPANS = 5_000_000, 1024
+# Live pieces beyond this count are stored anew as one.
+MAX_LIVE_SEGMENTS = 48
 # The tables each gold table is rebuilt from.
 GOLD_INPUTS = {
     "customers_dim": ("silver.customers", "gold.country_dim"),
@@ -88,23 +94,57 @@ def schema_of(table: str) -> T.StructType:
             **{k: d.schema for k, d in DIMENSIONS.items()}}[name]
 
 
+def key_of(table: str) -> tuple[str, ...]:
+    """The natural key that tells the live rows of a silver or gold table apart."""
+    layer, name = table.split(".", 1)
+    known = ENTITIES if layer == "silver" else DIMENSIONS
+    return tuple(known[name].key) if layer in ("silver", "gold") and name in known else ()
+
+
 def read(wh: Warehouse, state: State, table: str, part: str = "all") -> DataFrame:
     """A table of a committed state: ``all`` rows, ``live`` rows or ``current`` versions."""
-    ts = state.tables.get(table, TableState())
-    segments = {"all": ts.all, "live": ts.live, "current": ts.current}[part]
-    return wh.read_segments(segments, schema_of(table))
+    ts, schema = state.tables.get(table, TableState()), schema_of(table)
+    more = {"all": ts.fixed + ts.closed, "live": ts.fixed, "current": []}[part]
+    if more and not ts.current:
+        return wh.read_segments(more, schema)
+    rows = wh.read_live(ts, schema, key_of(table))
+    return rows.unionByName(wh.read_segments(more, schema)) if more else rows
+
+
+def _in_spans(rows: DataFrame, span: int) -> DataFrame:
+    """Rows with the number of their order's id range, for tables partitioned by it."""
+    return rows.withColumn(SPAN_COL, F.expr(f"order_id div {span}")) if span else rows
+
+
+def _span_width(orders: DataFrame) -> int:
+    """Width of the id ranges for a table's first rows."""
+    n, low, high = orders.agg(F.count("order_id"), F.min("order_id"), F.max("order_id")).first()
+    return -(-(high - low + 1) // min(MAX_SPANS, 1 + n // SPAN_ROWS)) if n else 1
+
+
+def _live_near(wh: Warehouse, table: str, ts: TableState, ids: DataFrame) -> DataFrame:
+    """The live rows in the id ranges of some orders; all live rows if the table has no ranges."""
+    spans = None
+    if ts.span:  # at most as many numbers as the table has ranges
+        spans = [r[0] for r in _in_spans(ids.select("order_id"), ts.span).select(SPAN_COL).distinct().collect()]
+    return wh.read_live(ts, schema_of(table), key_of(table), spans=spans)
 
 
 @dataclass
 class _Run:
     wh: Warehouse
     prev: State
-    source_dir: str
+    source_dir: str | Sources
     as_of: dt.date
     run_ts: dt.datetime
     kind: str
     run_id: str
 
+    @property
+    def valid_on(self) -> dt.date:
+        """The date on which an order may not lie in the future."""
+        return self.as_of - dt.timedelta(days=self.kind == "late")
+
     @property
     def dir(self) -> str:
         return self.wh.run_dir(self.run_id)
@@ -118,14 +158,6 @@ def run_id_for(kind: str, as_of: dt.date, *inputs: object) -> str:
     return f"{kind}-{as_of.isoformat()}-{stable_id(kind, as_of, *inputs)}"
 
 
-def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Changes when a source file is added, removed or rewritten; reads only the file listing."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(f"{source_dir.rstrip('/')}/src_*.parquet"))
-    seen = files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, length, modificationTime))"))
-    return "-".join(map(str, seen.first()))
-
-
 def run_initial(wh: Warehouse, source_dir: str, as_of: dt.date,
                 run_ts: dt.datetime | None = None) -> State:
     """First full load on an empty warehouse.
@@ -141,10 +173,22 @@ def run_daily(wh: Warehouse, prev: State, source_dir: str, as_of: dt.date,
               run_ts: dt.datetime | None = None) -> State:
     """Daily incremental load of the rows dated ``as_of - 1`` on top of ``prev``."""
     run_ts = run_ts or default_run_ts(as_of)
-    rid = run_id_for("daily", as_of, prev.run_id, source_dir, run_ts)
+    rid = run_id_for("daily", as_of, prev.run_id, source_dir, run_ts, source_fingerprint(wh.spark, source_dir))
     return _execute(_Run(wh, prev, source_dir, as_of, run_ts, "daily", rid))
 
 
+def run_late(wh: Warehouse, prev: State, source_dir: str, as_of: dt.date,
+             run_ts: dt.datetime | None = None) -> State:
+    """A daily load that also takes the late rows that arrived before ``as_of``, however old.
+
+    Every record such a row belongs to is loaded as a full load would on the
+    day before, so an older change never replaces a newer one.
+    """
+    run_ts = run_ts or default_run_ts(as_of)
+    rid = run_id_for("late", as_of, prev.run_id, source_dir, run_ts, source_fingerprint(wh.spark, source_dir))
+    return _execute(_Run(wh, prev, source_dir, as_of, run_ts, "late", rid))
+
+
 def daily_states(wh: Warehouse, base: State, source_dir: str, first: dt.date, last: dt.date,
                  ) -> Iterator[State]:
     """The state after the daily load of each date from ``first`` to ``last``, in order.
@@ -168,60 +212,55 @@ def catch_up(wh: Warehouse, base: State, source_dir: str, first: dt.date, last:
     return state
 
 
-def compact_history(wh: Warehouse, state: State) -> State:
-    """Store each silver and gold table as one piece of live and one of closed rows.
+def state_on(wh: Warehouse, state: State, day: dt.date) -> State:
+    """The state that the last load dated ``day`` or earlier left, or else the first load."""
+    while state.meta["kind"] != "initial" and dt.date.fromisoformat(state.meta["as_of"]) > day:
+        state = wh.committed(state.meta["prev"])
+    return state
 
-    No row changes. The new state is committed once all pieces are complete;
-    until then, and for readers of earlier states, the old pieces stay.
-    """
-    rid = run_id_for("compact", dt.date.fromisoformat(state.meta["as_of"]), state.run_id)
-    done = wh.committed(rid)
-    if done is not None:
-        return done
 
-    def compacted(table: str) -> TableState:
-        ts = state.tables[table]
-        name = table.split(".", 1)[1]
-        parts, derived = _partition_cols(name)
+def _stored_anew(wh: Warehouse, table: str, ts: TableState, folder: str) -> TableState:
+    """The table with one piece of live and one of closed rows at most."""
+    parts = [SPAN_COL] if ts.span else None
+    current, closed = ts.current, ts.closed
+    if len(current) > 1 or ts.ended:
+        live = wh.read_live(ts, schema_of(table), key_of(table))
+        current = [wh.write(_in_spans(live, ts.span), f"{folder}/live", parts)]
+    if len(closed) > 1:
+        closed = [wh.write(_in_spans(wh.read_segments(closed, schema_of(table)), ts.span), f"{folder}/closed", parts)]
+    return replace(ts, current=current, closed=closed, ended=[])
 
-        def merged(segments: list[str], part: str) -> list[str]:
-            if len(segments) < 2:
-                return segments
-            rows = wh.read_segments(segments, schema_of(table)).withColumns(derived)
-            return [wh.write(rows, f"{wh.run_dir(rid)}/{table.replace('.', '/')}/{part}", parts)]
 
-        return TableState(merged(ts.current, "live"), merged(ts.closed, "closed"), ts.fixed, ts.next_key)
+def compact_history(wh: Warehouse, state: State) -> State:
+    """Store each silver and gold table as one piece of live and one of closed rows.
 
+    No row changes. Once all pieces are complete, they take the old ones' place
+    in the run's state in one step. Readers that hold the old state can finish,
+    so its files stay.
+    """
+    folder = f"{wh.run_dir(state.run_id)}/compact-{stable_id(state.to_json())}"
     names = [t for t in state.tables if t.startswith(("silver.", "gold."))]
-    tables = run_concurrently({t: (lambda t=t: compacted(t)) for t in names})
-    return wh.commit(state.with_tables(rid, {**state.meta, "kind": "compact", "prev": state.run_id}, tables))
+    tables = run_concurrently({
+        t: (lambda t=t: _stored_anew(wh, t, state.tables[t], f"{folder}/{t.replace('.', '/')}")) for t in names})
+    if all(tables[t] == state.tables[t] for t in names):
+        return state
+    return wh.commit(state.with_tables(state.run_id, state.meta, tables))
 
 
 def rebuild(wh: Warehouse, source_dir: str, as_of: dt.date,
             run_ts: dt.datetime | None = None) -> State:
-    """Empty every layer (schemas kept) and reload as a first load.
+    """Empty every layer and reload as a first load.
 
-    Every call reads the sources again, whatever was loaded before. The emptied
-    state is committed first; earlier history is no longer part of the
-    warehouse state.
+    The load fills a new generation of the warehouse, in which every table
+    starts empty, and the warehouse moves there in one step once it is
+    complete. From then on no job finds an earlier run, and the segment table
+    is empty too. Files of earlier generations are left for their readers;
+    ``Warehouse.outdated`` names their folders.
     """
-    run_ts = run_ts or default_run_ts(as_of)
-    call = uuid.uuid4().hex
-    rid = run_id_for("reset", as_of, source_dir, call)
-    tables = {}
-    for layer in ("bronze", "rejects", "silver"):
-        for name in ENTITIES:
-            tables[f"{layer}.{name}"] = _empty_table(wh, rid, f"{layer}.{name}")
-    for name in GOLD_ORDER:
-        tables[f"gold.{name}"] = _empty_table(wh, rid, f"gold.{name}")
-    wh.commit(State(rid, {"kind": "reset", "as_of": as_of.isoformat()}, tables))
-    reload_id = run_id_for("rebuild", as_of, source_dir, call)
-    return _execute(_Run(wh, EMPTY_STATE, source_dir, as_of, run_ts, "initial", reload_id))
-
-
-def _empty_table(wh: Warehouse, rid: str, table: str) -> TableState:
-    path = wh.define_table(f"{wh.run_dir(rid)}/{table.replace('.', '/')}", schema_of(table))
-    return TableState(current=[path])
+    fresh = wh.next_generation()
+    state = run_initial(fresh, source_dir, as_of, run_ts)
+    wh.move(generation=fresh.present["generation"], run=state.run_id, segments=None)
+    return state
 
 
 # --- one run -------------------------------------------------------------------
@@ -261,8 +300,8 @@ def _bronze(run: _Run, tables: dict) -> None:
     if run.kind == "initial":
         extracts, label = bronze.full_extract(spark, run.source_dir, run.as_of), f"full_{run.as_of}"
     else:
-        day = run.as_of - dt.timedelta(days=1)
-        extracts, label = bronze.daily_extract(spark, run.source_dir, run.as_of), f"day_{day}"
+        extract = bronze.late_extract if run.kind == "late" else bronze.daily_extract
+        extracts, label = extract(spark, run.source_dir, run.as_of), f"day_{run.as_of - dt.timedelta(days=1)}"
     paths = run_concurrently({
         name: (lambda df=df, name=name: wh.write(df, f"{run.dir}/bronze/{name}/extract={label}"))
         for name, df in extracts.items()})
@@ -293,68 +332,74 @@ def _silver_entity(run: _Run, name: str, bronze_path: str) -> tuple[TableState,
     if prev_silver is not None and spark.read.parquet(bronze_path).count() == 0:
         # An empty extract rejects nothing and changes no silver row.
         return TableState(current=kept_rej), prev_silver.unchanged()
-    ranked = rank_rows(bronze_df, spec.order)
-    surv_path = wh.write(pick_survivors(ranked, spec.key), f"{run.dir}/stage/survivors/{name}")
-    surv = spark.read.parquet(surv_path)
-    rejects = reject_rows(rejected_copies(ranked, surv, spec.key), spec.key, spec.reject_cols,
-                          spec.reason, run.run_ts)
-    payload = surv.drop(RANK)
+    again = repeated_keys(bronze_df, spec.key)
+    again = spark.read.parquet(wh.write(again, f"{run.dir}/stage/repeated/{name}"))
+    payload, copies = split_duplicates(bronze_df, spec.key, spec.order, again)
+    rejects = reject_rows(copies, spec.key, spec.reject_cols, spec.reason, run.run_ts)
     if name == "orders":
-        rejects = rejects.unionByName(silver.invalid_orders(payload, run.as_of, run.run_ts))
+        rejects = rejects.unionByName(silver.invalid_orders(payload, run.valid_on, run.run_ts))
     wh.write(rejects, rej_path)
     rejects_state = TableState(current=kept_rej + [rej_path])
-    batch = silver.cleanse(name, payload, run.as_of)
-    return rejects_state, _merge_silver(run, name, batch)
+    batch = silver.cleanse(name, payload, run.valid_on)
+    return rejects_state, _merge_silver(run, name, batch, bronze_df)
 
 
-def _merge_silver(run: _Run, name: str, batch: DataFrame) -> TableState:
-    spark, wh = run.wh.spark, run.wh
+def _merge_silver(run: _Run, name: str, batch: DataFrame, landed: DataFrame) -> TableState:
+    spark, wh, table = run.wh.spark, run.wh, f"silver.{name}"
     spec = ENTITIES[name]
-    prev = run.seg(run.prev.tables, f"silver.{name}")
+    prev = run.seg(run.prev.tables, table)
     base = f"{run.dir}/silver/{name}"
     if prev is None:
-        path = wh.write(batch, f"{base}/open")
-        return TableState(current=[path], changed=[path])
+        span = _span_width(landed) if table in SPANNED else 0
+        path = wh.write(_in_spans(batch, span), f"{base}/open", [SPAN_COL] if span else None)
+        return TableState(current=[path], changed=[path], span=span)
     if not spec.history:
         target = wh.read_segments(prev.current, spec.silver)
         up = scd1_upsert(target, batch, spec.key, spec.silver)
-        path = wh.write(up, f"{base}/table", ["_class"])
+        path = wh.write(up, f"{base}/table", [CLASS_COL])
         return TableState(current=[path], changed=[f"{path}#open"])
     batch_path = wh.write(batch, f"{run.dir}/stage/batch/{name}")
     batch = spark.read.schema(spec.silver).parquet(batch_path)
-    keys = batch.select(*spec.key)
-    if fits_broadcast(batch, batch.count()):
-        keys = F.broadcast(keys)
+    touched = (landed if run.kind == "late" else batch).select(*spec.key).distinct()
     # Only live rows whose key is in the batch take part; the rest stay where they are.
-    live = wh.read_segments(prev.current, spec.silver).join(keys, list(spec.key), "left_semi")
-    diff = wh.write_classified(scd2_on_arrival(live, batch, spec.key, spec.silver),
-                               f"{base}/diff")
-    counts = wh.class_counts(diff)
-    if not counts.get("open"):
-        # Every batch row equals its live version: the table is unchanged.
+    near = _live_near(wh, table, prev, touched) if prev.span else wh.read_live(prev, spec.silver, spec.key)
+    live = near.join(sized_broadcast(touched), list(spec.key), "left_semi")
+    diff = scd2_on_arrival(live, batch, spec.key, spec.silver)
+    if run.kind == "late":  # a late row can also show that a record should not be there
+        diff = diff.unionByName(end_absent(live, batch, spec.key, run.valid_on))
+    path = wh.write(_in_spans(diff, prev.span), f"{base}/diff", [CLASS_COL, *([SPAN_COL] if prev.span else [])])
+    return _merged(run, table, prev, path, [f"{path}#open"])
+
+
+def _merged(run: _Run, table: str, prev: TableState, diff: str, opened: list[str]) -> TableState:
+    """A table's state after a merge, from the classified rows in ``diff``."""
+    counts = run.wh.class_counts(diff)
+    if not counts:
         return prev.unchanged()
-    current = list(prev.current)
-    if counts.get("close"):
-        closed_keys = wh.read_segments([f"{diff}#close"], spec.silver).select(*spec.key)
-        current = wh.drop_keys(current, spec.silver, closed_keys, list(spec.key),
-                               f"{base}/rewritten")
-    current = wh.compact(current + [f"{diff}#open"], spec.silver, f"{base}/compacted")
-    return TableState(current=current, closed=prev.closed + [f"{diff}#close"],
-                      changed=[f"{diff}#open"], changed_rows=counts["open"])
+    n_open, n_close = counts.get("open", 0), counts.get("close", 0)
+    merged = prev.after(opened if n_open else [], n_open, f"{diff}#close" if n_close else None, n_close)
+    if len(merged.current) > MAX_LIVE_SEGMENTS:
+        merged = _stored_anew(run.wh, table, merged, f"{run.dir}/{table.replace('.', '/')}/compacted")
+    return merged
 
 
 def _gold(run: _Run, tables: dict) -> None:
     spark, wh = run.wh.spark, run.wh
 
-    def live(table: str) -> DataFrame:
+    def live(table: str, near: DataFrame | None = None) -> DataFrame:
         ts = tables.get(table) or run.prev.tables.get(table, TableState())
-        return wh.read_segments(ts.current, schema_of(table))
+        if near is not None:
+            return _live_near(wh, table, ts, near).join(near, "order_id", "left_semi")
+        return wh.read_live(ts, schema_of(table), key_of(table))
+
+    def opened(table: str) -> DataFrame:
+        return wh.read_segments(tables[table].changed, schema_of(table))
 
-    # Country: only upper-case forms not yet present are added.  The
-    # calendar, written once, is built alongside.
+    # Country: only upper-case forms not yet present are added.  Rows loaded
+    # earlier have theirs, so only the rows this run opened can bring new ones.
+    # The calendar, written once, is built alongside.
     def build_country() -> TableState:
-        groups = gold.country_groups(live("silver.customers"), live("silver.employees"),
-                                     live("silver.suppliers"), live("silver.orders"))
+        groups = gold.country_groups(*[opened(f"silver.{n}") for n in ("customers", "employees", "suppliers", "orders")])
         prev_c = run.seg(run.prev.tables, "gold.country_dim")
         existing = read(wh, run.prev, "gold.country_dim")
         fresh = insert_missing(existing, groups, F.upper("country_name"),
@@ -409,57 +454,39 @@ def _gold(run: _Run, tables: dict) -> None:
             tables[f"gold.{name}"] = ts
 
 
-def _partition_cols(name: str) -> tuple[list[str] | None, dict]:
-    if name == "orders_fact":
-        return [FACT_PARTITION], {FACT_PARTITION: F.year(key_date("order_date"))}
-    return None, {}
-
-
-def _version_dimension(run: _Run, name: str, source: DataFrame) -> TableState:
-    wh = run.wh
+def _version_dimension(run: _Run, name: str, source: DataFrame, live: DataFrame | None = None) -> TableState:
+    """Version a gold table against its rebuilt source; ``live`` narrows the comparison."""
+    wh, table = run.wh, f"gold.{name}"
     dim = DIMENSIONS[name]
-    prev = run.seg(run.prev.tables, f"gold.{name}")
+    prev = run.seg(run.prev.tables, table)
     base = f"{run.dir}/gold/{name}"
-    parts, derived = _partition_cols(name)
     if prev is None:
         fixed = []
         if name in PLACEHOLDERS:
             fixed = [wh.write(placeholder_row(wh.spark, dim.schema, PLACEHOLDERS[name]),
                               f"{base}/placeholder")]
         # Materialise the source once; counting and range sampling then read files.
-        src_path = wh.write(source.withColumns(derived) if derived else source,
-                            f"{run.dir}/stage/source/{name}")
-        opened = wh.spark.read.parquet(src_path)
-        first, closed, keep = 1, [], []
-    else:
-        live = wh.read_segments(prev.current, dim.schema)
-        diff = scd2_on_change(live, source, dim.key, dim.tracked, dim.schema, run.as_of,
-                              dim.surrogate, dim.flag)
-        diff = close_empty_orders(diff, run.as_of) if name == "orders_fact" else diff
-        diff = diff.where(F.col("_class") != "keep")
-        diff = diff.withColumns(derived) if derived else diff
-        dpath = wh.write(diff, f"{base}/diff", ["_class", *(parts or [])])
-        opened = wh.read_segments([f"{dpath}#open"], dim.schema)
-        counts = wh.class_counts(dpath)
-        if not counts:
-            # No tracked change and no new key: the table is unchanged.
-            return prev.unchanged()
-        fixed, first = prev.fixed, prev.next_key
-        closed = prev.closed + [f"{dpath}#close"]
-        keep = list(prev.current)
-        if counts.get("close"):
-            closed_keys = wh.read_segments([f"{dpath}#close"], dim.schema).select(*dim.key)
-            keep = wh.drop_keys(keep, dim.schema, closed_keys, list(dim.key),
-                                f"{base}/rewritten", derived)
-    if derived and prev is not None:
-        opened = opened.withColumns(derived)
-    path, nxt = assign_surrogate_keys(
-        wh, opened, list(dim.key), dim.surrogate, first, f"{run.dir}/stage/keys/{name}",
-        f"{base}/new", dim.schema, parts)
-    current = wh.compact(keep + ([path] if path else []), dim.schema, f"{base}/compacted",
-                         derived)
-    return TableState(current=current, closed=closed, fixed=fixed,
-                      next_key=nxt, changed=[path] if path else [], changed_rows=nxt - first)
+        source = wh.spark.read.parquet(wh.write(source, f"{run.dir}/stage/source/{name}"))
+        span = _span_width(source) if table in SPANNED else 0
+        path, nxt = _keyed(run, name, source, span, 1)
+        kept = [path] if path else []
+        return TableState(current=kept, fixed=fixed, next_key=nxt, changed=kept, changed_rows=nxt - 1, span=span)
+    live = wh.read_live(prev, dim.schema, dim.key) if live is None else live
+    diff = scd2_on_change(live, source, dim.key, dim.tracked, dim.schema, run.as_of,
+                          dim.surrogate, dim.flag)
+    diff = close_empty_orders(diff, run.as_of) if name == "orders_fact" else diff
+    dpath = wh.write(_in_spans(diff.where(F.col(CLASS_COL) != "keep"), prev.span), f"{base}/diff",
+                     [CLASS_COL, *([SPAN_COL] if prev.span else [])])
+    path, nxt = _keyed(run, name, wh.read_segments([f"{dpath}#open"], dim.schema), prev.span, prev.next_key)
+    return replace(_merged(run, table, prev, dpath, [path] if path else []), next_key=nxt)
+
+
+def _keyed(run: _Run, name: str, opened: DataFrame, span: int, first: int) -> tuple[str | None, int]:
+    """Write a gold table's new rows under new surrogates."""
+    dim = DIMENSIONS[name]
+    return assign_surrogate_keys(
+        run.wh, _in_spans(opened, span), list(dim.key), dim.surrogate, first, f"{run.dir}/stage/keys/{name}",
+        f"{run.dir}/gold/{name}/new", dim.schema, [SPAN_COL] if span else None)
 
 
 def close_empty_orders(diff: DataFrame, as_of: dt.date) -> DataFrame:
@@ -510,7 +537,7 @@ def _affected_orders(run: _Run, tables: dict, live: Callable[[str], DataFrame])
     return out.distinct().select(F.col("_k").alias("order_id"))
 
 
-def _version_fact_incrementally(run: _Run, tables: dict, live: Callable[[str], DataFrame],
+def _version_fact_incrementally(run: _Run, tables: dict, live: Callable[..., DataFrame],
                                 country: DataFrame) -> TableState:
     """Version the fact by rebuilding and comparing only the affected orders.
 
@@ -521,8 +548,6 @@ def _version_fact_incrementally(run: _Run, tables: dict, live: Callable[[str], D
     wh = run.wh
     dim = DIMENSIONS["orders_fact"]
     prev = run.seg(run.prev.tables, "gold.orders_fact")
-    base = f"{run.dir}/gold/orders_fact"
-    parts, derived = _partition_cols("orders_fact")
     ids_path = wh.write(_affected_orders(run, tables, live), f"{run.dir}/stage/affected_orders")
     ids = wh.spark.read.parquet(ids_path)
     n_ids = ids.count()
@@ -530,32 +555,8 @@ def _version_fact_incrementally(run: _Run, tables: dict, live: Callable[[str], D
         return prev.unchanged()
     ids = sized_broadcast(ids, rows=n_ids)
     source = gold.fact_source(
-        live("silver.orders").join(ids, "order_id", "left_semi"),
-        live("silver.order_details").join(ids, "order_id", "left_semi"),
+        live("silver.orders", ids), live("silver.order_details", ids),
         live("gold.customers_dim"), live("gold.employees_dim"), live("gold.shippers_dim"),
         live("gold.products_dim"), country)
-    facts = wh.read_segments(prev.current, dim.schema)
-    diff = scd2_on_change(facts.join(ids, "order_id", "left_semi"), source, dim.key, dim.tracked,
-                          dim.schema, run.as_of, dim.surrogate, dim.flag)
-    diff = close_empty_orders(diff, run.as_of)
-    dpath = wh.write(diff.where(F.col("_class") != "keep").withColumns(derived),
-                     f"{base}/diff", ["_class", *parts])
-    opened = wh.read_segments([f"{dpath}#open"], dim.schema)
-    counts = wh.class_counts(dpath)
-    if not counts:
-        return prev.unchanged()
-    # Live rows of unaffected orders, and unchanged rows of affected ones, stay
-    # in their segments; only segments holding a closed row are rewritten.
-    kept = list(prev.current)
-    if counts.get("close"):
-        closed_keys = wh.read_segments([f"{dpath}#close"], dim.schema).select(*dim.key)
-        kept = wh.drop_keys(kept, dim.schema, closed_keys, list(dim.key),
-                            f"{base}/rewritten", derived)
-    path, nxt = assign_surrogate_keys(
-        wh, opened.withColumns(derived), list(dim.key), dim.surrogate, prev.next_key,
-        f"{run.dir}/stage/keys/orders_fact", f"{base}/new", dim.schema, parts)
-    current = wh.compact(kept + ([path] if path else []), dim.schema, f"{base}/compacted",
-                         derived)
-    return TableState(current=current, closed=prev.closed + [f"{dpath}#close"], fixed=prev.fixed,
-                      next_key=nxt, changed=[path] if path else [],
-                      changed_rows=nxt - prev.next_key)
+    facts = _live_near(wh, "gold.orders_fact", prev, ids).join(ids, "order_id", "left_semi")
+    return _version_dimension(run, "orders_fact", source, facts)

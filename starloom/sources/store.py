@@ -6,13 +6,17 @@ run writes only new segments under its own folder and then commits a small
 manifest naming, per table, the segments that make up the table after the
 run.  Consequences:
 
-* closed history is written once and then only referenced, never copied;
+* a row is written once: when its version ends, the ended version is added to
+  the closed segments, and readers leave out the old copy by its key;
 * a run that stops midway is simply rerun: it overwrites its own folders and
   commits the same manifest, so the state after a retry is the same;
 * a committed run is never redone: asking for it again returns its manifest.
 
-Segments of a table are split into ``current`` (live versions and
-placeholders) and ``closed`` (ended versions), so merges read live rows only.
+Segments of a table are split into ``current`` (live versions) and ``closed``
+(ended versions), so merges read live rows only.
+
+A warehouse also remembers which committed run is its present state, so that a
+load in a new process goes on from there, whatever has changed in the sources.
 
 The store lives in the shared folder named by ``spark.checkpoint.dir``.
 """
@@ -22,17 +26,21 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.joins import sized_broadcast
+from starloom.sources.notes import add_note, latest_note
+from starloom.sources.tables import Sources
+
 CLASS_COL = "_class"
 FILE_COL = "_file"
-# Live segments beyond this count are compacted into one folder.
-MAX_LIVE_SEGMENTS = 48
+SPAN_COL = "_span"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,40 +66,39 @@ class TableState:
     next free surrogate key (for tables that issue them).
 
     ``fixed`` rows (placeholders) are carried forward unchanged and never
-    take part in a merge.
+    take part in a merge.  ``ended`` lists closed segments whose rows still have
+    a live copy: (segment, how many of the current segments it applies to, rows).
+    ``span`` is the width of the key ranges the live rows are partitioned by.
     """
 
     current: list[str] = field(default_factory=list)
     closed: list[str] = field(default_factory=list)
     fixed: list[str] = field(default_factory=list)
     next_key: int = 1
+    ended: list[tuple[str, int, int]] = field(default_factory=list)
+    span: int = 0
     # Segments holding the rows this run opened (new versions and new keys);
     # run-local, so not part of a table's identity.
     changed: list[str] = field(default_factory=list, compare=False)
     changed_rows: int = field(default=0, compare=False)
 
-    @property
-    def live(self) -> list[str]:
-        return self.fixed + self.current
-
-    @property
-    def all(self) -> list[str]:
-        return self.fixed + self.current + self.closed
-
     def to_json(self) -> dict:
-        return {"current": self.current, "closed": self.closed, "fixed": self.fixed,
-                "next_key": self.next_key, "changed": self.changed,
-                "changed_rows": self.changed_rows}
+        return asdict(self)
 
     @staticmethod
     def from_json(d: dict) -> "TableState":
-        return TableState(list(d.get("current", [])), list(d.get("closed", [])),
-                          list(d.get("fixed", [])), int(d.get("next_key", 1)),
-                          list(d.get("changed", [])), int(d.get("changed_rows", 0)))
+        return TableState(**{**d, "ended": [tuple(e) for e in d["ended"]]})
 
     def unchanged(self) -> "TableState":
         """The same table, carried into a run that opens no rows in it."""
-        return TableState(self.current, self.closed, self.fixed, self.next_key, [])
+        return replace(self, changed=[], changed_rows=0)
+
+    def after(self, opened: list[str], rows: int, closed: str | None, ended: int) -> "TableState":
+        """The table once a run has opened rows and ended others, which ``closed`` holds."""
+        return replace(
+            self, current=self.current + opened, changed=opened, changed_rows=rows,
+            closed=self.closed + ([closed] if closed else []),
+            ended=self.ended + ([(closed, len(self.current), ended)] if ended else []))
 
 
 @dataclass
@@ -129,21 +136,64 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifests: dict[str, State] = {}
+        self.present: dict = {}
+        self.refresh()
+
+    # -- the present state --------------------------------------------------------
+
+    def refresh(self) -> None:
+        """Read again what the warehouse's present state is, as another process may have moved it."""
+        known = json.loads(latest_note(self.spark, f"{self.root}/present")[1] or "{}")
+        if known.get("generation", 0) != self.present.get("generation", 0):
+            self._manifests.clear()
+        self.present = known
+
+    def move(self, **changes: object) -> None:
+        """Change the present state in one step: ``run``, ``segments`` or ``generation``.
+
+        Readers see all changes or none. If another process moved the
+        warehouse since it was last read here, this is an error.
+        """
+        number, text = latest_note(self.spark, f"{self.root}/present")
+        if json.loads(text or "{}") != self.present:
+            raise RuntimeError("another process has changed the warehouse; refresh it and repeat the load")
+        following = {**self.present, **changes}
+        add_note(self.spark, f"{self.root}/present", number + 1, json.dumps(following, sort_keys=True))
+        if "generation" in changes:
+            self._manifests.clear()
+        self.present = following
+
+    def next_generation(self) -> "Warehouse":
+        """The empty warehouse that a rebuild fills before this one moves there."""
+        fresh = Warehouse(self.spark, self.root)
+        fresh.present = {"generation": self.present.get("generation", 0) + 1}
+        return fresh
+
+    @property
+    def outdated(self) -> list[str]:
+        """Folders of earlier generations, which no job reads any more."""
+        return [f"{self.root}/runs-{n}" for n in range(self.present.get("generation", 0))]
+
+    @property
+    def head(self) -> State | None:
+        """The state that the last load left, or None before the first load."""
+        run = self.present.get("run")
+        return self.committed(run) if run else None
 
     @classmethod
     def in_checkpoint_dir(cls, spark: SparkSession, name: str) -> "Warehouse":
         return cls(spark, f"{checkpoint_root(spark)}/starloom/{name}")
 
     @classmethod
-    def for_sources(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
-        """One warehouse per source folder and library version, inside the shared store.
+    def for_sources(cls, spark: SparkSession, source_dir: str | Sources) -> "Warehouse":
+        """One warehouse per source and library version, inside the shared store.
 
         Runs are found again by their inputs, so the library version is part
         of the name: a changed rule never reuses state built by an older one.
         """
         from starloom import __version__
 
-        src = source_dir.rstrip("/")
+        src = str(source_dir).rstrip("/")
         if "://" not in src:
             src = os.path.abspath(src)
         return cls.in_checkpoint_dir(spark, f"wh-{__version__}-{stable_id(src)}")
@@ -151,7 +201,8 @@ class Warehouse:
     # -- paths and writes -------------------------------------------------------
 
     def run_dir(self, run_id: str) -> str:
-        return f"{self.root}/runs/{run_id}"
+        """A run's folder. A rebuilt warehouse starts a new generation and finds no older run."""
+        return f"{self.root}/runs-{self.present.get('generation', 0)}/{run_id}"
 
     def write(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
         writer = df.write.mode("overwrite")
@@ -197,7 +248,34 @@ class Warehouse:
             out = out.unionByName(f)
         return out
 
-    # -- copy-on-write at segment granularity -------------------------------------
+    def read_live(self, table: TableState, schema: T.StructType, key: Sequence[str] = (),
+                  with_file: bool = False, spans: Sequence[int] | None = None) -> DataFrame:
+        """The live rows of a table: its current segments without the rows ended since.
+
+        An ended key hides the rows of the segments that were there when it
+        ended, and not the version that took its place. ``spans`` narrows the
+        read to some key ranges.
+        """
+        if not table.ended and spans is None:
+            return self.read_segments(table.current, schema, with_file)
+        marked = T.StructType([*schema.fields, *([T.StructField(SPAN_COL, T.LongType())] if spans is not None else [])])
+
+        def part(segments: list[str], numbers: list[int], mark: str, files: bool = False) -> DataFrame:
+            frames = [self.read_segments([s], marked, files).withColumn(mark, F.lit(n))
+                      for s, n in zip(segments, numbers)]
+            out = reduce(DataFrame.unionByName, frames)
+            return out if spans is None else out.where(F.col(SPAN_COL).isin(list(spans)))
+
+        if not table.current:
+            return self.read_segments([], schema, with_file)
+        rows = part(table.current, list(range(len(table.current))), "_segment", with_file)
+        if table.ended:
+            gone = part([e[0] for e in table.ended], [e[1] for e in table.ended], "_before")
+            gone = gone.select(*[F.col(k).alias(f"_gone_{k}") for k in key], "_before")
+            gone = sized_broadcast(gone, rows=sum(e[2] for e in table.ended))
+            same = [rows[k].eqNullSafe(gone[f"_gone_{k}"]) for k in key]
+            rows = rows.join(gone, [*same, rows["_segment"] < gone["_before"]], "left_anti")
+        return rows.select(*schema.names, *([FILE_COL] if with_file else []))
 
     def class_counts(self, path: str) -> dict[str, int]:
         """Rows per class of a classified folder, read from the partition column alone."""
@@ -205,89 +283,24 @@ class Warehouse:
         rows = self.spark.read.schema(schema).parquet(path).groupBy(CLASS_COL).count().collect()
         return {r[CLASS_COL]: r["count"] for r in rows}
 
-    @staticmethod
-    def _norm(uri: str) -> str:
-        f = uri[len("file:"):] if uri.startswith("file:") else uri
-        while f.startswith("//"):
-            f = f[1:]
-        return f
-
-    def _leaf_folders(self, segment: str, schema: T.StructType) -> dict[str, set[str]]:
-        """The folders directly holding a segment's files, from the file listing (no scan)."""
-        path, _, cls = segment.partition("#")
-        folders: dict[str, set[str]] = {}
-        for uri in self.spark.read.schema(schema).parquet(path).inputFiles():
-            f = self._norm(uri)
-            if cls and f"/{CLASS_COL}={cls}/" not in f:
-                continue
-            folders.setdefault(f.rsplit("/", 1)[0], set()).add(f)
-        return folders
-
-    def drop_keys(self, segments: list[str], schema: T.StructType, keys: DataFrame,
-                  key: list[str], out_path: str, partition_cols: dict | None = None,
-                  ) -> list[str]:
-        """Segments without the rows whose key is in ``keys``.
-
-        Copy-on-write at folder granularity: a segment's partition folders
-        that hold no such key are kept (as segments of their own), and only
-        the folders that do are rewritten, into one new folder.  The files
-        holding the keys are found by a semi join against the (small) key
-        set; only their distinct paths reach the driver.
-        """
-        live = self.read_segments(segments, schema, with_file=True)
-        hit = {self._norm(r[0]) for r in live.join(keys.select(*key), key, "left_semi")
-               .select(FILE_COL).distinct().collect()}
-        if not hit:
-            return list(segments)
-        kept, rewrite = [], []
-        for seg in segments:
-            folders = self._leaf_folders(seg, schema)
-            if not any(files & hit for files in folders.values()):
-                kept.append(seg)
-                continue
-            for folder, files in sorted(folders.items()):
-                (rewrite if files & hit else kept).append(folder)
-        rows = self.read_segments(rewrite, schema).join(keys.select(*key), key, "left_anti")
-        if partition_cols:
-            rows = rows.withColumns(partition_cols)
-        self.write(rows, out_path, list(partition_cols or []))
-        return kept + [out_path]
-
-    def compact(self, segments: list[str], schema: T.StructType, out_path: str,
-                partition_cols: dict | None = None) -> list[str]:
-        """Merge many live segments into one folder once their count passes a bound."""
-        if len(segments) <= MAX_LIVE_SEGMENTS:
-            return list(segments)
-        rows = self.read_segments(segments, schema)
-        if partition_cols:
-            rows = rows.withColumns(partition_cols)
-        self.write(rows, out_path, list(partition_cols or []))
-        return [out_path]
-
     # -- manifests -----------------------------------------------------------------
 
-    def _manifest_path(self, run_id: str) -> str:
-        return f"{self.run_dir(run_id)}/_manifest"
-
     def committed(self, run_id: str) -> State | None:
-        if run_id in self._manifests:
-            return self._manifests[run_id]
-        try:
-            rows = self.spark.read.text(self._manifest_path(run_id)).collect()
-        except AnalysisException:
-            return None
-        if not rows:
-            return None
-        state = State.from_json("".join(r.value for r in rows))
-        self._manifests[run_id] = state
-        return state
+        """The state a run left, or None if it never finished."""
+        if run_id not in self._manifests:
+            text = latest_note(self.spark, f"{self.run_dir(run_id)}/_manifest")[1]
+            if text is None:
+                return None
+            self._manifests[run_id] = State.from_json(text)
+        return self._manifests[run_id]
 
     def commit(self, state: State) -> State:
-        """Mark a run complete; called only after every write of the run."""
-        (self.spark.createDataFrame([(state.to_json(),)], "value string")
-         .coalesce(1).write.mode("overwrite").text(self._manifest_path(state.run_id)))
+        """Mark a run complete; called only after every write of the run.
+
+        Committing a run again replaces its state in one step, for a run whose
+        tables were stored anew.
+        """
+        folder = f"{self.run_dir(state.run_id)}/_manifest"
+        add_note(self.spark, folder, latest_note(self.spark, folder)[0] + 1, state.to_json())
         self._manifests[state.run_id] = state
         return state
-
-    def completed_runs(self, run_ids: list[str]) -> list[str]:
-        return [r for r in run_ids if self.committed(r) is not None]

@@ -9,6 +9,10 @@ the input files, not of task scheduling.
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +22,24 @@ from starloom.sources.schemas import ENTITIES
 ROW_ID = "_row_id"
 
 
+@dataclass(frozen=True)
+class Sources:
+    """A source folder whose entities take further rows from other tables in it.
+
+    ``added`` pairs an entity with such a table, which has the entity's columns.
+    """
+
+    folder: str
+    added: tuple[tuple[str, str], ...] = ()
+
+    def __str__(self) -> str:
+        return "+".join([self.folder, *(f"{entity}:{table}" for entity, table in self.added)])
+
+
+def folder_of(source: str | Sources) -> str:
+    return source.folder if isinstance(source, Sources) else source
+
+
 def source_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
@@ -44,11 +66,31 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*cols)
 
 
-def read_source(spark: SparkSession, source_dir: str, entity: str,
+def read_source(spark: SparkSession, source: str | Sources, entity: str,
                 with_row_id: bool = False) -> DataFrame:
     """Read one source entity (``orders``, ``customers`` ...) as declared."""
     spec = ENTITIES[entity]
-    return read_table(spark, source_path(source_dir, spec.source), spec.schema, with_row_id)
+    added = [t for e, t in source.added if e == entity] if isinstance(source, Sources) else []
+    return reduce(DataFrame.unionByName, [
+        read_table(spark, source_path(folder_of(source), t), spec.schema, with_row_id) for t in (spec.source, *added)])
+
+
+# Up to this many source files are listed one by one; more are listed by a Spark job.
+LISTED_FILES = 500
+
+
+def source_fingerprint(spark: SparkSession, source: str | Sources) -> str:
+    """Changes when a source file is added, removed or rewritten; reads only file listings."""
+    pattern = f"{folder_of(source).rstrip('/')}/src_*.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = list(files.globStatus(path) or [])
+    found += [f for d in found if d.isDirectory() for f in files.listStatus(d.getPath())]
+    if len(found) <= LISTED_FILES and not any(f.isDirectory() for f in found if str(f.getPath().getParent()).endswith(".parquet")):
+        seen = sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found if not f.isDirectory())
+        return hashlib.sha1(repr(seen).encode()).hexdigest()[:16]
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+    return "-".join(map(str, listed.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()))
 
 
 def with_row_identity(df: DataFrame) -> DataFrame:
