@@ -375,7 +375,7 @@ def orders_missing_from_fact(spark: SparkSession, source_dir: str,
             .select(F.col("shipper_id").alias("_sid"), F.lit(True).alias("_shit")))
     missing = (orders.join(fact_ids, "order_id", "left_anti")
                .join(cust, F.col("customer_id") == F.col("_cid"), "left")
-               .join(F.broadcast(ship), F.col("ship_via") == F.col("_sid"), "left"))
+               .join(ship, F.col("ship_via") == F.col("_sid"), "left"))
     reason = (F.when(F.col("_chit").isNull(), F.lit("Unknown customer"))
               .when(F.col("required_date").isNull(), F.lit("No required date"))
               .when(F.col("_shit").isNull(), F.lit("Unknown shipper"))
@@ -554,18 +554,12 @@ def customer_360(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LO
     customers = read(wh, st, "gold.customers_dim", "current")
     country = read(wh, st, "gold.country_dim").select(
         F.col("country_dim_key").alias("country_id"), "country_name")
-    per = (fact.where(F.col("is_valid")).groupBy(F.col("customer_id").alias("dwh_cust_key"))
-           .agg(F.sum("revenue").alias("_ltv"), F.count_distinct("order_id").alias("_orders")))
-    status = kpis.customer_churn_status(fact, customers, as_of)
-    scores = kpis.rfm_scores(fact, customers, as_of)
-    segments = kpis.customer_segments(scores, kpis.rfm_thresholds(scores))
-    return (customers.join(F.broadcast(country), "country_id", "left")
-            .join(per, "dwh_cust_key", "left")
-            .join(status, "customer_id", "left")
-            .join(segments, "customer_id", "left")
+    profiles = kpis.customer_profiles(fact, customers, as_of)
+    return (customers.join(country, "country_id", "left")
+            .join(profiles, "customer_id", "left")
             .select("customer_id", "customer_company", "country_name",
-                    F.coalesce("_ltv", F.lit(0)).cast("decimal(28,2)").alias("lifetime_value"),
-                    F.coalesce("_orders", F.lit(0)).cast("long").alias("orders"),
+                    F.coalesce("lifetime_value", F.lit(0)).cast("decimal(28,2)").alias("lifetime_value"),
+                    F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
                     "last_order_date", "churn_status", "segment_name"))
 
 

@@ -95,7 +95,7 @@ def revenue_by_country(fact: DataFrame, country_dim: DataFrame) -> DataFrame:
     per = (_valid(fact).where(F.col("country_id").isNotNull())
            .groupBy("country_id").agg(F.sum("revenue").alias("revenue")))
     names = country_dim.select(F.col("country_dim_key").alias("country_id"), "country_name")
-    return (per.join(F.broadcast(names), "country_id")
+    return (per.join(names, "country_id")
             .groupBy("country_name").agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
 
 
@@ -202,13 +202,13 @@ def segment_label(recent: Column, frequent: Column, high: Column) -> Column:
             .otherwise(F.lit("Other")))
 
 
-def customer_segments(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
+def customer_segments(scores: DataFrame, thresholds: DataFrame, *kept: str) -> DataFrame:
     t = F.broadcast(thresholds)
     j = scores.crossJoin(t)
     label = segment_label(F.col("recency") <= F.col("recency_limit"),
                           F.col("frequency") >= F.col("frequency_limit"),
                           F.col("monetary") >= F.col("monetary_limit"))
-    return j.select("customer_id", label.alias("segment_name"))
+    return j.select("customer_id", label.alias("segment_name"), *kept)
 
 
 def revenue_by_segment(fact: DataFrame, customers_dim: DataFrame,
@@ -225,10 +225,26 @@ def customer_churn_status(fact: DataFrame, customers_dim: DataFrame,
                           as_of: dt.date) -> DataFrame:
     per = _per_customer(fact, customers_dim).groupBy("customer_id").agg(
         key_date(F.max("_last_key")).alias("last_order_date"))
-    cutoff = F.add_months(date_lit(as_of), -12)
-    return per.select("customer_id", "last_order_date",
-                      F.when(F.col("last_order_date") <= cutoff, F.lit("Churned"))
-                      .otherwise(F.lit("Active")).alias("churn_status"))
+    return per.select("customer_id", "last_order_date", _churn_status(as_of).alias("churn_status"))
+
+
+def _churn_status(as_of: dt.date) -> Column:
+    """Customers without an order in twelve months have churned."""
+    churned = F.col("last_order_date") <= F.add_months(date_lit(as_of), -12)
+    return F.when(churned, F.lit("Churned")).otherwise(F.lit("Active"))
+
+
+def customer_profiles(fact: DataFrame, customers_dim: DataFrame, as_of: dt.date) -> DataFrame:
+    """Value, orders, churn status and segment of each customer with orders, from one aggregate."""
+    last = key_date(F.max("order_date"))
+    per = _valid(fact).groupBy(F.col("customer_id").alias("_ck")).agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("monetary"), F.count(F.lit(1)).alias("frequency"),
+        F.count_distinct("order_id").alias("orders"), last.alias("last_order_date"))
+    scores = per.join(_live_customers(customers_dim), "_ck").withColumn(
+        "recency", F.datediff(date_lit(as_of), F.col("last_order_date")))
+    segments = customer_segments(scores, rfm_thresholds(scores), "monetary", "orders", "last_order_date")
+    return segments.withColumnRenamed("monetary", "lifetime_value").withColumn(
+        "churn_status", _churn_status(as_of))
 
 
 def churn_rate(fact: DataFrame, customers_dim: DataFrame, as_of: dt.date) -> DataFrame:

@@ -289,7 +289,7 @@ def _execute_unlocked(run: _Run) -> State:
     _silver(run, tables)
     _gold(run, tables)
     meta = {"kind": run.kind, "as_of": run.as_of.isoformat(), "run_ts": run.run_ts.isoformat(),
-            "prev": run.prev.run_id, "source_dir": run.source_dir}
+            "prev": run.prev.run_id, "source_dir": str(run.source_dir)}
     state = run.prev.with_tables(run.run_id, meta, tables)
     run.wh.commit(state)
     return state

@@ -182,15 +182,17 @@ def test_second_segment_refresh_keeps_keys(spark, scratch_dir):
     assert first and again.items() >= first.items()
 
 
-def test_catch_up_equals_daily_runs(loaded):
+def test_catch_up_equals_daily_runs(loaded, spark):
     wh, src, st = loaded
     stepwise = pipeline.run_daily(wh, pipeline.run_daily(wh, st, src, D(2024, 5, 16)),
                                   src, D(2024, 5, 17))
-    caught = pipeline.catch_up(wh, st, src, D(2024, 5, 16), D(2024, 5, 17))
-    assert caught.run_id == stepwise.run_id
-    empty_day = pipeline.run_daily(wh, caught, src, D(2024, 5, 25))
+    other = Warehouse(spark, wh.root + "_caught_up")
+    caught = pipeline.catch_up(other, pipeline.run_initial(other, src, AS_OF), src, D(2024, 5, 16), D(2024, 5, 17))
+    for table in ("silver.customers", "gold.customers_dim", "gold.orders_fact"):
+        assert as_set(other, caught, table) == as_set(wh, stepwise, table), table
+    empty_day = pipeline.run_daily(wh, stepwise, src, D(2024, 5, 25))
     for table in ("silver.orders", "gold.orders_fact"):
-        assert empty_day.tables[table] == caught.tables[table]
+        assert empty_day.tables[table] == stepwise.tables[table]
 
 
 def test_incremental_fact_equals_full_comparison(loaded, spark, monkeypatch):
@@ -218,9 +220,10 @@ def test_rerun_after_a_stop_gives_the_same_state(spark, monkeypatch):
         m.setattr(pipeline, "_gold", stop)
         with pytest.raises(RuntimeError):
             pipeline.run_initial(stopped, src, AS_OF)
-    assert stopped.committed(pipeline.run_id_for(
-        "initial", AS_OF, src, pipeline.default_run_ts(AS_OF))) is None
+    started = [p.name for p in (folder / "stopped" / "runs-0").iterdir()]
+    assert len(started) == 1 and stopped.committed(started[0]) is None
     resumed = pipeline.run_initial(stopped, src, AS_OF)
+    assert [resumed.run_id] == started
     clean_wh = Warehouse(spark, str(folder / "clean"))
     clean = pipeline.run_initial(clean_wh, src, AS_OF)
     for table in ("rejects.orders", "silver.orders", "gold.customers_dim", "gold.orders_fact"):
