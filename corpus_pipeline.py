@@ -2,7 +2,13 @@
 
 Each stage takes (spark, docs, folder), with the whole table that the stage
 before it kept, and returns a DataFrame. `folder` holds the labels and the
-benchmark. All stages but the last keep the columns of documents.
+benchmark. All stages but the last keep the columns of documents, further ones
+included.
+
+Documents with a null or empty text hold nothing a stage looks for, so all
+stages keep them, though a mix takes no words from them. Rows that repeat a
+doc_id are one document: near-duplicate removal leaves one of them. Empty
+tables give empty tables.
 """
 
 from __future__ import annotations
@@ -26,7 +32,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id."""
-    return _without(docs, minhash.near_duplicates(docs).where(~F.col("kept")))
+    kept = _without(docs, minhash.near_duplicates(docs).where(~F.col("kept")))
+    repeated = docs.groupBy("doc_id").count().where("count > 1")  # rare, so the other rows needn't be shuffled
+    once = kept.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
