@@ -83,12 +83,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
 
 
 def repeat_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3, seeds: int = 64) -> DataFrame:
-    """The mixed corpus: every row of docs as often as mix_sources() takes it, with its copy number."""
+    """The mixed corpus: every row of docs as often as mix_sources() takes it, with its number as `copy`.
+
+    All columns stay, whatever their names; only an earlier `copy` is replaced.
+    """
     scratch = Scratch(docs.sparkSession)
     sized = scratch.save(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     rates = repetition_rates(sized, weights, most_repeats, seeds, scratch).select("from_source", "rate", "seed")
-    placed = docs.join(rates, F.col("source").eqNullSafe(F.col("from_source"))).withColumn("copies", _copies()).where("copies > 0")
-    return placed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    packed = docs.select("doc_id", "source", F.struct(*[c for c in docs.columns if c != "copy"]).alias("doc"))  # keeps its names apart
+    placed = packed.join(rates, F.col("source").eqNullSafe(F.col("from_source"))).withColumn("copies", _copies()).where("copies > 0")
+    return placed.select("doc.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
 
 def _fraction() -> Column:

@@ -72,7 +72,13 @@ def density(folded: str, machine: ahocorasick.Automaton) -> float:
             excused.append((start, end))
         elif weight > heaviest.get(start, 0.0):
             heaviest[start] = weight
-    total = sum(w for start, w in heaviest.items() if not any(a <= start < b for a, b in excused))
+    total, reach, phrases = 0.0, 0, iter(sorted(excused) + [(len(folded), 0)])
+    begin, stop = next(phrases)
+    for start, weight in sorted(heaviest.items()):
+        while begin <= start:  # phrases that begin before the word; `reach` is where the longest ends
+            reach = max(reach, stop)
+            begin, stop = next(phrases)
+        total += weight if start >= reach else 0.0
     return total / np.log2(2 + folded.count(" ") / 50)
 
 

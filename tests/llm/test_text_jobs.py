@@ -1,7 +1,9 @@
 """Text operators against brute-force versions and exact round trips. All rows are made up for the tests."""
 
+import gzip
 import hashlib
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -121,6 +123,24 @@ def test_common_loose_forms_are_redacted(spark):
     assert clean[260:] == other
 
 
+def test_context_decides_about_the_same_number(spark):
+    # made-up numbers: phones follow "call", part numbers that no phone can have follow "part"
+    rows = [f"please call +1 (988) 555-{2000 + i} today" for i in range(150)] + [f"use part 088 555-{4000 + i} here" for i in range(150)]
+    asked = ["please call 988 555-7777 today", "use part 988 555-7777 here"]
+    found = personal_data.find_personal_data(docs_of(spark, rows + asked)).where("doc_id >= 300").orderBy("doc_id").collect()
+    assert [len(r.added) for r in found] == [1, 0]
+    candidates = personal_data.candidate_spans(docs_of(spark, rows))
+    model, _ = personal_data.train_span_model(personal_data._examples(candidates, personal_data._free_candidates(candidates)[1]))
+    assert np.count_nonzero(model.featureImportances.toArray()) >= 2 and "sound" not in personal_data.FEATURES
+
+
+def test_many_spans_in_one_text_take_linear_time(spark):
+    text = "é a@b.co 😀 1.2.3.4 " * 6_000  # made up
+    started = time.monotonic()
+    clean = personal_data.redact(docs_of(spark, [text, "x"])).orderBy("doc_id").first().text
+    assert clean == "é [email] 😀 [ip] " * 6_000 and time.monotonic() - started < 60
+
+
 def test_toxicity_learns_words_and_knows_disguises(spark):
     rng = np.random.default_rng(5)
     texts = [" ".join([*words(rng, 60), *(["grumfle"] if i % 4 == 0 else [])]) for i in range(200)]
@@ -285,6 +305,27 @@ def test_web_records_link_to_their_response(spark):
     assert headers["WARC-Refers-To"] == "<urn:uuid:1>" and body[: int(headers["Content-Length"])].decode() == conversion.text
 
 
+def test_web_records_as_servers_send_them(spark):
+    # made-up responses: lower-case and repeated headers, a chunked gzip body, a length that is no number
+    packed = gzip.compress("<p>Grüße</p>".encode())
+    chunks = b"".join(b"%x;x=1\r\n%s\r\n" % (len(c), c) for c in (packed[:9], packed[9:])) + b"0\r\n\r\n"
+    http = b"HTTP/1.1 200 OK\r\ncontent-type: text/html; charset=utf-8\r\nset-cookie: a\r\nSet-Cookie: b\r\ntransfer-encoding: chunked\r\ncontent-encoding: gzip\r\n\r\n"
+    head = b"WARC/1.0\r\nwarc-type: response\r\nwarc-record-id: <urn:uuid:2>\r\ncontent-length: many\r\n\r\n"
+    metadata, conversion = web_archive.derive_records(spark.createDataFrame([(bytearray(head + http + chunks),)], "record binary")).orderBy(F.desc("record_type")).collect()
+    assert conversion.text == "Grüße" and conversion.refers_to == "<urn:uuid:2>"
+    assert "source-set-cookie: a\r\nsource-set-cookie: b\r\n" in metadata.text
+
+
+def test_hostile_texts_take_linear_time():
+    started = time.monotonic()
+    assert web_archive.plain_text("<a" * 200_000) == "<a" * 200_000  # tags that never end
+    assert web_archive.plain_text("x<script>" + "</script " * 50_000) == "x"
+    machine = toxicity.Lexicon().automaton()
+    many = toxicity.fold("idiot trash can " * 20_000)
+    assert toxicity.density(many, machine) == pytest.approx(3 * 20_000 / np.log2(2 + many.count(" ") / 50))
+    assert time.monotonic() - started < 20
+
+
 def test_empty_tables(spark):
     none = docs_of(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
