@@ -32,7 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id."""
-    kept = _without(docs, minhash.near_duplicates(docs).where(~F.col("kept")))
+    copies = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    kept = _without(docs, Scratch(spark).save(copies, "copies"))  # found once, used twice
     repeated = docs.groupBy("doc_id").count().where("count > 1")  # rare, so the other rows needn't be shuffled
     once = kept.join(repeated, "doc_id", "left_anti")
     return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
