@@ -506,6 +506,23 @@ FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)""", as_
 
 SILVER_CUSTOMER_HISTORY = _customer_history(dt.date(2024, 12, 24), dt.date(2024, 12, 31))
 
+LIST_PRICE_VARIANCE = over_first_load("""
+, line_prices AS (
+    SELECT f.source_product_id AS product_id, f.quantity, f.unit_price, f.revenue,
+           (SELECT first(p.unit_price ORDER BY p.last_update DESC NULLS LAST, p.product_name NULLS LAST,
+                         p.supplier_id NULLS LAST, p.category_id NULLS LAST, p.quantity_per_unit NULLS LAST,
+                         p.unit_price NULLS LAST)
+            FROM src_products p
+            WHERE p.product_id = f.source_product_id
+              AND (p.last_update IS NULL OR p.last_update <= DATE '1937-01-01' + (f.order_date - 1)::INTEGER)) AS list_price
+    FROM valid_fact f WHERE f.source_product_id <> 0
+)
+SELECT product_id, count(*) AS lines, count(*) - count(list_price) AS unpriced_lines,
+       coalesce(sum(list_price * quantity), 0)::DECIMAL(28,2) AS list_value,
+       coalesce(sum(unit_price * quantity) FILTER (list_price IS NOT NULL), 0)::DECIMAL(28,2) AS charged_value,
+       coalesce(sum(revenue) FILTER (list_price IS NOT NULL), 0)::DECIMAL(28,2) AS revenue
+FROM line_prices GROUP BY product_id""")
+
 # Job name -> independent statement of its result at the default run dates.
 BY_JOB = {
     "order_duplicate_rejects": ORDER_DUPLICATE_REJECTS,
@@ -563,6 +580,7 @@ BY_JOB = {
     "churn_rate": CHURN_RATE,
     "kpi_scorecard": KPI_SCORECARD,
     "customer_360": CUSTOMER_360,
+    "list_price_variance": LIST_PRICE_VARIANCE,
     "employee_reporting_chain": EMPLOYEE_REPORTING_CHAIN,
     "streaming_monthly_revenue": STREAMING_MONTHLY_REVENUE,
     "order_stream_to_silver": ORDER_STREAM_TO_SILVER,

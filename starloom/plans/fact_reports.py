@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import key_date, line_revenue
@@ -145,3 +145,41 @@ def rejected_record_lookup(spark: SparkSession, source_dir: str, as_of: dt.date
         if value is not None:
             found = found.where(F.col(column) == value)
     return found
+
+
+def _price_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List prices with the days they were known: product_id, list_price, since, until (exclusive).
+
+    NULL stands for an open end; a product's first version is undated.
+    """
+    spec = ENTITIES["products"]
+    known = pick_survivors(rank_rows(read_source(spark, source_dir, "products", with_row_id=True), spec.order),
+                           ["product_id", "last_update"])
+    following = F.lead("last_update").over(Window.partitionBy("product_id").orderBy("last_update"))
+    return known.select("product_id", F.col("unit_price").alias("list_price"), F.col("last_update").alias("since"),
+                        following.alias("until"))
+
+
+def list_price_variance(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LOAD) -> DataFrame:
+    """What each product's order lines were charged, beside its list price on the order date.
+
+    Lines are summed by product and day first, so a product in a large
+    share of all lines meets its prices in one row per day.
+    """
+    wh, st = _load(spark, source_dir, as_of)
+    lines = _current_fact(wh, st).where("source_product_id != 0")
+    days = (lines.groupBy(F.col("source_product_id").alias("product_id"), key_date("order_date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("quantity").cast("long")).alias("quantity"),
+                 F.sum(F.col("unit_price") * F.col("quantity")).alias("charged"), F.sum("revenue").alias("revenue")))
+    prices = _price_periods(spark, source_dir).withColumnRenamed("product_id", "_product")
+    at_day = ((F.col("product_id") == F.col("_product")) & (F.col("since").isNull() | (F.col("day") >= F.col("since")))
+              & (F.col("until").isNull() | (F.col("day") < F.col("until"))))
+    priced = F.col("list_price").isNotNull()
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(priced, value)), F.lit(0)).cast("decimal(28,2)")
+
+    return (days.join(prices, at_day, "left").groupBy("product_id")
+            .agg(F.sum("n").alias("lines"), F.sum(F.when(priced, 0).otherwise(F.col("n"))).alias("unpriced_lines"),
+                 total(F.col("list_price") * F.col("quantity")).alias("list_value"),
+                 total(F.col("charged")).alias("charged_value"), total(F.col("revenue")).alias("revenue")))

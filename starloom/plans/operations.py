@@ -8,10 +8,11 @@ step once its work is complete. Stopped work is done again by the next call.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from starloom.plans import jobs, pipeline
+from starloom.plans import erasure, jobs, pipeline
 from starloom.sources.store import State, Warehouse
 
 
@@ -63,3 +64,15 @@ def rebuild(wh: Warehouse, source_dir: str, as_of: dt.date) -> State:
 def refresh_segments(wh: Warehouse) -> DataFrame:
     """Label customers as of the last load in the stored segment table, and return it."""
     return jobs.refresh_segments(wh, wh.head, _last_day(wh.head))
+
+
+def erase_customers(wh: Warehouse, customer_ids: Collection[str]) -> State:
+    """Erase customers' personal data from every table and all history, and keep later loads from bringing it back.
+
+    ``erasure.files_before_erasure`` lists the stored files that may still hold it.
+    """
+    ids = wh.spark.createDataFrame([(i,) for i in customer_ids], "customer_id string")
+    state = erasure.erase_customers(wh, wh.head, ids)
+    if state.run_id != wh.head.run_id:
+        wh.move(run=state.run_id)
+    return state

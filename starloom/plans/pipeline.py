@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.columns import date_lit
 from starloom.operators.dedup import reject_rows, repeated_keys, split_duplicates
+from starloom.operators.erasure import erase_personal_data
 from starloom.operators.history import (
     end_absent, insert_missing, scd1_upsert, scd2_on_arrival, scd2_on_change,
 )
@@ -149,6 +150,11 @@ class _Run:
     def dir(self) -> str:
         return self.wh.run_dir(self.run_id)
 
+    @property
+    def erased(self) -> str | None:
+        """Where the ids of customers are kept whose personal data no load may bring back."""
+        return self.prev.meta.get("erased")
+
     def seg(self, state: dict, table: str) -> TableState | None:
         ts = state.get(table)
         return ts if ts is not None and (ts.current or ts.fixed or ts.closed) else None
@@ -159,14 +165,16 @@ def run_id_for(kind: str, as_of: dt.date, *inputs: object) -> str:
 
 
 def run_initial(wh: Warehouse, source_dir: str, as_of: dt.date,
-                run_ts: dt.datetime | None = None) -> State:
+                run_ts: dt.datetime | None = None, erased: str | None = None) -> State:
     """First full load on an empty warehouse.
 
     A committed load is found again as long as the source files are the same.
+    ``erased`` names the stored ids of customers to load without personal data.
     """
     run_ts = run_ts or default_run_ts(as_of)
-    rid = run_id_for("initial", as_of, source_dir, run_ts, source_fingerprint(wh.spark, source_dir))
-    return _execute(_Run(wh, EMPTY_STATE, source_dir, as_of, run_ts, "initial", rid))
+    empty = replace(EMPTY_STATE, meta={"erased": erased}) if erased else EMPTY_STATE
+    rid = run_id_for("initial", as_of, source_dir, run_ts, source_fingerprint(wh.spark, source_dir), *([erased] if erased else []))
+    return _execute(_Run(wh, empty, source_dir, as_of, run_ts, "initial", rid))
 
 
 def run_daily(wh: Warehouse, prev: State, source_dir: str, as_of: dt.date,
@@ -213,8 +221,11 @@ def catch_up(wh: Warehouse, base: State, source_dir: str, first: dt.date, last:
 
 
 def state_on(wh: Warehouse, state: State, day: dt.date) -> State:
-    """The state that the last load dated ``day`` or earlier left, or else the first load."""
-    while state.meta["kind"] != "initial" and dt.date.fromisoformat(state.meta["as_of"]) > day:
+    """The state that the last load dated ``day`` or earlier left, or else the first load.
+
+    Goes back no further than the last erasure, as earlier states hold what it erased.
+    """
+    while state.meta["kind"] not in ("initial", "erasure") and dt.date.fromisoformat(state.meta["as_of"]) > day:
         state = wh.committed(state.meta["prev"])
     return state
 
@@ -255,10 +266,10 @@ def rebuild(wh: Warehouse, source_dir: str, as_of: dt.date,
     starts empty, and the warehouse moves there in one step once it is
     complete. From then on no job finds an earlier run, and the segment table
     is empty too. Files of earlier generations are left for their readers;
-    ``Warehouse.outdated`` names their folders.
+    ``Warehouse.outdated`` names their folders. Erased customers stay erased.
     """
     fresh = wh.next_generation()
-    state = run_initial(fresh, source_dir, as_of, run_ts)
+    state = run_initial(fresh, source_dir, as_of, run_ts, wh.head.meta.get("erased") if wh.head else None)
     wh.move(generation=fresh.present["generation"], run=state.run_id, segments=None)
     return state
 
@@ -289,7 +300,7 @@ def _execute_unlocked(run: _Run) -> State:
     _silver(run, tables)
     _gold(run, tables)
     meta = {"kind": run.kind, "as_of": run.as_of.isoformat(), "run_ts": run.run_ts.isoformat(),
-            "prev": run.prev.run_id, "source_dir": str(run.source_dir)}
+            "prev": run.prev.run_id, "source_dir": str(run.source_dir), **({"erased": run.erased} if run.erased else {})}
     state = run.prev.with_tables(run.run_id, meta, tables)
     run.wh.commit(state)
     return state
@@ -302,6 +313,9 @@ def _bronze(run: _Run, tables: dict) -> None:
     else:
         extract = bronze.late_extract if run.kind == "late" else bronze.daily_extract
         extracts, label = extract(spark, run.source_dir, run.as_of), f"day_{run.as_of - dt.timedelta(days=1)}"
+    if run.erased:
+        customers = spark.read.schema("customer_id string").parquet(run.erased)
+        extracts |= {name: erase_personal_data(extracts[name], customers) for name in ("customers", "orders")}
     paths = run_concurrently({
         name: (lambda df=df, name=name: wh.write(df, f"{run.dir}/bronze/{name}/extract={label}"))
         for name, df in extracts.items()})
