@@ -15,6 +15,11 @@ PLANE = 0x10000
 LETTER = np.array([chr(i).isalnum() for i in range(PLANE)])
 LOWER = np.array([ord(c) if len(c := chr(i).lower()) == 1 else i for i in range(PLANE)], np.uint32)
 BITS = 22  # size of the bitmap that discards most q-grams of a document at once
+RUN, PERIODS = 20, 100  # where up to PERIODS letters repeat for long, the repeats are cut to about RUN letters
+PAIRS = 4_000_000  # matching q-grams looked at together; a text with more is searched in overlapping halves
+WINDOWS = 4_096  # windows looked at or aligned together
+SHORT = 4  # letters of the q-grams that a window is checked by before it is aligned
+BLANK = 2**32 - 1  # no letter
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,24 @@ def letters(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.where(points < PLANE, LOWER[base], points)[place], place
 
 
+def cut_repeats(chars: np.ndarray, place: np.ndarray, spare: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Letters without the bulk of long repeats such as "aaaa" or a line said again and again, which match each other everywhere.
+
+    Whole repeats are cut, so that the rest still repeats up to what follows.
+    ``spare`` repeats more are left in a text, for items that begin within one.
+    """
+    for period in range(1, min(PERIODS, len(chars) - 1) + 1):
+        breaks = np.concatenate([[-1], np.flatnonzero(chars[period:] != chars[:-period]), [len(chars) - period]])
+        runs, most = np.diff(breaks) - 1, RUN + spare * period
+        long = np.flatnonzero(runs >= most + period)
+        if len(long):
+            kept = np.ones(len(chars), bool)
+            for start, run in zip((breaks[long] + 1 + period).tolist(), runs[long].tolist(), strict=True):
+                kept[start : start + (run - most) // period * period] = False
+            chars, place = chars[kept], place[kept]
+    return chars, place
+
+
 def qgrams(chars: np.ndarray, q: int) -> np.ndarray:
     """A 64-bit hash of every q consecutive letters."""
     count = max(0, len(chars) - q + 1)
@@ -57,37 +80,55 @@ def qgrams(chars: np.ndarray, q: int) -> np.ndarray:
 class PassageIndex:
     """Q-grams of a block of benchmark items, by their position in all items laid end to end.
 
-    At least a window's length of nothing lies between two items, so no window spans both.
+    At least a window's length of nothing lies between two items, so no window
+    spans both. Items with fewer letters than a q-gram are kept apart, by length.
     """
 
     def __init__(self, items: Iterable[tuple[int, str | None]], rule: LeakRule):
         self.rule = rule
-        self.items: list[tuple[int, np.ndarray]] = []
-        grams, places, begins = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
+        self.short: dict[int, dict[bytes, list[int]]] = {}
+        ids, sizes, begins, laid = [], [], [], []
+        grams, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         self.size = 0
         for item, text in items:
-            chars, _ = letters(text)
+            chars, _ = cut_repeats(*letters(text))
             if len(chars) >= rule.q:
+                # starts are multiples of the band width, so equal passages of different items get equal diagonals
+                step = rule.edits(min(len(chars), rule.window)) + 1
+                begin = -(-self.size // step) * step
+                laid.append(np.full(begin - self.size, BLANK, np.uint32))
+                laid += [chars, np.full(rule.window, BLANK, np.uint32)]
                 hashed = qgrams(chars, rule.q)
                 grams.append(hashed)
-                places.append(self.size + np.arange(len(hashed)))
-                begins.append(self.size)
-                self.items.append((item, chars))
-                self.size += len(chars) + rule.window
+                places.append(begin + np.arange(len(hashed)))
+                begins.append(begin)
+                ids.append(item)
+                sizes.append(len(chars))
+                self.size = begin + len(chars) + rule.window
+            elif len(chars):
+                self.short.setdefault(len(chars), {}).setdefault(chars.astype(np.uint32).tobytes(), []).append(item)
         every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
-        self.grams, self.places, self.begins = every[order], np.concatenate(places)[order], np.array(begins, np.int64)
+        self.grams, self.places = every[order], np.concatenate(places)[order]
+        self.letters = np.concatenate([np.empty(0, np.uint32), *laid]).astype(np.uint32)
+        self.ids, self.sizes, self.begins = (np.array(v, np.int64) for v in (ids, sizes, begins))
         self.seen = np.zeros(1 << BITS, bool)
         self.seen[(self.grams & np.uint64((1 << BITS) - 1)).astype(np.int64)] = True
-        self.length = np.array([min(len(c), rule.window) for _, c in self.items], np.int64)
+        self.length = np.minimum(self.sizes, rule.window)
         self.budget = np.array([rule.edits(m) for m in self.length.tolist()], np.int64)
         self.least = np.array([rule.least_shared(m) for m in self.length.tolist()], np.int64)
 
-    def regions(self, chars: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def shares(self, chars: np.ndarray) -> bool:
+        """Whether a text has any q-gram of an item."""
+        hashed = qgrams(chars, self.rule.q)
+        hashed = hashed[self.seen[(hashed & np.uint64((1 << BITS) - 1)).astype(np.int64)]]
+        return bool(len(self.grams)) and bool((np.take(self.grams, np.searchsorted(self.grams, hashed), mode="clip") == hashed).any())
+
+    def regions(self, chars: np.ndarray, offset: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
         """Runs of windows that share enough q-grams with a text on neighbouring diagonals.
 
-        Gives the item's number, the first and last start of a window in the
-        item, and the first diagonal (position in the text less that in the item).
+        Gives arrays of the item's number, the first and last start of a window in
+        the item, and the first diagonal (position in the text less that in the item).
         """
         hashed = qgrams(chars, self.rule.q)
         at = np.flatnonzero(self.seen[(hashed & np.uint64((1 << BITS) - 1)).astype(np.int64)])
@@ -95,9 +136,14 @@ class PassageIndex:
         count = np.searchsorted(self.grams, hashed[at], "right") - first
         if not count.sum():
             return
+        if count.sum() > PAIRS and len(chars) > 8 * self.rule.window:
+            half = len(chars) // 2
+            yield from self.regions(chars[: half + 2 * self.rule.window], offset)
+            yield from self.regions(chars[half:], offset + half)
+            return
         place = self.places[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
         item = np.searchsorted(self.begins, place, "right") - 1
-        band = (np.repeat(at, count) - place + 2 * self.size) // (self.budget[item] + 1)  # always positive
+        band = (np.repeat(at, count) - place) // (self.budget[item] + 1) + self.size + 1  # always positive
         # each band is taken with the next one, so any k + 1 neighbouring diagonals lie within one pair
         shared = band * self.size + place
         shared = np.sort(np.concatenate([shared, shared - self.size]))
@@ -110,54 +156,132 @@ class PassageIndex:
             return
         item, band = item[enough], shared[enough] // self.size
         begin = self.begins[item] + band * self.size
-        final = begin + np.array([len(c) for _, c in self.items], np.int64)[item] - self.length[item]
+        final = begin + self.sizes[item] - self.length[item]
         low, high = np.maximum(begin, shared[last[enough]] - reach[enough]), np.minimum(final, shared[enough])
         cut = np.flatnonzero(low[1:] > high[:-1] + 1) + 1
-        for i, j in zip([0, *cut.tolist()], [*(cut - 1).tolist(), len(low) - 1], strict=True):
-            w = int(item[i])
-            diagonal = int(band[i]) * int(self.budget[w] + 1) - 2 * self.size + int(self.begins[w])
-            yield w, int(low[i] - begin[i]), int(high[j] - begin[j]), diagonal
-
-
-def window_edits(pattern: np.ndarray, length: int, text: np.ndarray, start: int, width: int) -> np.ndarray:
-    """For every window of a pattern, fewest edits that turn it into a piece of the text on diagonals start to start + width."""
-    offsets = np.arange(width + 1, dtype=np.int32)
-    padded = np.full(len(pattern) + width + 1, 2**32 - 1, np.uint32)  # matches no letter outside the text
-    low, high = max(0, start), min(len(text), start + len(padded))
-    padded[low - start : max(low, high) - start] = text[low:high]
-    near, count = np.lib.stride_tricks.sliding_window_view(padded, width + 1), len(pattern) - length + 1
-    cost = np.zeros((count, width + 1), np.int32)
-    for i in range(length):
-        step = cost + (near[i : i + count] != pattern[i : i + count, None])
-        step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
-        cost = np.minimum.accumulate(step - offsets, axis=1) + offsets
-    return cost.min(axis=1)
+        i, j = np.concatenate([[0], cut]), np.concatenate([cut - 1, [len(low) - 1]])
+        diagonal = (band[i] - self.size - 1) * (self.budget[item[i]] + 1) + self.begins[item[i]]
+        yield item[i], low[i] - begin[i], high[j] - begin[j], diagonal + offset
+
+    def likely(self, w: int, first: int, last: int, text: np.ndarray, diagonal: int) -> np.ndarray:
+        """Which windows of an item, from first to last, keep enough short q-grams on the diagonals they are aligned on.
+
+        ``text`` has a blank before and after it.
+        """
+        length, budget = int(self.length[w]), int(self.budget[w])
+        begin, size = int(self.begins[w]) + first, last - first + length
+        near = np.arange(diagonal + first - budget + 1, diagonal + first + 3 * budget + 2 + size + 1)
+        near = np.lib.stride_tricks.sliding_window_view(np.take(text, near, mode="clip"), 4 * budget + 3)[:size]
+        equal = near == self.letters[begin : begin + size, None]
+        grams = size - SHORT + 1
+        kept = np.logical_and.reduce([equal[i : i + grams] for i in range(SHORT)]).any(axis=1)
+        total = np.concatenate([[0], np.cumsum(kept)])
+        span = length - SHORT + 1
+        return total[span:] - total[:-span] >= span - SHORT * budget
+
+
+def _between_blanks(text: np.ndarray) -> np.ndarray:
+    return np.concatenate([[BLANK], text, [BLANK]]).astype(np.uint32)  # matches no letter outside the text
+
+
+def window_edits(windows: np.ndarray, text: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """For every row of letters, fewest edits that turn it into a piece of the text on the diagonals from its start to start + width.
+
+    ``text`` has a blank before and after it.
+    """
+    count, length = windows.shape
+    near = np.take(text, np.arange(1, length + width + 1)[:, None] + starts, mode="clip")  # a column for each window
+    offsets = np.arange(width + 1, dtype=np.int32)[:, None]
+    cost = np.zeros((width + 1, count), np.int32)
+    for i, letter in enumerate(np.ascontiguousarray(windows.T)):
+        step = cost + (near[i : i + width + 1] != letter)
+        np.minimum(step[:-1], cost[1:] + 1, out=step[:-1])
+        cost = np.minimum.accumulate(step - offsets, axis=0) + offsets
+    return cost.min(axis=0)
 
 
 def banded_edits(pattern: np.ndarray, text: np.ndarray, start: int, width: int) -> int:
     """Fewest edits that turn the pattern into a piece of the text on diagonals start to start + width."""
-    return int(window_edits(pattern, len(pattern), text, start, width)[0])
+    return int(window_edits(pattern[None], _between_blanks(text), np.array([start]), width)[0])
+
+
+def _short_items(chars: np.ndarray, place: np.ndarray, index: PassageIndex) -> Iterator[tuple[int, int, int]]:
+    """Items shorter than a q-gram that stand in a text as whole words: item, start, end."""
+    gap = np.concatenate([[True], np.diff(place) > 1, [True]])[: len(place) + 1]  # a word begins here, or ended just before
+    for length, items in index.short.items():
+        for i in np.flatnonzero(gap[: max(0, len(chars) - length + 1)] & gap[length:]).tolist():
+            for item in items.get(chars[i : i + length].astype(np.uint32).tobytes(), ()):
+                yield item, int(place[i]), int(place[i + length - 1]) + 1
 
 
-def leaks_in(text: str | None, index: PassageIndex, block: int = 4096) -> dict[int, tuple[int, int, int, int]]:
+class _Found:
+    """The windows of items found in one text, and the places to look at together."""
+
+    def __init__(self, chars: np.ndarray, place: np.ndarray, index: PassageIndex):
+        self.text, self.place, self.index = _between_blanks(chars), place, index
+        self.known: dict[int, np.ndarray] = {}  # by item, the windows found so far
+        self.spans: dict[int, tuple[int, int, int]] = {}
+        self.waiting: list[tuple[np.ndarray, ...]] = []
+        self.size = 0
+
+    def look(self, w: int, low: int, high: int, diagonal: int) -> None:
+        """Note the likely windows of a region that were not found elsewhere in the text."""
+        known = self.known.setdefault(w, np.zeros(int(self.index.sizes[w]), bool))
+        for first in range(low, high + 1, WINDOWS):
+            last = min(first + WINDOWS - 1, high)
+            if not known[first : last + 1].all():
+                starts = first + np.flatnonzero(self.index.likely(w, first, last, self.text, diagonal) & ~known[first : last + 1])
+                self.waiting.append((np.full(len(starts), w), starts, diagonal + starts))
+                self.size += len(starts)
+            if self.size >= WINDOWS:
+                self.align()
+
+    def align(self) -> None:
+        """Align the windows noted. Those of the same letters at the same place are aligned once, whatever their items."""
+        if not self.size:
+            return
+        index = self.index
+        items, starts, places = (np.concatenate(v) for v in zip(*self.waiting, strict=True))
+        self.waiting, self.size = [], 0
+        for length in np.unique(index.length[items]).tolist():
+            same = np.flatnonzero(index.length[items] == length)
+            item, start, at, budget = items[same], starts[same], places[same], index.rule.edits(length)
+            rows = np.lib.stride_tricks.sliding_window_view(index.letters, length)[index.begins[item] + start]
+            weights = np.random.default_rng(length).integers(1, 2**63, length + 1, np.uint64) | np.uint64(1)
+            key = rows.astype(np.uint64) @ weights[1:] + at.astype(np.uint64) * weights[0]
+            _, one, which = np.unique(key, return_index=True, return_inverse=True)
+            edits = window_edits(rows[one], self.text, at[one] - budget, 4 * budget + 2)[which]
+            hits = np.flatnonzero(edits <= budget)
+            hits = hits[np.argsort(item[hits], kind="stable")]
+            for group in np.split(hits, np.flatnonzero(np.diff(item[hits])) + 1) if len(hits) else ():
+                w = int(item[group[0]])
+                self.known[w][start[group]] = True
+                first, last = np.clip([at[group].min(), at[group].max() + length + 2 * budget], 0, len(self.place) - 1)
+                self.add(int(index.ids[w]), int(self.place[first]), int(self.place[last]) + 1, int(edits[group].min()))
+
+    def add(self, item: int, start: int, end: int, edits: int) -> None:
+        a, b, e = self.spans.get(item, (start, end, edits))
+        self.spans[item] = (min(a, start), max(b, end), min(e, edits))
+
+
+def leaks_in(text: str | None, index: PassageIndex) -> dict[int, tuple[int, int, int, int]]:
     """For each item found in a text: start, end (code points), fewest edits of a window, windows found."""
     chars, place = letters(text)
-    found: dict[int, tuple[int, int, int]] = {}
-    windows: dict[int, set[int]] = {}
-    for w, low, high, diagonal in index.regions(chars):
-        item, pattern = index.items[w]
-        length, budget = int(index.length[w]), int(index.budget[w])
-        for first in range(low, high + 1, block):
-            piece = pattern[first : min(first + block - 1, high) + length]
-            edits = window_edits(piece, length, chars, diagonal + first - budget, 4 * budget + 2)
-            hits = np.flatnonzero(edits <= budget)
-            if len(hits):
-                start = int(place[min(max(0, diagonal + first + int(hits[0])), len(place) - 1)])
-                end = int(place[min(max(0, diagonal + first + int(hits[-1]) + length + 2 * budget), len(place) - 1)]) + 1
-                a, b, e = found.get(item, (start, end, int(edits.min())))
-                found[item] = (min(a, start), max(b, end), min(e, int(edits.min())))
-                windows.setdefault(item, set()).update((hits + first + index.begins[w]).tolist())
-    return {item: (*hit, len(windows[item])) for item, hit in found.items()}
+    short = list(_short_items(chars, place, index)) if index.short else []
+    if not short and not index.shares(chars):
+        return {}
+    found = _Found(*cut_repeats(chars, place, spare=1), index)
+    for regions in index.regions(found.text[1:-1]):
+        for region in zip(*(v.tolist() for v in regions), strict=True):
+            found.look(*region)
+    found.align()
+    windows: dict[int, int] = {}
+    for w, known in found.known.items():
+        item = int(index.ids[w])
+        windows[item] = windows.get(item, 0) + int(known.sum())
+    for item, first, end in short:
+        found.add(item, first, end, 0)
+    return {item: (*span, windows.get(item) or 1) for item, span in found.spans.items()}
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_chars: int = 5_000_000) -> DataFrame:
@@ -167,8 +291,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     and item: doc_id, item_id, start and stop (code points around the passage,
     a few letters wide), edits (of the best window) and n_windows (starts in the
     item from which a whole window is found). Case, white space and punctuation
-    don't matter. Whole texts are searched. Null and empty texts hold nothing;
-    items with fewer letters than a q-gram are never found; repeated rows are
+    don't matter, and long repeats of a few letters count as short ones. Whole
+    texts are searched; of a window that occurs again, one place is enough. Null and empty texts hold nothing; items with fewer letters
+    than a q-gram are found where they stand as whole words; repeated rows are
     found alike.
 
     The benchmark is taken in blocks of at most about `block_chars` characters.

@@ -194,6 +194,35 @@ def test_every_passage_of_a_window_is_a_leak():
         assert not decontamination.leaks_in(around[100:250] + item[start : start + 80] + around[250:], index)
 
 
+def test_shared_instructions_and_repeats_take_linear_time():
+    rng = np.random.default_rng(13)
+    head, *tails = ("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 150)) for _ in range(401))
+    index = decontamination.PassageIndex([(i, head + t) for i, t in enumerate(tails)], decontamination.LeakRule())
+    start = time.monotonic()
+    assert set(decontamination.leaks_in(head + "some more text", index)) == set(range(400))
+    for unit in ("a", "ha", "twenty words or more, "):
+        index = decontamination.PassageIndex([(1, unit * (40_000 // len(unit)))], decontamination.LeakRule())
+        assert set(decontamination.leaks_in("before " + unit * (40_000 // len(unit)), index)) == {1}
+    assert time.monotonic() - start < 30
+
+
+def test_an_item_that_begins_within_repeats_is_found():
+    rng = np.random.default_rng(14)
+    tail = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 40))
+    for unit in ("a", "haha", "say it again and again"):
+        for skip in range(len(unit)):
+            item = (unit * 3)[skip:] + tail
+            index = decontamination.PassageIndex([(1, item)], decontamination.LeakRule())
+            assert set(decontamination.leaks_in("before " + unit * 50 + tail + " after", index)) == {1}, (unit, skip)
+
+
+def test_items_shorter_than_a_qgram_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Yes, 42"), (2, "?!"), (3, None)], "item_id long, text string")
+    texts = ["so: YES 42!", "yes 421", "eyes 42", "yes", None, ""]
+    found = decontamination.find_leaks(docs_of(spark, texts), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.stop, r.edits) for r in found] == [(0, 1, 4, 10, 0)]
+
+
 def test_banded_alignment_equals_full_table():
     rng = np.random.default_rng(2)
     for _ in range(20):
