@@ -33,6 +33,7 @@ class NearDuplicateRule:
     percent: int = 80
     bands: int = 32
     rows: int = 6
+    block: int = 500  # texts of a large cluster that one task compares with as many others
 
     @property
     def samples(self) -> int:
@@ -226,8 +227,10 @@ def _remaining_links(placed: DataFrame, odd: DataFrame, docs: DataFrame, rule: N
 
     First only rows with a similar odd sketch in another component of their
     bucket are kept. Buckets that share such a document form a cluster, so each
-    shingle set is sent once, to its cluster. The last join tests the cluster's
-    pairs and puts out only confirmed links.
+    shingle set is sent to one place, unless the cluster is large, as with form
+    letters that are all a little too different: its pairs are dealt out by the
+    blocks of both texts. The last join tests the pairs and puts out only
+    confirmed links.
     """
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     rows = scratch.save(placed.join(mixed.select("bucket"), "bucket").join(odd, "doc_id"), "mixed")
@@ -240,6 +243,10 @@ def _remaining_links(placed: DataFrame, odd: DataFrame, docs: DataFrame, rule: N
     full = scratch.save(rows.withColumn("cluster", F.coalesce("cluster", "doc_id")).join(sets, "doc_id"), "close-sets")
     common = "size(array_intersect(x.shingles, y.shingles))"
     linked = f"{100 + rule.percent} * {common} >= {rule.percent} * (size(x.shingles) + size(y.shingles))"
-    similar = f"x.cluster = y.cluster and x.root < y.root and {_odd_bits('x.odd', 'y.odd')} <= {rule.most_odd_bits} and {linked}"
-    pairs = full.alias("x").join(full.alias("y"), F.expr(similar))
+    sizes = full.groupBy("cluster").agg(F.ceil(F.count("*") / rule.block).cast("int").alias("blocks")).where("blocks > 1")
+    full = full.join(sizes, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own, every = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left, right = full.select("*", own.alias("i"), every.alias("j")), full.select("*", every.alias("i"), own.alias("j"))
+    similar = f"x.cluster = y.cluster and x.i = y.i and x.j = y.j and x.root < y.root and {_odd_bits('x.odd', 'y.odd')} <= {rule.most_odd_bits} and {linked}"
+    pairs = left.alias("x").join(right.alias("y"), F.expr(similar))
     return scratch.save(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "remaining-links")

@@ -45,7 +45,8 @@ def test_components_of_chains_stars_and_repeats(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long"), Scratch(spark)).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [500, 7])
+def test_near_duplicates_equal_brute_force(spark, block):
     rng = np.random.default_rng(3)
     texts = [None, "", " \t", "One two", "one TWO", "one  two three", "É a b c d", "é a b c d"]
     for _ in range(6):  # groups of near copies, some beyond the threshold
@@ -55,8 +56,11 @@ def test_near_duplicates_equal_brute_force(spark):
             for at in rng.integers(0, 120, edits):
                 copy[at] = "edited"
             texts.append(" ".join(copy))
+    letter = words(rng, 100)
+    for size in rng.integers(10, 16, 40):  # form letters, most of them a little too different
+        texts.append(" ".join(letter + words(rng, size, 5_000)))
     texts.append(" ".join(words(rng, 30_000)))
-    rule = minhash.NearDuplicateRule(width=4)
+    rule = minhash.NearDuplicateRule(width=4, block=block)
     found = {r.doc_id: r for r in minhash.near_duplicates(docs_of(spark, texts), rule).collect()}
 
     def shingles(text):
