@@ -50,13 +50,29 @@ def letters(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.where(points < PLANE, LOWER[base], points)[place], place
 
 
+def _repeating(chars: np.ndarray) -> np.ndarray:
+    """Distances at which letters may repeat for longer than RUN; most texts have none.
+
+    Half of RUN letters are compared at every half of RUN, so each such repeat is met.
+    """
+    step = RUN // 2
+    hashed = qgrams(chars, step)
+    near = np.lib.stride_tricks.sliding_window_view(np.concatenate([hashed[1:], np.zeros(PERIODS, np.uint64)]), PERIODS)[::step]
+    found, own = np.zeros(PERIODS, bool), hashed[::step, None]
+    for start in range(0, len(own), WINDOWS):
+        found |= (near[start : start + WINDOWS][: len(own) - start] == own[start : start + WINDOWS]).any(axis=0)
+    return np.flatnonzero(found[: max(0, len(chars) - 1)]) + 1
+
+
 def cut_repeats(chars: np.ndarray, place: np.ndarray, spare: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Letters without the bulk of long repeats such as "aaaa" or a line said again and again, which match each other everywhere.
 
     Whole repeats are cut, so that the rest still repeats up to what follows.
     ``spare`` repeats more are left in a text, for items that begin within one.
     """
-    for period in range(1, min(PERIODS, len(chars) - 1) + 1):
+    periods = _repeating(chars)
+    while len(periods):
+        period = int(periods[0])
         breaks = np.concatenate([[-1], np.flatnonzero(chars[period:] != chars[:-period]), [len(chars) - period]])
         runs, most = np.diff(breaks) - 1, RUN + spare * period
         long = np.flatnonzero(runs >= most + period)
@@ -65,6 +81,8 @@ def cut_repeats(chars: np.ndarray, place: np.ndarray, spare: int = 0) -> tuple[n
             for start, run in zip((breaks[long] + 1 + period).tolist(), runs[long].tolist(), strict=True):
                 kept[start : start + (run - most) // period * period] = False
             chars, place = chars[kept], place[kept]
+            periods = _repeating(chars)
+        periods = periods[periods > period]
     return chars, place
 
 
