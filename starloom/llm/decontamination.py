@@ -20,6 +20,7 @@ PAIRS = 4_000_000  # matching q-grams looked at together; a text with more is se
 WINDOWS = 4_096  # windows looked at or aligned together
 SHORT = 4  # letters of the q-grams that a window is checked by before it is aligned
 BLANK = 2**32 - 1  # no letter
+FACTOR = 0x9E3779B97F4A7C15  # of the q-gram hash
 
 
 @dataclass(frozen=True)
@@ -88,10 +89,16 @@ def cut_repeats(chars: np.ndarray, place: np.ndarray, spare: int = 0) -> tuple[n
 
 def qgrams(chars: np.ndarray, q: int) -> np.ndarray:
     """A 64-bit hash of every q consecutive letters."""
-    count = max(0, len(chars) - q + 1)
-    hashed = np.zeros(count, np.uint64)
-    for i in range(q):
-        hashed = hashed * np.uint64(0x9E3779B97F4A7C15) + chars[i : i + count]
+    if len(chars) < q:
+        return np.empty(0, np.uint64)
+    one = hashed = chars.astype(np.uint64)
+    size = 1
+    for bit in f"{q:b}"[1:]:  # from one letter, by doubling, to q
+        hashed = hashed[:-size] * np.uint64(pow(FACTOR, size, 2**64)) + hashed[size:]
+        size *= 2
+        if bit == "1":
+            hashed = hashed[:-1] * np.uint64(FACTOR) + one[size:]
+            size += 1
     return hashed ^ (hashed >> np.uint64(32))
 
 
