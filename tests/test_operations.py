@@ -129,6 +129,22 @@ def test_a_load_reads_only_the_order_ranges_of_its_batch(spark, scratch_dir, mon
         assert rows(wh, state, table, drop=["dwh_order_key"]) == rows(whole, plain, table, drop=["dwh_order_key"]), table
 
 
+def test_a_first_load_stores_the_fact_once(spark, scratch_dir, monkeypatch):
+    source = write_sources(spark, scratch_dir / "src", base_tables())
+    wh = Warehouse(spark, str(scratch_dir / "wh"))
+    stored, plain = [], Warehouse.write
+
+    def noting(self, df, path, *more):
+        stored.extend([path] if "revenue" in df.columns else [])
+        return plain(self, df, path, *more)
+
+    monkeypatch.setattr(Warehouse, "write", noting)
+    state = pipeline.run_initial(wh, source, START)
+    assert stored == state.tables["gold.orders_fact"].current
+    fact = pipeline.read(wh, state, "gold.orders_fact").orderBy("order_id", "source_product_id").collect()
+    assert [r.dwh_order_key for r in fact] == list(range(1, len(fact) + 1)) and len(fact) > 3
+
+
 def test_compacted_history_is_read_by_later_loads(spark, scratch_dir):
     tables = base_tables()
     tables["customers"] += [customer("ALFKI", phone=f"(1) {d}", last_update=D(2024, 5, d)) for d in (15, 16)]
