@@ -129,6 +129,24 @@ def test_a_load_reads_only_the_order_ranges_of_its_batch(spark, scratch_dir, mon
         assert rows(wh, state, table, drop=["dwh_order_key"]) == rows(whole, plain, table, drop=["dwh_order_key"]), table
 
 
+def test_a_daily_load_compares_only_the_customers_it_touches(spark, scratch_dir, monkeypatch):
+    tables = base_tables()
+    tables["customers"].append(customer("ALFKI", phone="(1) 99.99", last_update=D(2024, 5, 15)))
+    source = write_sources(spark, scratch_dir / "src", tables)
+    wh = Warehouse(spark, str(scratch_dir / "wh"))
+    base = pipeline.run_initial(wh, source, D(2024, 5, 14))
+    compared, plain = {}, pipeline.scd2_on_change
+
+    def counting(live, rebuilt, key, *more):
+        compared[key] = (live.count(), rebuilt.count())
+        return plain(live, rebuilt, key, *more)
+
+    monkeypatch.setattr(pipeline, "scd2_on_change", counting)
+    state = pipeline.run_daily(wh, base, source, D(2024, 5, 16))
+    assert compared[("customer_id",)] == (1, 1)
+    assert pipeline.read(wh, state, "gold.customers_dim", "current").count() == 2
+
+
 def test_a_first_load_stores_the_fact_once(spark, scratch_dir, monkeypatch):
     source = write_sources(spark, scratch_dir / "src", base_tables())
     wh = Warehouse(spark, str(scratch_dir / "wh"))
