@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import key_date, line_revenue
-from starloom.operators.dedup import RANK, pick_survivors, rank_rows, split_duplicates
+from starloom.operators.dedup import RANK, by_repetition, pick_survivors, rank_rows, split_duplicates
 from starloom.operators.graph import reachable
+from starloom.operators.joins import sized_broadcast
 from starloom.plans import bronze
 from starloom.plans.jobs import FIRST_LOAD, orders_missing_from_fact
-from starloom.plans.pipeline import default_run_ts, read, run_initial
+from starloom.plans.pipeline import default_run_ts, read, repeated_in, run_initial
 from starloom.sources.schemas import ENTITIES
 from starloom.sources.store import State, Warehouse
 from starloom.sources.tables import read_source, read_table
@@ -99,20 +100,25 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str,
     """Lines and revenue of the source that reach the fact, or where they are lost."""
     wh, st = _load(spark, source_dir, as_of)
     sent = read_source(spark, source_dir, "orders")
-    lines = bronze.backfill_order_dates(read_source(spark, source_dir, "order_details", with_row_id=True), sent)
     spec = ENTITIES["order_details"]
-    kept, repeated = split_duplicates(lines, spec.key, spec.order)
+    again = repeated_in(wh, st, "order_details")
+    once, several = by_repetition(read_source(spark, source_dir, "order_details", with_row_id=True), spec.key, again)
+    # An order's date only tells which copy of a line is kept.
+    dated = sent.join(sized_broadcast(again.select("order_id").distinct()), "order_id", "left_semi")
+    kept, repeated = split_duplicates(bronze.backfill_order_dates(several, dated), spec.key, spec.order, again)
     silver = read(wh, st, "silver.orders", "current").select("order_id", F.lit(True).alias("_silver"))
     fate = (sent.select("order_id").distinct().join(silver, "order_id", "left")
             .join(orders_missing_from_fact(spark, source_dir, as_of), "order_id", "left")
             .select("order_id", F.when(F.col("_silver").isNull(), "Order rejected")
                     .otherwise(F.coalesce("reason", F.lit("In fact"))).alias("_fate")))
     worth = line_revenue("unit_price", "quantity", "discount").alias("worth")
-    kept = kept.join(fate, "order_id", "left").select(
-        F.coalesce("_fate", F.lit("Unknown order")).alias("outcome"), worth)
-    return (kept.unionByName(repeated.select(F.lit("Duplicate line").alias("outcome"), worth))
-            .groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"),
-                                    F.sum("worth").cast("decimal(28,2)").alias("revenue")))
+    totals = (F.count(F.lit(1)).alias("lines"), F.sum("worth").alias("revenue"))
+    per_order = once.select("order_id", worth).unionByName(kept.select("order_id", worth)).groupBy("order_id").agg(*totals)
+    per_order = per_order.join(fate, "order_id", "left").select(
+        F.coalesce("_fate", F.lit("Unknown order")).alias("outcome"), "lines", "revenue")
+    copies = repeated.select(F.lit("Duplicate line").alias("outcome"), worth).groupBy("outcome").agg(*totals)
+    return (per_order.unionByName(copies).groupBy("outcome")
+            .agg(F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
 
 
 def rejected_record_lookup(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_LOAD,

@@ -56,6 +56,15 @@ def test_every_source_line_has_one_outcome(spark, source):
         ("Unknown customer", 1, Decimal("10.00"))}
 
 
+def test_reconciliation_dates_and_ranks_only_repeated_lines(spark, source, monkeypatch):
+    seen, backfill = [], fact_reports.bronze.backfill_order_dates
+    jobs.orders_fact(spark, source, AS_OF)  # the load itself dates every line
+    monkeypatch.setattr(fact_reports.bronze, "backfill_order_dates",
+                        lambda lines, *rest: seen.append((lines.count(), rest[0].count())) or backfill(lines, *rest))
+    fact_reports.revenue_reconciliation(spark, source, AS_OF)
+    assert seen == [(2, 3)]  # both copies of the line, and every copy of its order
+
+
 def test_rejected_records_show_exact_copies(spark, source):
     rows = fact_reports.rejected_record_lookup(spark, source, AS_OF).collect()
     got = {(r.table_name, r.natural_key): (r.logged_values, r.exact_copy) for r in rows}
