@@ -131,7 +131,7 @@ def rejected_record_lookup(spark: SparkSession, source_dir: str, as_of: dt.date
         if name == "orders" or table_name not in (None, spec.source):
             continue
         landed = read_table(spark, st.tables[f"bronze.{name}"].current[0], spec.schema, with_row_id=True)
-        ranked = rank_rows(landed, spec.order)
+        _, ranked = by_repetition(rank_rows(landed, spec.order), spec.key, repeated_in(wh, st, name))
         kept = pick_survivors(ranked, spec.key).select(
             *[F.col(k).alias(f"_{k}") for k in spec.key], F.col(RANK).alias("_kept"))
         copies = ranked.join(kept, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in spec.key]).where(

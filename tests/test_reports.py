@@ -65,6 +65,13 @@ def test_reconciliation_dates_and_ranks_only_repeated_lines(spark, source, monke
     assert seen == [(2, 3)]  # both copies of the line, and every copy of its order
 
 
+def test_rejected_record_lookup_ranks_only_repeated_rows(spark, source, monkeypatch):
+    seen, pick = [], fact_reports.pick_survivors
+    monkeypatch.setattr(fact_reports, "pick_survivors", lambda ranked, key: seen.append(ranked.count()) or pick(ranked, key))
+    fact_reports.rejected_record_lookup(spark, source, AS_OF, table_name="src_order_details")
+    assert seen == [2]
+
+
 def test_rejected_records_show_exact_copies(spark, source):
     rows = fact_reports.rejected_record_lookup(spark, source, AS_OF).collect()
     got = {(r.table_name, r.natural_key): (r.logged_values, r.exact_copy) for r in rows}
