@@ -108,6 +108,15 @@ def test_taken_back_days_load_again_from_corrected_sources(spark, scratch_dir):
     assert operations.roll_back(wh, D(2020, 1, 1)).meta["kind"] == "initial"
 
 
+def test_a_warehouse_writes_its_folders_side_by_side(spark, scratch_dir):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    for given, expected in (("0", "32"), ("5", "5")):  # a setting of the user's own stays
+        spark.conf.set(name, given)
+        Warehouse(spark, str(scratch_dir))
+        assert spark.conf.get(name) == expected
+    spark.conf.unset(name)
+
+
 def test_a_load_reads_only_the_order_ranges_of_its_batch(spark, scratch_dir, monkeypatch):
     tables = base_tables()
     tables["orders"] += [order(i) for i in range(100, 130)] + [order(129, order_date=START, freight="9.00")]
