@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from decimal import Decimal
 from pathlib import Path
 
@@ -98,6 +99,15 @@ def test_fact_versions_name_the_changed_columns(spark, source):
     assert got == {(D(2024, 5, 17), "customer_id", 5)}
 
 
+def test_drift_audit_runs_the_full_load_beside_the_daily_loads(spark, source, monkeypatch):
+    both = threading.Barrier(2, timeout=60)  # an error unless both are under way at once
+    states, load = history_reports._states, history_reports.run_initial
+    monkeypatch.setattr(history_reports, "_states", lambda *args: (both.wait(), states(*args))[1])
+    monkeypatch.setattr(history_reports, "run_initial",
+                        lambda wh, folder, day: (day == LAST and both.wait(), load(wh, folder, day))[1])
+    assert history_reports.warehouse_drift_audit(spark, source, AS_OF, last=LAST).count() > 0
+
+
 def test_drift_lists_what_daily_loads_have_not_seen(spark, source):
     got = found(history_reports.warehouse_drift_audit(spark, source, AS_OF, last=LAST))
     assert got == {("silver_customers", "BERGS", "Different")}
