@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
 from starloom.llm.storage import Scratch
+from starloom.operators.joins import BROADCAST_BYTES, sized_broadcast
 
 SKETCH_WORDS = 8  # 64-bit words of an odd sketch
 SKETCH_BITS = 64 * SKETCH_WORDS
@@ -145,18 +146,34 @@ def _odd_bits(left: str, right: str) -> str:
     return " + ".join(f"bit_count({left}[{i}] ^ {right}[{i}])" for i in range(SKETCH_WORDS))
 
 
+def similar_texts(pairs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """The pairs (a, b) whose texts, left and right, have full shingle sets that reach the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for left, right in zip(batch.column("left"), batch.column("right")):
+                x, y = (shingle_set(text.as_py(), rule.width) for text in (left, right))
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                linked.append(100 * common >= rule.percent * (len(x) + len(y) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    return pairs.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+
+
 def confirmed_links(pairs: DataFrame, docs: DataFrame, rule: NearDuplicateRule, scratch: Scratch, name: str) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the threshold."""
+    """The pairs (a, b) whose full shingle sets reach the threshold.
+
+    Texts travel to their pair instead of shingle sets, as they take a fraction of the space.
+    """
     pairs = scratch.save(pairs, f"{name}-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = scratch.save(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), rule.width), f"{name}-sets")
-    joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set")), "b"
-    )
-    common = F.size(F.array_intersect("left_set", "right_set"))
-    union = F.size("left_set") + F.size("right_set") - common
-    links = scratch.save(joined.where(100 * common >= rule.percent * union).select("a", "b"), f"{name}-links")
-    scratch.drop(f"{name}-sets")
+    wanted = sized_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = scratch.save(docs.join(wanted, "doc_id", "left_semi"), f"{name}-texts")
+    few = sized_broadcast(pairs)
+    left = texts.join(few, F.col("doc_id") == F.col("a")).select("a", "b", F.col("text").alias("left"))
+    right = texts.join(few, F.col("doc_id") == F.col("b")).select("a", "b", F.col("text").alias("right"))
+    links = scratch.save(similar_texts(left.join(right, ["a", "b"]), rule), f"{name}-links")
+    scratch.drop(f"{name}-texts")
     scratch.drop(f"{name}-pairs")
     return links
 
@@ -186,7 +203,7 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
     odd = scratch.save(reps.select("doc_id", "odd"), "odd")
     keys = scratch.save(reps.select("doc_id", F.explode("bands").alias("bucket")), "keys")
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = scratch.save(keys.join(shared, "bucket"), "members")
+    members = scratch.save(keys.join(shared.hint("merge"), "bucket"), "members")
     scratch.drop("keys")
 
     roots = members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).limit(0)
@@ -239,14 +256,15 @@ def _remaining_links(placed: DataFrame, odd: DataFrame, docs: DataFrame, rule: N
     low = close.groupBy("bucket").agg(F.min("doc_id").alias("b"))
     clusters = connected_components(close.join(low, "bucket").select(F.col("doc_id").alias("a"), "b"), scratch, "clusters")
     rows = close.select("doc_id", "root", "odd").distinct().join(clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")), "doc_id", "left")
-    sets = shingle_sets(docs.join(close.select("doc_id").distinct(), "doc_id", "left_semi"), rule.width)
-    full = scratch.save(rows.withColumn("cluster", F.coalesce("cluster", "doc_id")).join(sets, "doc_id"), "close-sets")
+    rows = scratch.save(rows.withColumn("cluster", F.coalesce("cluster", "doc_id")), "clustered")
+    sizes = rows.groupBy("cluster").agg(F.ceil(F.count("*") / rule.block).cast("int").alias("blocks")).where("blocks > 1")
+    rows = sized_broadcast(rows.join(sizes, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))), BROADCAST_BYTES // 4)  # sketches are wide
+    sets = shingle_sets(docs.join(sized_broadcast(close.select("doc_id").distinct()), "doc_id", "left_semi"), rule.width)
+    full = scratch.save(sets.join(rows, "doc_id"), "close-sets")
     common = "size(array_intersect(x.shingles, y.shingles))"
     linked = f"{100 + rule.percent} * {common} >= {rule.percent} * (size(x.shingles) + size(y.shingles))"
-    sizes = full.groupBy("cluster").agg(F.ceil(F.count("*") / rule.block).cast("int").alias("blocks")).where("blocks > 1")
-    full = full.join(sizes, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own, every = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left, right = full.select("*", own.alias("i"), every.alias("j")), full.select("*", every.alias("i"), own.alias("j"))
     similar = f"x.cluster = y.cluster and x.i = y.i and x.j = y.j and x.root < y.root and {_odd_bits('x.odd', 'y.odd')} <= {rule.most_odd_bits} and {linked}"
-    pairs = left.alias("x").join(right.alias("y"), F.expr(similar))
+    pairs = left.alias("x").join(right.alias("y").hint("merge"), F.expr(similar))  # shingle sets are too large to broadcast
     return scratch.save(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "remaining-links")

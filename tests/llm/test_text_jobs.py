@@ -5,6 +5,7 @@ import hashlib
 import re
 import time
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -73,6 +74,23 @@ def test_near_duplicates_equal_brute_force(spark, block):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+def test_confirming_links_stores_less_than_the_texts(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(words(rng, 2_000)) for _ in range(40)]  # made up for the test
+    sizes, save = {}, Scratch.save
+
+    def measured(scratch, frame, name):
+        table = save(scratch, frame, name)
+        sizes[name] = sum(f.stat().st_size for f in Path(f"{scratch.root}/{name}".removeprefix("file:")).glob("*.parquet"))
+        return table
+
+    monkeypatch.setattr(Scratch, "save", measured)
+    pairs = spark.createDataFrame([(i, i + 40) for i in range(40)] + [(0, 1)], "a long, b long")
+    links = minhash.confirmed_links(pairs, docs_of(spark, texts + texts), minhash.NearDuplicateRule(), Scratch(spark), "all")
+    assert sorted(links.collect()) == [(i, i + 40) for i in range(40)]
+    assert sum(sizes.values()) < sum(len(t) for t in texts + texts)
+
+
 def test_odd_sketch_estimates_the_number_of_differing_samples():
     rng = np.random.default_rng(1)
     a = rng.integers(0, 2**32, 192, dtype=np.uint32)
