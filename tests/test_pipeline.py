@@ -228,3 +228,18 @@ def test_rerun_after_a_stop_gives_the_same_state(spark, monkeypatch):
     clean = pipeline.run_initial(clean_wh, src, AS_OF)
     for table in ("rejects.orders", "silver.orders", "gold.customers_dim", "gold.orders_fact"):
         assert as_set(stopped, resumed, table) == as_set(clean_wh, clean, table), table
+
+
+def test_a_dimension_is_loaded_without_unrelated_tables(spark, loaded, scratch_dir):
+    wh, src, full = loaded
+    jobs.shippers_dim(spark, src, AS_OF)
+    stored = {p.name for p in Path(Warehouse.for_sources(spark, src).root.removeprefix("file:")).glob("runs-*/*/*/*")}
+    assert "shippers_dim" in stored and not stored & {"orders", "order_details", "customers", "orders_fact"}
+
+    other = Warehouse(spark, str(scratch_dir / "wh"))
+    part = pipeline.run_initial(other, src, AS_OF, tables=["gold.customers_dim"])
+    days = D(2024, 5, 16), D(2024, 5, 18)
+    after, expected = pipeline.catch_up(other, part, src, *days), pipeline.catch_up(wh, full, src, *days)
+    assert "silver.order_details" not in after.tables and "gold.orders_fact" not in after.tables
+    for table in ("silver.customers", "gold.country_dim", "gold.customers_dim"):
+        assert as_set(other, after, table) == as_set(wh, expected, table)
