@@ -46,7 +46,7 @@ class BatchSnapshots:
 
     def write(self, df: DataFrame, table: str, batch_id: int) -> str:
         path = self.path(table, batch_id)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return path
 
     def write_once(self, df: DataFrame, table: str) -> DataFrame:
@@ -117,7 +117,7 @@ class BucketedState:
         """Write the new rows of the touched buckets and the batch's manifest."""
         folder = f"{self.snap.root}/{self.table}/batch={batch_id}"
         rows.withColumn(BUCKET_COL, self.bucket()).write.mode("overwrite") \
-            .partitionBy(BUCKET_COL).parquet(folder)
+            .option("compression", "zstd").partitionBy(BUCKET_COL).parquet(folder)
         manifest = self.manifest(prev_id)
         manifest.update({b: folder for b in touched})
         (self.snap.spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string")

@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 
 from parity import compare, duck_connection
 from starloom.plans.duckdb_statements import REJECT_LOOKUP, SILVER_ORDERS, STREAMING_MONTHLY_REVENUE
+from starloom.sources.schemas import ENTITIES
+from starloom.sources.store import Warehouse
 from starloom.streaming.orders_stream import order_stream_to_silver, stream_rejects
 from starloom.streaming.revenue_stream import streaming_monthly_revenue
 
@@ -73,3 +75,10 @@ def test_streams_read_tables_that_are_folders(spark, data_dir, scratch_dir):
     assert ok, msg
     ok, msg = compare(streaming_monthly_revenue(spark, str(folder)), con, STREAMING_MONTHLY_REVENUE)
     assert ok, msg
+
+
+def test_order_stream_keeps_each_value_once(spark, data_dir, scratch_dir):
+    _, folder = _source_copy(data_dir, scratch_dir)
+    order_stream_to_silver(spark, str(folder))
+    kept = spark.read.parquet(f"{Warehouse.for_sources(spark, str(folder)).root}/streams/orders-*/survivors/batch=0")
+    assert set(kept.columns) == {*ENTITIES["orders"].schema.names, "_row_id", "_bucket"}
