@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starloom.operators.dedup import split_duplicates
+from starloom.operators.dedup import REPEATED, mark_repeated, split_duplicates
 from starloom.operators.graph import walk_to_root
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.sources.schemas import struct, L, S
@@ -31,6 +31,21 @@ def test_hot_key_keeps_one_survivor_and_every_other_row(spark):
     assert rejected.where("k = 0").count() == 2999
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_flagged_duplicates_split_alike_without_another_shuffle(spark):
+    rows = [(1, 1, "b"), (1, 1, "a"), (1, 2, "a"), (2, 1, "c"), (2, 1, "c"), (3, None, "d"), (3, None, "e")]
+    together = spark.createDataFrame(rows, "k long, part long, v string").repartition(4, "k")
+    marked = mark_repeated(together, ["k", "part"])
+    assert _plan(marked).count("Exchange") == 1
+    flagged = split_duplicates(marked, ["k", "part"], [("v", False)], F.col(REPEATED))
+    plain = split_duplicates(together, ["k", "part"], [("v", False)])
+    for got, expected in zip(flagged, plain):
+        assert sorted(map(str, got.drop(REPEATED).collect())) == sorted(map(str, expected.collect()))
+
+
 def test_descending_dates_put_nulls_last(spark):
     import datetime as dt
     df = spark.createDataFrame([("x", None, 1), ("x", dt.date(2024, 1, 2), 2),
