@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedup import REPEATED, mark_repeated, split_duplicates
 from starloom.operators.graph import walk_to_root
-from starloom.operators.keys import assign_surrogate_keys
+from starloom.operators.keys import assign_surrogate_keys, first_keys
 from starloom.sources.schemas import struct, L, S
 from starloom.sources.store import Warehouse
 
@@ -94,6 +94,18 @@ def test_surrogates_follow_natural_key_order(spark, scratch_dir):
                                  str(scratch_dir / "o2"), schema) == (None, 511)
 
 
+def test_first_keys_count_the_rows_of_earlier_groups(spark, scratch_dir):
+    sizes = {k: k * 7 % 5 + 1 for k in range(300)}
+    groups = spark.createDataFrame(list(sizes.items()), "k long, n long").repartition(6)
+    wh = Warehouse(spark, str(scratch_dir / "wh"))
+    starts, following = first_keys(wh, groups, "k", "n", 10, str(scratch_dir / "keys"))
+    assert "hashpartitioning" not in _plan(starts)
+    expected, start = {}, 10
+    for k, n in sizes.items():
+        expected[k], start = start, start + n
+    assert dict(starts.collect()) == expected and following == start
+
+
 def test_declared_column_missing_from_files_reads_as_null(spark, scratch_dir):
     from starloom.sources.schemas import SHIPPERS
     from starloom.sources.tables import read_table
