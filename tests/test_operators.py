@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators.dedup import REPEATED, mark_repeated, split_duplicates
 from starloom.operators.graph import walk_to_root
 from starloom.operators.keys import assign_surrogate_keys, first_keys
+from starloom.plans.gold import country_groups
 from starloom.sources.schemas import struct, L, S
 from starloom.sources.store import Warehouse
 
@@ -106,6 +107,13 @@ def test_first_keys_count_the_rows_of_earlier_groups(spark, scratch_dir):
     assert dict(starts.collect()) == expected and following == start
 
 
+def test_countries_are_hashed_before_they_are_sorted(spark):
+    people = spark.createDataFrame([("Peru",), ("PERU",), (None,), ("Chad",)] * 3, "country string")
+    groups = country_groups(people, people, people, people.withColumnRenamed("country", "ship_country"))
+    assert dict(groups.collect()) == {"PERU": "PERU", "CHAD": "Chad"}
+    assert "HashAggregate" in _plan(groups)
+
+
 def test_declared_column_missing_from_files_reads_as_null(spark, scratch_dir):
     from starloom.sources.schemas import SHIPPERS
     from starloom.sources.tables import read_table
